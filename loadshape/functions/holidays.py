@@ -43,11 +43,11 @@ def last_monday(month: int) -> DateInYear:
 
 def fixed_day(month: int, day: int, postponed: Mapping[int, int] | None = None) -> DateInYear:
     """A holiday on a fixed date. ``postponed`` says by how many days it moves when it falls on a given weekday."""
-    delays = [(postponed or {}).get(weekday, 0) for weekday in range(7)]
+    delays = ", ".join(f"{(postponed or {}).get(weekday, 0):d}" for weekday in range(7))
 
     def observed(year: Column) -> Column:
         date = F.make_date(year, F.lit(month), F.lit(day))
-        return F.date_add(date, F.lit(delays)[F.weekday(date)])
+        return F.date_add(date, F.get(F.expr(f"array({delays})"), F.weekday(date)))
 
     return observed
 

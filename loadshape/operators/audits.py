@@ -11,6 +11,7 @@ from loadshape.columns import SERIES_HALF_HOUR, ZONE_HALF_HOUR
 from loadshape.functions import periods
 from loadshape.operators.calendar import month_windows
 from loadshape.operators.cleaning import FOOTER, HEADER, is_any
+from loadshape.operators.joins import skew_join
 
 
 def _count_where(condition: Column) -> Column:
@@ -95,9 +96,7 @@ def without_weather(demand: DataFrame, temperatures: DataFrame, stations: DataFr
         .when(F.col("has_station").isNull(), "no_station")
         .otherwise("no_reading")
     )
-    return (
-        demand.where(F.col("sett_date") != run_date)
-        .join(temperatures.select(*ZONE_HALF_HOUR), list(ZONE_HALF_HOUR), "left_anti")
-        .join(served, "zone_code", "left")
-        .select("series_id", *ZONE_HALF_HOUR, "dmd", reason.alias("reason"))
-    )
+    closed = demand.where(F.col("sett_date") != run_date)
+    unmatched = skew_join(closed, temperatures.select(*ZONE_HALF_HOUR), ZONE_HALF_HOUR, "left_anti")
+    explained = skew_join(unmatched, served, ["zone_code"], "left")
+    return explained.select("series_id", *ZONE_HALF_HOUR, "dmd", reason.alias("reason"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadshape.functions import parsing
 from loadshape.functions.periods import MAX_PERIOD
+from loadshape.operators.joins import skew_join
 
 KEPT, CONTROL, OTHER_TYPE, UNLISTED, REJECTED = "kept", "control", "other_type", "unlisted", "rejected"
 
@@ -33,6 +34,16 @@ def rejected_rows(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == REJECTED).drop("outcome")
 
 
+def _parse(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Replace text columns by their ``values``.
+
+    Spark would copy a plain projection's parsing into every later filter and join condition, a dozen times over.
+    Passing the values through a generator of one row keeps it to once.
+    """
+    others = [name for name in raw.columns if name not in values]
+    return raw.withColumns(values).select(*others, F.inline(F.array(F.struct(*values)))).select(raw.columns)
+
+
 def _judge(raw: DataFrame, not_wanted: Column, required: dict[str, Column]) -> DataFrame:
     """A row's outcome is ``not_wanted`` where that names one. Any other row is kept if it has all ``required`` values."""
     fault = F.coalesce(*(F.when(value.isNull(), f"unreadable {name}") for name, value in required.items()))
@@ -41,11 +52,11 @@ def _judge(raw: DataFrame, not_wanted: Column, required: dict[str, Column]) -> D
 
 
 def _only_listed(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
-    return rows.join(members.select(member), member, "left_semi")
+    return skew_join(rows, members.select(member), [member], "left_semi")
 
 
 def _judge_listed(raw: DataFrame, members: DataFrame, member: str, required: dict[str, Column]) -> DataFrame:
-    marked = raw.join(members.select(member, F.lit(True).alias("listed")).distinct(), member, "left")
+    marked = skew_join(raw, members.select(member, F.lit(True).alias("listed")).distinct(), [member], "left")
     return _judge(marked, F.when(F.col("listed").isNull(), UNLISTED), required).drop("listed")
 
 
@@ -59,11 +70,10 @@ def clean_demand(raw: DataFrame) -> DataFrame:
         "record_type": parsing.non_empty("record_type"),
         "zone_code": parsing.non_empty("zone_code"),
         "date_publ": parsing.compact_time("date_publ"),
-        "dmd": parsing.number("dmd"),
     }
     keys = _demand_keys()
     wanted = raw.where(~is_any("record_type", HEADER, FOOTER, OTHER_DEMAND_MEASURE))
-    return wanted.withColumns(keys | optional).dropna(subset=list(keys))
+    return _parse(wanted, keys | {"dmd": parsing.number("dmd")}).dropna(subset=list(keys)).withColumns(optional)
 
 
 def demand_outcomes(raw: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def _reading_values() -> dict[str, Column]:
 def clean_weather(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """The complete readings of the listed stations. Times stay UTC, as written."""
     values = _reading_values()
-    return _only_listed(raw.withColumns(values).dropna(subset=list(values)), stations, "station")
+    return _only_listed(_parse(raw, values).dropna(subset=list(values)), stations, "station")
 
 
 def weather_outcomes(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def clean_weather_forecast(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per readable day in the documents of the listed cities. A measure that isn't finite becomes null."""
     days = _only_listed(raw, cities, "city").select("city", "fetched_on", F.inline("daily"))
     measures = {name: parsing.finite(F.col(name)) for name in FORECAST_MEASURES}
-    return days.withColumns({"fct_date": parsing.iso_date("fct_date")} | measures).dropna(subset=["fct_date"])
+    return _parse(days, {"fct_date": parsing.iso_date("fct_date")}).dropna(subset=["fct_date"]).withColumns(measures)
 
 
 def weather_forecast_outcomes(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -130,7 +140,7 @@ def _day_ahead_values() -> dict[str, Column]:
 def clean_day_ahead(raw: DataFrame) -> DataFrame:
     """Day-ahead lines whose date, period and quantity (``da_dmd``) can all be read."""
     values = _day_ahead_values()
-    typed = raw.withColumns(values | {"zone_code": parsing.non_empty("zone_code")}).dropna(subset=list(values))
+    typed = _parse(raw, values).dropna(subset=list(values)).withColumn("zone_code", parsing.non_empty("zone_code"))
     return typed.drop("doc_ref").withColumnRenamed("quantity", "da_dmd")
 
 
@@ -144,14 +154,15 @@ def day_ahead_outcomes(raw: DataFrame) -> DataFrame:
 
 def clean_peaks(raw: DataFrame) -> DataFrame:
     """Published demand peaks with a readable date. A bad period, stamp or figure becomes null."""
-    typed = raw.where(is_any("type_dmd", PEAK_DEMAND_MEASURE)).select(
+    values = {"sett_date": parsing.compact_date("sett_date"), "dmd_pk": parsing.number("dmd_pk")}
+    typed = _parse(raw.where(is_any("type_dmd", PEAK_DEMAND_MEASURE)), values).select(
         "series_id",
         parsing.non_empty("id_boundary").alias("zone_code"),
         "fetched_on",
-        parsing.compact_date("sett_date").alias("sett_date"),
+        "sett_date",
         parsing.period("sett_period").alias("sett_period"),
         parsing.compact_time("date_publ").alias("date_publ"),
-        parsing.number("dmd_pk").alias("dmd_pk"),
+        "dmd_pk",
     )
     return typed.dropna(subset=["sett_date"])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadshape.columns import FEATURES, HALF_HOUR, PREDICTION, SERIES
 from loadshape.functions import periods
 from loadshape.operators.calendar import with_calendar
+from loadshape.operators.joins import skew_join
 
 # Values of type_fct: whether a row comes from the published day-ahead forecast or from a published daily peak.
 FROM_DAY_AHEAD, FROM_PEAK = "fct_NG", "fct_predicted"
@@ -23,7 +24,7 @@ HORIZON_DAYS = 14
 def with_expected_temperature(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """Add ``tmpc`` as forecast for the row's zone and day on the row's own fetch date, or null."""
     issue = ["zone_code", "fetched_on", "sett_date"]
-    return rows.join(expected.select(*issue, "tmpc"), issue, "left")
+    return skew_join(rows, expected.select(*issue, "tmpc"), issue, "left")
 
 
 def expand_to_periods(days: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def with_slot_numbers(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
     so_far = F.sum(F.bit_count(present)).over(Window.partitionBy(*keys).orderBy("sett_date"))
     offsets = days.withColumn("earlier", so_far - F.bit_count(present))
     slot_no = F.col("earlier") + F.bit_count(present.bitwiseAND(periods.bits_up_to(period)))
-    return rows.join(offsets, day).select(*rows.columns, slot_no.cast("int").alias("slot_no"))
+    return skew_join(rows, offsets, day).select(*rows.columns, slot_no.cast("int").alias("slot_no"))
 
 
 def horizon(run_date: dt.date, days: int = HORIZON_DAYS) -> list[dt.date]:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadshape.operators.joins import skew_join
 from loadshape.runtime import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -86,7 +87,8 @@ def exact_quantiles(
         cells = _place(count_cells(candidates.withColumn("cell", cell)), "cell")
         wanted = checkpoint(cells.where(reduce(operator.or_, map(_holds, ranks))))
         parents = wanted.select("group", F.col("cell").alias("parent"), "n_rows", "mean", "below")
-        candidates, count_cells = counts.withColumn("parent", cell).join(parents, ["group", "parent"]), _inner_cells
+        candidates = skew_join(counts.withColumn("parent", cell), parents, ["group", "parent"])
+        count_cells = _inner_cells
         if wanted.where(F.col("n_values") > sortable_values).isEmpty():
             break
 
@@ -110,7 +112,7 @@ def box_stats(rows: DataFrame, by: Sequence[str], value: Column | str) -> DataFr
     reach = WHISKER_REACH * (F.col("q75") - F.col("q25"))
     inside = F.col("value").between(F.col("q25") - reach, F.col("q75") + reach)
     boxes = (
-        values.join(exact_quantiles(values, ["box"], "value", QUARTILES), "box")
+        skew_join(values, exact_quantiles(values, ["box"], "value", QUARTILES), ["box"])
         .groupBy("box", "n_rows", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),

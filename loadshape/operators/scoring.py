@@ -3,7 +3,6 @@
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from loadshape.columns import SERIES_HALF_HOUR
 from loadshape.functions import metrics
 from loadshape.functions.periods import PERIODS_PER_DAY
+from loadshape.operators.joins import skew_join
 from loadshape.operators.quantiles import exact_quantiles
 
 
@@ -59,7 +59,7 @@ def score(
         return scores
     ranked = exact_quantiles(pairs, by, F.abs(actual - predicted), quantiles).select(*by, *quantiles)
     # Unlike a join, regrouping also lines up null groups and the case without any.
-    both = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [scores, ranked])
+    both = scores.unionByName(ranked, allowMissingColumns=True)
     return both.groupBy(*by).agg(*(F.max(name).alias(name) for name in ["n_rows", *chosen]))
 
 
@@ -77,14 +77,14 @@ def demand_pairs(forecast: DataFrame, current: DataFrame, predicted: str) -> Dat
     """Half-hourly forecast rows that have a value, each beside the current demand figure for its half-hour."""
     actual = current.where(F.col("dmd").isNotNull()).select(*SERIES_HALF_HOUR, F.col("dmd").alias("y"))
     valued = forecast.withColumn("p", F.col(predicted)).where(F.col("p").isNotNull())
-    return valued.join(actual, list(SERIES_HALF_HOUR))
+    return skew_join(valued, actual, SERIES_HALF_HOUR)
 
 
 def peak_pairs(peaks: DataFrame, current: DataFrame, run_date: dt.date) -> DataFrame:
     """Published peaks, each beside the actual peak of its day. The unfinished run date has none yet."""
     day = ["series_id", "sett_date"]
     actual = current.where(F.col("sett_date") != run_date).groupBy(*day).agg(F.max("dmd").alias("y"))
-    return peaks.withColumn("p", F.col("dmd_pk")).join(actual, day).dropna(subset=["y", "p"])
+    return skew_join(peaks.withColumn("p", F.col("dmd_pk")), actual, day).dropna(subset=["y", "p"])
 
 
 def temperature_pairs(expected: DataFrame, half_hours: DataFrame) -> DataFrame:

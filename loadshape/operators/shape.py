@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadshape.columns import HALF_HOUR, LABEL, SERIES
 from loadshape.functions import periods
 from loadshape.operators.calendar import with_calendar
+from loadshape.operators.joins import skew_join
 from loadshape.operators.quantiles import exact_quantiles
 
 
@@ -20,7 +21,8 @@ def with_load_shape(rows: DataFrame, keys: Sequence[str] = SERIES, value: str =
     """
     day = [*keys, "sett_date"]
     peaks = rows.groupBy(*day).agg(F.max(value).alias("dmd_pk"))
-    return rows.join(peaks, day, "left").select(*rows.columns, "dmd_pk", F.try_divide(value, "dmd_pk").alias(share))
+    joined = skew_join(rows, peaks, day, "left")
+    return joined.select(*rows.columns, "dmd_pk", F.try_divide(value, "dmd_pk").alias(share))
 
 
 def with_current_shape(current: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

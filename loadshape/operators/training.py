@@ -13,6 +13,7 @@ from loadshape.columns import FEATURES, HALF_HOUR, LABEL, SERIES, ZONE_HALF_HOUR
 from loadshape.functions import periods
 from loadshape.operators import weather
 from loadshape.operators.calendar import with_calendar
+from loadshape.operators.joins import skew_join
 from loadshape.operators.shape import combined_shape, with_current_shape, with_load_shape
 
 
@@ -21,7 +22,7 @@ def _closed(shaped: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def _with_features(shaped: DataFrame, temperatures: DataFrame, on: Sequence[str]) -> DataFrame:
-    return with_calendar(shaped.join(temperatures.select(*on, "tmpc"), list(on)))
+    return with_calendar(skew_join(shaped, temperatures.select(*on, "tmpc"), on))
 
 
 def _columns(keys: Sequence[str]) -> list[str]:

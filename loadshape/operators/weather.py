@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadshape.columns import HALF_HOUR, ZONE_HALF_HOUR
 from loadshape.functions import periods
 from loadshape.functions.numbers import snap_to_zero
+from loadshape.operators.joins import skew_join
 
 NEAREST_REACH = dt.timedelta(hours=3)
 
@@ -28,7 +29,7 @@ def _mean(total: Column | str, weight: Column | str) -> Column:
 def zone_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Partial counts and totals of readings by zone and reading time. Those of separate loads can be pooled."""
     sums = readings.groupBy("station", "valid_at").agg(F.count("*").alias("n_readings"), F.sum("tmpc").alias("total"))
-    served = sums.join(stations.select("station", "zone_code").distinct(), "station")
+    served = skew_join(sums, stations.select("station", "zone_code").distinct(), ["station"])
     dated = served.withColumns(periods.nearest_half_hour(F.col("valid_at")))
     return dated.select("zone_code", "valid_at", *HALF_HOUR, "n_readings", "total")
 
@@ -55,7 +56,7 @@ def population_weighted(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(F.avg("tmpc").alias("tmpc"))
     )
     return (
-        by_station.join(_weights(stations, "station"), "station")
+        skew_join(by_station, _weights(stations, "station"), ["station"])
         .groupBy(*ZONE_HALF_HOUR)
         .agg(
             F.count("*").alias("n_stations"),
@@ -72,7 +73,7 @@ def forecast_means(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
     )
     weight = F.col("weight")
     return (
-        by_city.join(_weights(cities, "city"), "city")
+        skew_join(by_city, _weights(cities, "city"), ["city"])
         .groupBy("zone_code", "fetched_on", "sett_date")
         .agg(
             F.sum("n_values").alias("n_values"),
@@ -169,5 +170,5 @@ def nearest_readings(means: DataFrame, reach: dt.timedelta = NEAREST_REACH) -> D
 def with_nearest_temperature(demand: DataFrame, means: DataFrame, reach: dt.timedelta = NEAREST_REACH) -> DataFrame:
     """Add the zone's nearest reading, or nulls, to the demand rows of periods 1 to 48."""
     on_the_clock = demand.where(F.col("sett_period") <= periods.PERIODS_PER_DAY)
-    joined = on_the_clock.join(nearest_readings(means, reach), list(ZONE_HALF_HOUR), "left")
+    joined = skew_join(on_the_clock, nearest_readings(means, reach), ZONE_HALF_HOUR, "left")
     return joined.select(*demand.columns, "valid_at", "offset_seconds", "tmpc")
