@@ -18,7 +18,7 @@ from loadshape.models.linear import LeastSquares
 from loadshape.models.mllib import RandomForest, bagging, gradient_boosting
 from loadshape.operators import splits
 from loadshape.operators.scoring import METRICS, Metric, score
-from loadshape.runtime import checkpoint, concurrently
+from loadshape.runtime import checkpoint, concurrently, new_folder
 
 HOLDOUT_METRICS = ("mape", "mape_skipped", "r2", "mae", "mse", "msle", "medae", "combo")
 MAX_PARTITION_ROWS = 2_000_000
@@ -38,21 +38,18 @@ CV_METRICS = {
     "MedAE": Scorer(METRICS["medae"]),
 }
 
+# The six models of the daily comparison, in the order that breaks ties.
+STANDARD_MODELS = ("LR", "GradBoostRegr", "RandForestRegr", "AdaBoostRegr", "BaggingRegr", "ExtraTreesRegr")
+
 
 def standard_models(trees: int | None = 10) -> dict[str, Estimator]:
-    """The six models of the daily comparison, in the order that breaks ties.
+    """The estimators of ``STANDARD_MODELS``.
 
     A comparison fits each eleven times, so by default every ensemble has ten ``trees``. ``None`` gives the full sizes.
     """
     size = {} if trees is None else {"trees": trees}
-    return {
-        "LR": LeastSquares(),
-        "GradBoostRegr": gradient_boosting(**size),
-        "RandForestRegr": RandomForest(**size),
-        "AdaBoostRegr": AdaBoost(**size),
-        "BaggingRegr": bagging(**size),
-        "ExtraTreesRegr": ExtraTrees(**size),
-    }
+    ensembles = (build(**size) for build in (gradient_boosting, RandomForest, AdaBoost, bagging, ExtraTrees))
+    return dict(zip(STANDARD_MODELS, [LeastSquares(), *ensembles], strict=True))
 
 
 def _partitions(n_rows: int) -> int:
@@ -90,17 +87,16 @@ def predict_all(rows: DataFrame, fitted: Mapping[str, Transformer]) -> DataFrame
     return wide.select(*rows.columns, F.inline(F.array(entries)))
 
 
-def _predict_folds(name: str, estimator: Estimator, train: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """Predict each of ``folds`` from the others. The predictions are checkpointed so that the models can be dropped."""
+def _predict_folds(name: str, estimator: Estimator, train: DataFrame, folds: Sequence[int]) -> str:
+    """Predict each of ``folds`` from the others. Returns the folder of the predictions, so the models can be dropped."""
     if isinstance(estimator, FoldEstimator):
         fitted = estimator.fit_without(train, folds)
     else:
         fitted = [estimator.copy().fit(train.where(F.col("fold") != fold)) for fold in folds]
-    parts = [
-        model.transform(train.where(F.col("fold") == fold)).select(F.lit(name).alias("model"), "fold", LABEL, PREDICTION)
-        for fold, model in zip(folds, fitted)
-    ]
-    return checkpoint(reduce(DataFrame.union, parts))
+    parts = [model.transform(train.where(F.col("fold") == fold)) for fold, model in zip(folds, fitted)]
+    folder = new_folder(train.sparkSession, "fold-predictions")
+    reduce(DataFrame.union, parts).select(F.lit(name).alias("model"), "fold", LABEL, PREDICTION).write.parquet(folder)
+    return folder
 
 
 def cross_validate(
@@ -115,7 +111,7 @@ def cross_validate(
     together = [(name, folds) for name, estimator in models.items() if isinstance(estimator, FoldEstimator)]
     singly = [(name, [fold]) for fold in folds for name in models if not isinstance(models[name], FoldEstimator)]
     jobs = [partial(_predict_folds, name, models[name], train, some) for name, some in together + singly]
-    predictions = reduce(DataFrame.union, concurrently(sets.sparkSession, jobs))
+    predictions = sets.sparkSession.read.parquet(*concurrently(sets.sparkSession, jobs))
 
     columns = {f"metric_{index}": scorer.metric for index, scorer in enumerate(metrics.values())}
     entries = [

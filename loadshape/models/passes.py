@@ -46,7 +46,7 @@ class RowBlocks:
         combines them by cell, and only the combined array is collected.
         """
         width, how = self._width, how or ["sum"] * shape[0]
-        neutral, n_cells = np.array([[_NEUTRAL[combine]] for combine in how]), math.prod(shape[1:])
+        neutral, n_cells = [[_NEUTRAL[combine]] for combine in how], math.prod(shape[1:])
         names = [f"s{index}" for index in range(shape[0])]
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,8 +27,7 @@ def land(rows: DataFrame, feed: Feed, folder: str, deliveries: int = 1) -> str:
     elif feed.headed:
         content, file_format, options = rows.columns, "csv", {**CSV_DIALECT, "header": True}
     else:
-        # Senders end a control line after its last field.
-        content, file_format, options = [F.rtrim(F.to_csv(fields, CSV_DIALECT), F.lit(","))], "text", {}
+        content, file_format, options = [_csv_line(fields)], "text", {}
     if deliveries == 1:
         writer = rows.select(*content).write
     else:
@@ -58,5 +57,12 @@ def by_arrival(rows: DataFrame, feed: Feed, days: Sequence[dt.date]) -> dict[dt.
     return {day: rows.where(arrival == day) for day in days}
 
 
+def _csv_line(fields: Column) -> Column:
+    """A line that ends after its last field, as the senders' control lines do."""
+    line = F.rtrim(F.to_csv(fields, CSV_DIALECT), F.lit(","))
+    # The reader takes a file's first line break for its convention, so one inside a field must never come first.
+    return F.concat(F.when(line.contains("\r"), "\n").otherwise(""), line)
+
+
 def _delivery(columns: Sequence[Column], deliveries: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(deliveries))

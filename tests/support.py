@@ -70,6 +70,31 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.array([y.mean() - x.mean(axis=0) @ weights, *weights])
 
 
+def least_svr_objective(x: np.ndarray, y: np.ndarray, epsilon: float) -> float:
+    """By the ellipsoid method, which is slow but needs nothing of the objective except convexity."""
+    spread = np.maximum(x.std(axis=0), 1)
+    z, penalty = np.column_stack([np.ones(len(y)), (x - x.mean(axis=0)) / spread]), np.array([0, *spread**-2])
+    point, shape, best, n = np.zeros(8), 100 * np.eye(8), np.inf, 8
+    for _ in range(2500):
+        errors = y - z @ point
+        best = min(best, penalty @ point**2 / 2 + np.maximum(np.abs(errors) - epsilon, 0).sum())
+        slope = penalty * point - z.T @ (np.sign(errors) * (np.abs(errors) > epsilon))
+        cut = shape @ slope / np.sqrt(slope @ shape @ slope)
+        point, shape = point - cut / (n + 1), n**2 / (n**2 - 1) * (shape - 2 / (n + 1) * np.outer(cut, cut))
+    return best
+
+
+def nearest_by_brute_force(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Two rows: each query's distance to its third neighbour, and its neighbours' mean label. NaN if incomplete."""
+    found = np.full((2, len(queries)), np.nan)
+    for index in np.flatnonzero(~np.isnan(queries).any(axis=1)):
+        squared = np.sum((x - queries[index]) ** 2, axis=1)
+        close = np.flatnonzero(squared <= np.partition(squared, min(2, len(y) - 1))[:3].max() + 1)
+        nearest = close[np.lexsort((y[close], squared[close].round(6)))[:3]]
+        found[:, index] = np.sqrt(squared[nearest[-1]]), y[nearest].mean()
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values_by_key: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values_by_key}
