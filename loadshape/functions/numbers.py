@@ -5,9 +5,22 @@ from pyspark.sql import functions as F
 
 TOLERANCE = 1e-9
 
+# Adding this and taking it away again rounds a value to a multiple of 2**-22.
+_COARSE = 1.5 * 2**30
+
+
+def steady_sum(value: Column) -> Column:
+    """Aggregate: a sum whose last bits don't depend on the order of its terms (Demmel and Nguyen, 2013).
+
+    Results that later serve as shuffle keys need this, or a task that is run again could send a row elsewhere. Each
+    term is cut into a coarse and a fine part, and for tens of thousands of everyday magnitudes both add up exactly.
+    """
+    coarse = value + _COARSE - _COARSE
+    return F.sum(coarse) + F.sum(value - coarse)
+
 
 def snap_to_zero(value: Column) -> Column:
-    """Zero for what is left when positive and negative terms cancel, which depends on the order of summing."""
+    """Zero for what is left when positive and negative terms cancel."""
     return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
 
 

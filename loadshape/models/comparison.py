@@ -21,7 +21,6 @@ from loadshape.operators.scoring import METRICS, Metric, score
 from loadshape.runtime import checkpoint, concurrently, new_folder
 
 HOLDOUT_METRICS = ("mape", "mape_skipped", "r2", "mae", "mse", "msle", "medae", "combo")
-MAX_PARTITION_ROWS = 2_000_000
 
 
 class Scorer(NamedTuple):
@@ -52,19 +51,13 @@ def standard_models(trees: int | None = 10) -> dict[str, Estimator]:
     return dict(zip(STANDARD_MODELS, [LeastSquares(), *ensembles], strict=True))
 
 
-def _partitions(n_rows: int) -> int:
-    """Every partition adds its own statistics to each pass's shuffle, so their number grows slower than the rows."""
-    return max(2, math.ceil(math.sqrt(n_rows / 20_000)), math.ceil(n_rows / MAX_PARTITION_ROWS))
-
-
 def learning_sets(training: DataFrame, settings: splits.SplitSettings = splits.SplitSettings()) -> DataFrame:
     """Split a training table and checkpoint it for many passes.
 
-    The layout depends on the rows alone. It mixes all series evenly, and it makes the bootstrap samples, which MLlib
-    draws by position, the same in every run.
+    The split's layout depends on the rows alone. It mixes all series evenly, and it makes the bootstrap samples, which
+    MLlib draws by position, the same in every run.
     """
-    sets, n_rows = splits.split_and_count(training, settings)
-    return checkpoint(sets.repartition(_partitions(n_rows), "shuffle_rank").sortWithinPartitions("shuffle_rank"))
+    return checkpoint(splits.split(training, settings))
 
 
 def only(sets: DataFrame, name: str) -> DataFrame:

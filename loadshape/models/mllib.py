@@ -1,5 +1,6 @@
 """The tree ensembles that MLlib provides, set up as shape models."""
 
+import random
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,8 +18,6 @@ from loadshape.runtime import concurrently
 BINS = MAX_PERIOD
 FOREST_DEPTH = 12
 TREES_PER_GROVE = 10
-# MLlib adds the partition number to a seed, so the seeds of groves have to lie far apart.
-_SEED_SPACING = 2**32
 
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -70,7 +69,8 @@ class RandomForest(Estimator):
             maxDepth=self.depth,
             maxBins=BINS,
             featureSubsetStrategy="all",
-            seed=hash((self.seed, index)) % 2**30 * _SEED_SPACING,
+            cacheNodeIds=True,
+            seed=random.Random(f"{self.seed}/{index}").getrandbits(62),
         )
 
 

@@ -13,5 +13,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     partitioning. Neither holds next to an aggregation by the same keys, the usual case here. One more key, derived from
     the others, gives the join shuffles of its own. A side that Spark finds small enough is still broadcast.
     """
-    own_key = F.hash(*on).alias("own_key")
-    return rows.select("*", own_key).join(other.select("*", own_key), [*on, "own_key"], how).drop("own_key")
+    ours, theirs = dict(rows.dtypes), dict(other.dtypes)
+    same_types = [key if theirs[key] == ours[key] else F.col(key).try_cast(ours[key]) for key in on]
+    left, right = rows.withColumn("own_key", F.hash(*on)), other.withColumn("own_key", F.hash(*same_types))
+    return left.join(right, [*on, "own_key"], how).drop("own_key")

@@ -18,6 +18,7 @@ SEED = 42
 ROWS_PER_BUCKET = 250_000
 MIN_BUCKETS, MAX_BUCKETS = 2**8, 2**18
 COPIES_PER_RUN = 10_000
+MAX_PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class SplitSettings:
 
 
 def row_hash(rows: DataFrame, seed: int) -> Column:
-    """A seeded hash of a whole row. Doubles count at single precision, as a mean's last bits vary with summing order."""
+    """A seeded hash of a whole row. Doubles count at single precision, so their last bits don't matter."""
     fields = [F.col(f.name).cast("float") if isinstance(f.dataType, DoubleType) else f.name for f in rows.schema]
     return F.xxhash64(F.lit(seed), *fields)
 
@@ -61,23 +62,34 @@ def _number_copies(counted: DataFrame) -> DataFrame:
     return runs.withColumn("copy", F.explode(numbers)).drop("n_copies", "start")
 
 
+def _partitions(n_rows: int) -> int:
+    """Learners shuffle a set of statistics per partition and pass, so partitions multiply slower than rows."""
+    return max(2, math.ceil(math.sqrt(n_rows / 20_000)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
 def shuffle(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, int]:
     """Add ``shuffle_rank``, a seeded random permutation of 0 to n - 1, and return n too.
 
-    The order is that of a hash of each row and its number among its copies, so it depends on neither the order nor
-    the partitioning of the input. Rows are ranked within hash buckets, and each bucket starts where the one before
-    ends. Only the buckets' sizes, at most ``MAX_BUCKETS`` numbers, are collected and broadcast.
+    The order is that of a hash of each row and its number among its copies. So neither the ranks nor the result's
+    partitions depend on how the input is ordered or divided. Rows are ranked within hash buckets, and each bucket starts
+    where the one before ends. Only the buckets' sizes, at most ``MAX_BUCKETS`` numbers, are collected and broadcast.
     """
     counted = checkpoint(rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")))
     total = counted.agg(F.sum("n_copies")).first()[0] or 0
     buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, total // ROWS_PER_BUCKET))
+    partitions = min(buckets, _partitions(total))
     copies = _number_copies(counted)
     hashed = copies.withColumn("hash", row_hash(copies, seed)).withColumn("bucket", F.pmod("hash", F.lit(buckets)))
 
     sizes = dict(sorted(hashed.groupBy("bucket").count().collect()))
-    starts = small_frame(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), "bucket long, start long")
-    position = F.row_number().over(Window.partitionBy("bucket").orderBy("hash", *copies.columns)) - 1
-    ranked = hashed.withColumn("position", position).join(F.broadcast(starts), "bucket")
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    in_bucket = Window.partitionBy("partition", "bucket").orderBy("hash", *copies.columns)
+    ranked = (
+        hashed.withColumn("partition", (F.col("bucket") % partitions).cast("int"))
+        .repartitionById(partitions, "partition")
+        .withColumn("position", F.row_number().over(in_bucket) - 1)
+        .join(F.broadcast(small_frame(rows.sparkSession, starts, "bucket long, start long")), "bucket")
+    )
     return ranked.select(*rows.columns, (F.col("start") + F.col("position")).alias("shuffle_rank")), total
 
 
@@ -93,22 +105,16 @@ def _fold(n_train: int, folds: int) -> Column:
     return F.when(rank < n_train, fold.cast("int"))
 
 
-def split_and_count(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> tuple[DataFrame, int]:
-    """:func:`split`, and the number of rows, which it learns on the way."""
-    ranked, total = shuffle(rows, settings.seed)
-    train_end, val_end = settings.cuts(total)
-    if train_end < settings.folds:
-        raise ValueError(f"{train_end} train rows are too few for {settings.folds} folds")
-    assigned = {"split": _set_name(train_end, val_end), "fold": _fold(train_end, settings.folds)}
-    return ranked.withColumns(assigned), total
-
-
 def split(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Add ``shuffle_rank``, ``split`` and ``fold``. Folds are runs of train ranks; the first ones take the remainder.
 
     One day's rows land in all three sets, which flatters the scores. :func:`split_dates` avoids that.
     """
-    return split_and_count(rows, settings)[0]
+    ranked, total = shuffle(rows, settings.seed)
+    train_end, val_end = settings.cuts(total)
+    if train_end < settings.folds:
+        raise ValueError(f"{train_end} train rows are too few for {settings.folds} folds")
+    return ranked.withColumns({"split": _set_name(train_end, val_end), "fold": _fold(train_end, settings.folds)})
 
 
 def split_dates(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:

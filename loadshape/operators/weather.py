@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadshape.columns import HALF_HOUR, ZONE_HALF_HOUR
 from loadshape.functions import periods
-from loadshape.functions.numbers import snap_to_zero
+from loadshape.functions.numbers import snap_to_zero, steady_sum
 from loadshape.operators.joins import skew_join
 
 NEAREST_REACH = dt.timedelta(hours=3)
@@ -22,13 +22,15 @@ def _weights(members: DataFrame, member: str) -> DataFrame:
     return members.groupBy(member, "zone_code").agg(F.greatest(F.max("population"), F.lit(0)).alias("weight"))
 
 
-def _mean(total: Column | str, weight: Column | str) -> Column:
-    return snap_to_zero(F.try_divide(F.sum(total), F.sum(weight)))
+def _mean(total: Column, weight: Column | str) -> Column:
+    return snap_to_zero(F.try_divide(steady_sum(total), F.sum(weight)))
 
 
 def zone_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Partial counts and totals of readings by zone and reading time. Those of separate loads can be pooled."""
-    sums = readings.groupBy("station", "valid_at").agg(F.count("*").alias("n_readings"), F.sum("tmpc").alias("total"))
+    sums = readings.groupBy("station", "valid_at").agg(
+        F.count("*").alias("n_readings"), steady_sum(F.col("tmpc")).alias("total")
+    )
     served = skew_join(sums, stations.select("station", "zone_code").distinct(), ["station"])
     dated = served.withColumns(periods.nearest_half_hour(F.col("valid_at")))
     return dated.select("zone_code", "valid_at", *HALF_HOUR, "n_readings", "total")
@@ -37,14 +39,16 @@ def zone_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def reading_means(sums: DataFrame) -> DataFrame:
     """From :func:`zone_sums`: each zone's mean per exact reading time, beside the half-hour nearest to that time."""
     return sums.groupBy("zone_code", "valid_at", *HALF_HOUR).agg(
-        F.sum("n_readings").alias("n_readings"), _mean("total", "n_readings").alias("tmpc")
+        F.sum("n_readings").alias("n_readings"), _mean(F.col("total"), "n_readings").alias("tmpc")
     )
 
 
 def half_hour_means(means: DataFrame) -> DataFrame:
     """From :func:`reading_means`: one temperature per zone and half-hour, every reading time weighing the same."""
     return means.groupBy(*ZONE_HALF_HOUR).agg(
-        F.count("*").alias("n_times"), F.sum("n_readings").alias("n_readings"), snap_to_zero(F.avg("tmpc")).alias("tmpc")
+        F.count("*").alias("n_times"),
+        F.sum("n_readings").alias("n_readings"),
+        _mean(F.col("tmpc"), F.lit(1)).alias("tmpc"),
     )
 
 
@@ -69,7 +73,7 @@ def population_weighted(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def forecast_means(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
     """Each zone's expected temperature per fetch and day, plain (``tmpc``) and by population (``tmpc_weighted``)."""
     by_city = forecasts.groupBy("city", "fetched_on", F.col("fct_date").alias("sett_date")).agg(
-        F.count("mean_temp").alias("n_values"), F.sum("mean_temp").alias("total")
+        F.count("mean_temp").alias("n_values"), steady_sum(F.col("mean_temp")).alias("total")
     )
     weight = F.col("weight")
     return (
@@ -77,20 +81,30 @@ def forecast_means(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
         .groupBy("zone_code", "fetched_on", "sett_date")
         .agg(
             F.sum("n_values").alias("n_values"),
-            _mean("total", "n_values").alias("tmpc"),
+            _mean(F.col("total"), "n_values").alias("tmpc"),
             _mean(F.col("total") * weight, F.col("n_values") * weight).alias("tmpc_weighted"),
         )
     )
 
 
+def _utc_text(time: dt.datetime) -> str:
+    return (time.astimezone(dt.UTC).replace(tzinfo=None) if time.tzinfo else time).isoformat(" ")
+
+
 def between(readings: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The readings from ``start`` to ``end``, both included. Times without a zone are UTC."""
+    first, last = (F.lit(_utc_text(time)).cast("timestamp_ntz") for time in (start, end))
+    return readings.where(F.col("valid_at").between(first, last))
 
-    def utc(time: dt.datetime) -> Column:
-        naive = time.astimezone(dt.UTC).replace(tzinfo=None) if time.tzinfo else time
-        return F.lit(naive.isoformat()).cast("timestamp_ntz")
 
-    return readings.where(F.col("valid_at").between(utc(start), utc(end)))
+def lines_near(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The landed lines that could hold a reading :func:`between` two times, by a filter that reaches the scan.
+
+    Written times sort like the times themselves, unless they begin with a space.
+    """
+    text, to_the_minute = F.col("valid_at"), len("yyyy-MM-dd HH:mm")
+    first, last = (_utc_text(time)[:to_the_minute] for time in (start, end))
+    return raw.where(text.between(first, f"{last}:60") | text.startswith(" "))
 
 
 def gaps(half_hours: DataFrame) -> DataFrame:

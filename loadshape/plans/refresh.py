@@ -36,8 +36,8 @@ def refresh_training_table(
 
     table = tables.training_rows(spark, folder, stations, run_date, grain)
     table.inbox.receive(load_id, landed)
-    days_since = (last_run + dt.timedelta(days) for days in range((run_date - last_run).days + 1))
-    affected = set(map(table.current.partition_of, days_since))
+    first, last = table.current.partition_of(last_run), table.current.partition_of(run_date)
+    affected = {partition for partition in table.inbox.partitions() if first <= partition <= last}
     for unfinished in table.inbox.loads() - runs.loads():
         affected |= table.inbox.touched_by(unfinished)
     table.restate(affected)

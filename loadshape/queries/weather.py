@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.operators import audits, weather
+from loadshape.operators import audits, cleaning, weather
 from loadshape.queries.inputs import RUN_DATE, FeedTables
+from loadshape.sources import feeds
 
 
 def mean_temperature(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,7 +48,9 @@ def readings_between(
     end: dt.datetime = dt.datetime(2017, 2, 13, 22, 0),
 ) -> DataFrame:
     """All stations' readings in a window of UTC time, to look into a gap."""
-    return weather.between(FeedTables(spark, tables).readings(), start, end)
+    data = FeedTables(spark, tables)
+    lines = weather.lines_near(data.raw(feeds.WEATHER), start, end)
+    return weather.between(cleaning.clean_weather(lines, data.stations()), start, end)
 
 
 def nearest_temperature(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # RFC 4180 quoting. Spaces are part of a field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quoted field may span lines, and stays distinct from a missing one even when it is empty.
+_CSV_READING = {"multiLine": "true", "nullValue": "\0"}
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Feed:
         return spark.readStream.load(folder, self.file_format, self.schema, **options)
 
     def _options(self) -> dict:
-        layout = {**CSV_DIALECT, "header": self.headed, "multiLine": True} if self.file_format == "csv" else {}
+        layout = {**CSV_DIALECT, **_CSV_READING, "header": self.headed} if self.file_format == "csv" else {}
         return {"recursiveFileLookup": True, **layout}
 
 

@@ -6,7 +6,7 @@ read the folders.
 
 import datetime as dt
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -19,6 +19,9 @@ from loadshape.sources import folders
 Grain = Literal["month", "day"]
 LoadId = str | int
 
+# A write to more partitions than this is worth a shuffle, to avoid many small files.
+FILES_PER_TASK = 4
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame."""
@@ -99,22 +102,23 @@ class _DatedFolder:
 class DatedTable(_DatedFolder):
     """A table stored by the month or the day of one date column."""
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), order_by: Sequence[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into. Those of ``partitions`` that get no row are left empty."""
-        old_file = {
-            partition: folders.any_file(self.spark, self._path(partition))
-            for partition in self.partitions().intersection(partitions)
-        }
-        if order_by:
-            arranged = self._partitioned(rows).orderBy(self.partition_column, *order_by)
-        else:
-            arranged = self._balanced(rows)
-        _replace_partitions(arranged, self.folder, self.partition_column)
-        for partition, file in old_file.items():
+    def replace(self, rows: DataFrame, partitions: Collection[str] = (), order_by: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into.
+
+        ``partitions`` names all that are being replaced, if they are known. Those that get no row are left empty.
+        """
+        stored = self.partitions().intersection(partitions)
+        old_files = {partition: folders.any_file(self.spark, self._path(partition)) for partition in stored}
+        _replace_partitions(self._arranged(rows, len(partitions), order_by), self.folder, self.partition_column)
+        for partition, file in old_files.items():
             if file and folders.exists(self.spark, file):
-                _writer(no_rows(self.spark, self.schema).drop(self.partition_column)).parquet(
-                    self._path(partition), "overwrite"
-                )
+                nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
+                nothing.write.parquet(self._path(partition), "overwrite")
+
+    def _arranged(self, rows: DataFrame, n_partitions: int, order_by: Sequence[str]) -> DataFrame:
+        if order_by:
+            return self._partitioned(rows).orderBy(self.partition_column, *order_by)
+        return self._partitioned(rows) if 0 < n_partitions <= FILES_PER_TASK else self._balanced(rows)
 
 
 class LoadLog(_DatedFolder):

@@ -90,7 +90,7 @@ def test_forecast_documents_are_flattened(spark, tmp_path, folder):
 
 @pytest.mark.parametrize("feed", [feeds.DEMAND, feeds.WEATHER], ids=lambda feed: feed.name)
 def test_replayed_files_hold_exactly_the_archived_rows(spark, folder, feed):
-    texts = [None, " padded ", "a,b", "ends,", 'say "x"', '"', "back\\slash", "two\nlines", "a\r\nb", "#note", "é" * 9000]
+    texts = [None, "", " padded ", "a,b", "ends,", 'say "x"', '"', "back\\slash", "two\nlines", "a\r\nb", "#note", "é" * 9000]
     tags, fields = ((1, 2), 6) if feed is feeds.DEMAND else ((), 5)
     rows = [(*tags, *[text] * fields) for text in texts] + [(*tags, "short", *[None] * (fields - 1))] * 2
     archived = small_frame(spark, rows, feed.schema)

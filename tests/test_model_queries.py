@@ -33,6 +33,9 @@ def test_a_model_predicts_every_row_and_the_test_set_well(spark, tables, by_sql,
     train, test = (rows[rows["split"] == name] for name in ("train", "test"))
     assert np.isfinite(rows[PREDICTION]).all()
     assert r2(test[LABEL], test[PREDICTION]) >= least_r2
+    if query is fitting.fit_poly_svr:
+        train_error, test_error = ((part[LABEL] - part[PREDICTION]).abs().mean() for part in (train, test))
+        assert r2(train[LABEL], train[PREDICTION]) >= least_r2 and test_error <= 1.25 * train_error
     assert (rows.groupby(carried.column_names)[PREDICTION].nunique() == 1).all()
     assert not within_labels or rows[PREDICTION].between(train[LABEL].min(), train[LABEL].max()).all()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadshape.models.linear import LinearModel
 from loadshape.operators import audits, forecast, profiling, revisions, shape, training, weather
+from loadshape.operators.joins import skew_join
 from loadshape.runtime import small_frame
 from loadshape.sources import feeds
 from tests.support import day, moment, values
@@ -129,6 +130,25 @@ def test_a_time_window_includes_both_ends_and_understands_zones(spark):
     assert values(window, "valid_at") == [(times[1],), (times[2],)]
 
 
+def test_the_text_filter_keeps_every_line_of_the_window(spark):
+    inside = ["2018-01-01 10:00", "2018-01-01 11:00 ", "2018-01-01 11:00:59 ", "  2018-01-01 10:30"]
+    lines = small_frame(spark, zip([*inside, "2018-01-01 09:59:59", "2018-01-01 11:01", None]), "valid_at string")
+    near = weather.lines_near(lines, moment("2018-01-01 10:00"), moment("2018-01-01 11:00:59"))
+    assert values(near) == sorted(zip(inside))
+
+
+def test_temperatures_are_the_same_to_the_last_bit_in_any_order(spark):
+    draw, start = random.Random(2), moment("2018-01-01 00:00")
+    readings = [("AB"[n % 2], start + dt.timedelta(minutes=n % 99), draw.randrange(-900, 3000) / 100) for n in range(3000)]
+    forwards, shuffled = (weather.half_hour_means(means_of(spark, r)) for r in (readings, draw.sample(readings, 3000)))
+    assert values(forwards) == values(shuffled)
+
+
+def test_keys_of_different_widths_still_join(spark):
+    narrow, wide = small_frame(spark, zip([1, None]), "key int"), small_frame(spark, zip([1, 2**40, None]), "key long")
+    assert values(skew_join(narrow, wide, ["key"])) == values(skew_join(wide, narrow, ["key"])) == [(1,)]
+
+
 def test_every_footer_status(spark):
     footers = {1: [" 02 "], 2: ["3"], 3: [], 4: ["2", "2"], 5: ["two"], 6: ["1" * 19]}
     lines = [(file, kind, None) for file in footers for kind in ("HDR", "INDO", None)]
