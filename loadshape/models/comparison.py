@@ -1,6 +1,5 @@
 """Fit competing models, cross-validate them and score them on the hold-out sets."""
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -60,6 +59,12 @@ def learning_sets(training: DataFrame, settings: splits.SplitSettings = splits.S
     return checkpoint(splits.split(training, settings))
 
 
+def learning_sets_by_date(training: DataFrame, settings: splits.SplitSettings = splits.SplitSettings()) -> DataFrame:
+    """As :func:`learning_sets`, but the sets share no date, and there are no folds."""
+    shuffled, _ = splits.shuffle(splits.split_dates(checkpoint(training), settings), settings.seed)
+    return checkpoint(shuffled)
+
+
 def only(sets: DataFrame, name: str) -> DataFrame:
     """One of the three sets."""
     return sets.where(F.col("split") == name)

@@ -18,10 +18,10 @@ def _count_where(condition: Column) -> Column:
     return F.count_if(condition).cast("int")
 
 
-def outcome_counts(outcomes: Mapping[str, DataFrame]) -> DataFrame:
-    """How many rows of each feed met each outcome, from the cleaning operators' ``*_outcomes`` by feed name."""
-    tagged = [rows.select(F.lit(feed).alias("feed"), "outcome") for feed, rows in outcomes.items()]
-    return reduce(DataFrame.unionByName, tagged).groupBy("feed", "outcome").agg(F.count("*").alias("n_rows"))
+def outcome_counts(outcomes: Mapping[str, DataFrame], by: str = "outcome") -> DataFrame:
+    """Count each feed's rows by ``outcome`` or by ``reason``, from the ``*_outcomes`` results by feed name."""
+    tagged = [rows.select(F.lit(feed).alias("feed"), by) for feed, rows in outcomes.items()]
+    return reduce(DataFrame.unionByName, tagged).groupBy("feed", by).agg(F.count(by).alias("n_rows")).where("n_rows > 0")
 
 
 def footer_check(raw_demand: DataFrame) -> DataFrame:

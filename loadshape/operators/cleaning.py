@@ -44,20 +44,20 @@ def _parse(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
     return raw.withColumns(values).select(*others, F.inline(F.array(F.struct(*values)))).select(raw.columns)
 
 
-def _judge(raw: DataFrame, not_wanted: Column, required: dict[str, Column]) -> DataFrame:
+def _classify(raw: DataFrame, not_wanted: Column, required: dict[str, Column]) -> DataFrame:
     """A row's outcome is ``not_wanted`` where that names one. Any other row is kept if it has all ``required`` values."""
     fault = F.coalesce(*(F.when(value.isNull(), f"unreadable {name}") for name, value in required.items()))
-    judged = raw.withColumns({"outcome": not_wanted, "reason": F.when(not_wanted.isNull(), fault)})
-    return judged.withColumn("outcome", F.coalesce("outcome", F.nvl2("reason", F.lit(REJECTED), F.lit(KEPT))))
+    classified = raw.withColumns({"outcome": not_wanted, "reason": F.when(not_wanted.isNull(), fault)})
+    return classified.withColumn("outcome", F.coalesce("outcome", F.nvl2("reason", F.lit(REJECTED), F.lit(KEPT))))
 
 
 def _only_listed(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
     return skew_join(rows, members.select(member), [member], "left_semi")
 
 
-def _judge_listed(raw: DataFrame, members: DataFrame, member: str, required: dict[str, Column]) -> DataFrame:
+def _classify_listed(raw: DataFrame, members: DataFrame, member: str, required: dict[str, Column]) -> DataFrame:
     marked = skew_join(raw, members.select(member, F.lit(True).alias("listed")).distinct(), [member], "left")
-    return _judge(marked, F.when(F.col("listed").isNull(), UNLISTED), required).drop("listed")
+    return _classify(marked, F.when(F.col("listed").isNull(), UNLISTED), required).drop("listed")
 
 
 def _demand_keys() -> dict[str, Column]:
@@ -80,7 +80,7 @@ def demand_outcomes(raw: DataFrame) -> DataFrame:
     """What :func:`clean_demand` does with each line."""
     not_wanted = F.when(is_any("record_type", HEADER, FOOTER), CONTROL)
     not_wanted = not_wanted.when(is_any("record_type", OTHER_DEMAND_MEASURE), OTHER_TYPE)
-    return _judge(raw, not_wanted, _demand_keys())
+    return _classify(raw, not_wanted, _demand_keys())
 
 
 def _settled_values() -> dict[str, Column]:
@@ -98,22 +98,27 @@ def clean_settled(raw: DataFrame) -> DataFrame:
 
 def settled_outcomes(raw: DataFrame) -> DataFrame:
     """Which settled rows can replace an initial figure. That takes a finite figure as well."""
-    return _judge(raw, F.lit(None).cast("string"), _settled_values())
+    return _classify(raw, F.lit(None).cast("string"), _settled_values())
 
 
 def _reading_values() -> dict[str, Column]:
     return {"valid_at": parsing.iso_time("valid_at")} | {name: parsing.number(name) for name in READING_NUMBERS}
 
 
-def clean_weather(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """The complete readings of the listed stations. Times stay UTC, as written."""
+def complete_readings(raw: DataFrame) -> DataFrame:
+    """The lines of any station whose time and three numbers can all be read. Times stay UTC, as written."""
     values = _reading_values()
-    return _only_listed(_parse(raw, values).dropna(subset=list(values)), stations, "station")
+    return _parse(raw, values).dropna(subset=list(values))
+
+
+def clean_weather(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """The complete readings of the listed stations."""
+    return _only_listed(complete_readings(raw), stations, "station")
 
 
 def weather_outcomes(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """What :func:`clean_weather` does with each line."""
-    return _judge_listed(raw, stations, "station", _reading_values())
+    return _classify_listed(raw, stations, "station", _reading_values())
 
 
 def clean_weather_forecast(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def clean_weather_forecast(raw: DataFrame, cities: DataFrame) -> DataFrame:
 def weather_forecast_outcomes(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """What :func:`clean_weather_forecast` does with each document. One readable day is enough to keep it."""
     has_day = F.exists("daily", lambda day: parsing.iso_date(day["fct_date"]).isNotNull())
-    return _judge_listed(raw, cities, "city", {"daily": F.when(has_day, True)})
+    return _classify_listed(raw, cities, "city", {"daily": F.when(has_day, True)})
 
 
 def _day_ahead_values() -> dict[str, Column]:
@@ -149,7 +154,7 @@ def day_ahead_outcomes(raw: DataFrame) -> DataFrame:
     values = _day_ahead_values()
     readable = values["sett_date"].isNotNull() & values["sett_period"].isNotNull() & values["quantity"].isNotNull()
     marked = F.col("doc_ref").startswith(PREAMBLE_MARK) | is_any("doc_ref", TRAILER)
-    return _judge(raw, F.when(marked & ~readable, CONTROL), values)
+    return _classify(raw, F.when(marked & ~readable, CONTROL), values)
 
 
 def clean_peaks(raw: DataFrame) -> DataFrame:
@@ -171,4 +176,4 @@ def peak_outcomes(raw: DataFrame) -> DataFrame:
     """What :func:`clean_peaks` does with each line."""
     not_wanted = F.when(is_any("type_dmd", HEADER, FOOTER), CONTROL)
     not_wanted = not_wanted.when(~is_any("type_dmd", PEAK_DEMAND_MEASURE), OTHER_TYPE)
-    return _judge(raw, not_wanted, {"sett_date": parsing.compact_date("sett_date")})
+    return _classify(raw, not_wanted, {"sett_date": parsing.compact_date("sett_date")})

@@ -93,24 +93,20 @@ def horizon(run_date: dt.date, days: int = HORIZON_DAYS) -> list[dt.date]:
     return [run_date + dt.timedelta(days=lead) for lead in range(1, days + 1)]
 
 
-def forecast_cells(forecast: DataFrame, dates: Sequence[dt.date], keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series and half-hour of ``dates``, with the number of forecast rows that claim it."""
-    return (
-        forecast.where(F.col("sett_date").isin(*dates))
-        .groupBy(*keys, *HALF_HOUR)
-        .agg(F.count("*").alias("n_rows"), F.max("pred_dmd").alias("pred_dmd"))
-    )
-
+def ambiguous_cells(rows: DataFrame, dates: Sequence[dt.date], keys: Sequence[str] = SERIES) -> DataFrame:
+    """The half-hours of ``dates`` that several rows of a series claim, as after a second issue of the peaks."""
+    cells = rows.where(F.col("sett_date").isin(*dates)).groupBy(*keys, *HALF_HOUR).agg(F.count("*").alias("n_rows"))
+    return cells.where(F.col("n_rows") > 1)
 
-def ambiguous_cells(cells: DataFrame) -> DataFrame:
-    """Those :func:`forecast_cells` that several rows claim, as after a second issue of the peaks."""
-    return cells.where(F.col("n_rows") > 1).drop("pred_dmd")
 
+def period_by_date_matrix(forecast: DataFrame, dates: Sequence[dt.date], keys: Sequence[str] = SERIES) -> DataFrame:
+    """``pred_dmd`` with one row per series and period and one column per date.
 
-def period_by_date_matrix(cells: DataFrame, dates: Sequence[dt.date], keys: Sequence[str] = SERIES) -> DataFrame:
-    """Pivot :func:`forecast_cells` to one column per date. A series with an ambiguous cell is refused as a whole."""
-    refused = ambiguous_cells(cells).select(*keys).distinct()
-    clear = cells.join(refused, list(keys) or F.lit(True), "left_anti")
-    return clear.groupBy(*keys, "sett_period").agg(
-        *(F.max(F.when(F.col("sett_date") == date, F.col("pred_dmd"))).alias(f"d{date:%Y%m%d}") for date in dates)
-    )
+    Cells are never averaged or chosen, so any of :func:`ambiguous_cells` is an error. Leave those series out first.
+    """
+    date = F.col("sett_date")
+    cells = [F.max(F.when(date == day, F.col("pred_dmd"))).alias(f"d{day:%Y%m%d}") for day in dates]
+    complaint = F.concat(F.lit("several forecasts for one day of "), F.to_json(F.struct(*keys, "sett_period")))
+    check = F.assert_true(F.count("*") == F.size(F.collect_set(date)), complaint)
+    matrix = forecast.where(date.isin(*dates)).groupBy(*keys, "sett_period").agg(*cells, check.alias("fault"))
+    return matrix.where(F.col("fault").isNull()).drop("fault")

@@ -50,7 +50,8 @@ class FeedTables:
         return revisions.current_demand(self.demand())
 
     def readings(self) -> DataFrame:
-        return cleaning.clean_weather(self.raw(feeds.WEATHER), self.stations())
+        """Of all stations. The unlisted ones drop out where readings are handed to zones, which saves a join."""
+        return cleaning.complete_readings(self.raw(feeds.WEATHER))
 
     def reading_means(self) -> DataFrame:
         return weather.reading_means(weather.zone_sums(self.readings(), self.stations()))

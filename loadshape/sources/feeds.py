@@ -1,7 +1,7 @@
 """The five landed feeds: their file formats and fixed schemas.
 
 Landing puts its own tags (file, series, fetch date) in front of each line that a sender delivered. The sender's fields
-are all read as text, so header, footer and garbled lines arrive as rows for the cleaning operators to judge. Short
+are all read as text, so header, footer and garbled lines arrive as rows for the cleaning operators to sort out. Short
 lines are padded with nulls.
 """
 

@@ -3,25 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+class FileSystem:
+    """The file system that holds ``path``."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._locate(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._locate(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._locate(pattern)) or ()]
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
-
-
-def any_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one of the folder's entries, if it has any."""
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location)
-    return entries[0].getPath().toString() if len(entries) else None
+    def any_file(self, folder: str) -> str | None:
+        """The path of one of the folder's entries, if it has any."""
+        entries = self._files.listStatus(self._locate(folder))
+        return entries[0].getPath().toString() if len(entries) else None

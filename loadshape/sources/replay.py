@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.functions import parsing
-from loadshape.sources import folders
 from loadshape.sources.feeds import CSV_DIALECT, DEMAND, WEATHER, Feed
+from loadshape.sources.folders import FileSystem
 
 LINES_PER_FILE = 50_000
 
@@ -19,7 +19,7 @@ def land(rows: DataFrame, feed: Feed, folder: str, deliveries: int = 1) -> str:
     With several ``deliveries`` the rows are scattered over that many subfolders, in no order of time. A folder that
     was landed completely before is left as it is, so a stopped replay can be resumed.
     """
-    if folders.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+    if FileSystem(rows.sparkSession, folder).exists(f"{folder}/_SUCCESS"):
         return folder
     fields = F.struct(*rows.columns)
     if feed.file_format == "json":

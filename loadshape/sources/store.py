@@ -8,13 +8,15 @@ import datetime as dt
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadshape.sources import folders
+from loadshape.runtime import checkpoint
+from loadshape.sources.folders import FileSystem
 
 Grain = Literal["month", "day"]
 LoadId = str | int
@@ -74,13 +76,17 @@ class _DatedFolder:
 
     def partitions(self) -> set[str]:
         """The partitions that have been written."""
-        return {path.rsplit("=", 1)[1] for path in folders.matching(self.spark, self._path("*"))}
+        return {path.rsplit("=", 1)[1] for path in self._files.matching(self._path("*"))}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All stored rows, or those of some partitions without even listing the files of the others."""
         present = self.partitions() if partitions is None else self.partitions().intersection(partitions)
         return self._scan([self.folder] if present and partitions is None else [*map(self._path, sorted(present))])
 
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.folder)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
@@ -108,16 +114,18 @@ class DatedTable(_DatedFolder):
         ``partitions`` names all that are being replaced, if they are known. Those that get no row are left empty.
         """
         stored = self.partitions().intersection(partitions)
-        old_files = {partition: folders.any_file(self.spark, self._path(partition)) for partition in stored}
+        old_files = {partition: self._files.any_file(self._path(partition)) for partition in stored}
         _replace_partitions(self._arranged(rows, len(partitions), order_by), self.folder, self.partition_column)
         for partition, file in old_files.items():
-            if file and folders.exists(self.spark, file):
+            if file and self._files.exists(file):
                 nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
                 nothing.write.parquet(self._path(partition), "overwrite")
 
     def _arranged(self, rows: DataFrame, n_partitions: int, order_by: Sequence[str]) -> DataFrame:
         if order_by:
-            return self._partitioned(rows).orderBy(self.partition_column, *order_by)
+            # Sorting reads its input twice. Breaking ties by origin lets many tasks share a much repeated key.
+            marked = checkpoint(self._partitioned(rows).withColumn("_origin", F.spark_partition_id()))
+            return marked.orderBy(self.partition_column, *order_by, "_origin").drop("_origin")
         return self._partitioned(rows) if 0 < n_partitions <= FILES_PER_TASK else self._balanced(rows)
 
 
@@ -132,12 +140,12 @@ class LoadLog(_DatedFolder):
 
     def touched_by(self, load_id: LoadId) -> set[str]:
         """The partitions to which a load brought rows."""
-        paths = folders.matching(self.spark, f"{self._path('*')}/load={load_id}")
+        paths = self._files.matching(f"{self._path('*')}/load={load_id}")
         return {path.rsplit("/", 1)[0].rsplit("=", 1)[1] for path in paths}
 
     def loads(self) -> set[str]:
         """The ids of all loads that brought rows."""
-        return {path.rsplit("=", 1)[1] for path in folders.matching(self.spark, f"{self._path('*')}/load=*")}
+        return {path.rsplit("=", 1)[1] for path in self._files.matching(f"{self._path('*')}/load=*")}
 
     def read_load(self, load_id: LoadId) -> DataFrame:
         """The rows that one load brought."""

@@ -61,7 +61,8 @@ def write_lines(path: Path, lines: Sequence[str]) -> None:
 
 
 def r2(actual: np.ndarray, predicted: np.ndarray) -> float:
-    return 1 - np.mean((actual - predicted) ** 2) / np.var(actual)
+    mse = np.mean((actual - predicted) ** 2)
+    return 1 - mse / np.var(actual) if np.ptp(actual) else float(mse == 0)
 
 
 def least_squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:

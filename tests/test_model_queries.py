@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from loadshape.columns import LABEL, PREDICTION
-from loadshape.queries import comparing, fitting
+from loadshape.queries import comparing, fitting, training
 from tests.support import assert_same_table, r2
 
 MODELS = list(comparing.MODEL_COLUMNS)
@@ -66,7 +66,7 @@ def predictions(spark, tables) -> pd.DataFrame:
 def scores_by(predictions: pd.DataFrame, *keys: str) -> pd.DataFrame:
     def scores(rows: pd.DataFrame) -> pd.Series:
         y, p, errors = rows[LABEL], rows[PREDICTION], rows["err"].abs()
-        fit = r2(y, p) if y.nunique() > 1 else 0
+        fit = r2(y, p)
         basic = {"n_rows": len(y), "r2": fit, "mae": errors.mean(), "mse": (errors**2).mean(), "medae": errors.median()}
         return pd.Series({**basic, "combo": fit * (1 - rows["ape"].mean())})
 
@@ -102,6 +102,14 @@ def test_holdout_scores_are_those_of_the_predictions(spark, tables, predictions)
     assert (by_model.drop(columns="LR").min(axis=1) >= by_model["LR"] + 0.1).all()
 
 
+def test_ensembles_beat_the_linear_model_on_unseen_days_too(spark, tables):
+    scores = comparing.holdout_scores_by_date(spark, tables).toPandas().set_index(["split", "model"])
+    sizes = training.split_by_date(spark, tables).toPandas().groupby("split")["n_rows"].sum()
+    assert scores["n_rows"].unstack().eq(sizes, axis=0).all(axis=None)
+    unseen = scores["r2"]["test"]
+    assert unseen.drop("LR").min() > unseen["LR"]
+
+
 def test_holdout_mse_matrix(spark, tables, predictions):
     matrix = comparing.holdout_mse_matrix(spark, tables).toPandas().set_index(["split", "n_rows"]).sort_index()
     np.testing.assert_allclose(matrix, scores_by(predictions, "split", "model")["mse"].unstack()[MODELS])

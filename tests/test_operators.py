@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadshape.models.linear import LinearModel
@@ -193,10 +194,10 @@ def test_a_single_series_is_forecast_without_keys(spark):
 
     predicted = forecast.predict_demand(forecast.feature_rows(peaks, day_ahead, expected, keys=()), model)
     assert values(forecast.with_slot_numbers(predicted, keys=()), "slot_no") == list(zip(range(1, 99)))
-    cells = forecast.forecast_cells(predicted, dates, keys=())
-    matrix = values(forecast.period_by_date_matrix(cells, dates, keys=()))
+    matrix = values(forecast.period_by_date_matrix(predicted, dates, keys=()))
     assert matrix[:3] == [(1, 40.0, 45.0, None), (2, 60.0, 67.5, None), (3, None, 90.0, None)]
 
-    doubled = forecast.forecast_cells(predicted.union(predicted.where("da_dmd = 30")), dates, keys=())
-    assert values(forecast.ambiguous_cells(doubled)) == [(dates[0], 1, 2)]
-    assert forecast.period_by_date_matrix(doubled, dates, keys=()).isEmpty()
+    doubled = predicted.union(predicted.where("da_dmd = 30"))
+    assert values(forecast.ambiguous_cells(doubled, dates, keys=())) == [(dates[0], 1, 2)]
+    with pytest.raises(PySparkException, match="several forecasts for one day"):
+        forecast.period_by_date_matrix(doubled, dates, keys=()).collect()
