@@ -14,6 +14,8 @@ from loadshape.plans.selection import Contest
 from loadshape.sources.feeds import ALL_FEEDS, FeedFolders
 from loadshape.sources.zones import SettingsError
 
+SESSION = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loadshape", description="Forecast half-hourly demand for the next two weeks.")
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
-    spark = SparkSession.builder.appName("loadshape").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("loadshape").config(map=SESSION).getOrCreate()
     models = {name: model for name, model in standard_models(options.trees or None).items() if name in options.models}
     contest = Contest(models, split=SplitSettings(folds=options.folds, seed=options.seed))
     settings = Settings(options.stations, options.cities, contest)

@@ -4,6 +4,7 @@ SERIES = ("series_id",)
 HALF_HOUR = ("sett_date", "sett_period")
 SERIES_HALF_HOUR = (*SERIES, *HALF_HOUR)
 ZONE_HALF_HOUR = ("zone_code", *HALF_HOUR)
+CALENDAR = ("name_hol", "id_hol", "dow", "doy", "moy")
 
 # What the shape models learn from, in the order of their coefficients, and what they predict.
 FEATURES = ("sett_period", "id_hol", "dow", "doy", "moy", "dmd_pk", "tmpc")

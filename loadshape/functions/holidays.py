@@ -1,6 +1,6 @@
 """Holiday rules, each a function from a column of years to the dates on which the holiday is observed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -16,6 +16,9 @@ class HolidayRule(NamedTuple):
     observed: DateInYear
 
 
+Rules = Sequence[HolidayRule]
+
+
 def easter_sunday(year: Column) -> Column:
     """Western Easter: the Sunday after the paschal full moon (Gauss's rule in the form of Lichtenberg, 1997)."""
     century, lunar_year = F.floor(year / 100), year % 19

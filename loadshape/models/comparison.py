@@ -86,7 +86,7 @@ def predict_all(rows: DataFrame, fitted: Mapping[str, Transformer]) -> DataFrame
 
 
 def _predict_folds(name: str, estimator: Estimator, train: DataFrame, folds: Sequence[int]) -> str:
-    """Predict each of ``folds`` from the others. Returns the folder of the predictions, so the models can be dropped."""
+    """Predict each of ``folds`` from the others. Returns the predictions' folder, so the models can be dropped."""
     if isinstance(estimator, FoldEstimator):
         fitted = estimator.fit_without(train, folds)
     else:

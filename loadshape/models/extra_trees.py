@@ -13,7 +13,7 @@ from loadshape.models.passes import RowBlocks
 from loadshape.models.trees import Splits
 from loadshape.operators.splits import SEED
 
-# Bounds the statistics that a task holds and that a pass collects. Larger ensembles are grown in several goes.
+# Bounds the statistics that a task holds and that a pass collects. Larger ensembles are grown in batches.
 MAX_LEAVES_AT_ONCE = 2**19
 
 
@@ -57,7 +57,8 @@ class ExtraTrees(FoldEstimator):
         blocks = RowBlocks(train, [*self.features, LABEL, "fold"])
         random = np.random.default_rng(self.seed)
         left_out, at_once = np.repeat(folds, self.trees), MAX_LEAVES_AT_ONCE >> self.depth
-        grown = [self._grow(blocks, left_out[start : start + at_once], random) for start in range(0, len(left_out), at_once)]
+        batches = np.split(left_out, range(at_once, len(left_out), at_once))
+        grown = [self._grow(blocks, some, random) for some in batches]
         by_fold = (np.split(np.concatenate(parts), len(folds)) for parts in zip(*grown))
         return [AveragedTrees(self.features, feature=f, threshold=t, value=v) for f, t, v in zip(*by_fold)]
 

@@ -21,7 +21,8 @@ def _count_where(condition: Column) -> Column:
 def outcome_counts(outcomes: Mapping[str, DataFrame], by: str = "outcome") -> DataFrame:
     """Count each feed's rows by ``outcome`` or by ``reason``, from the ``*_outcomes`` results by feed name."""
     tagged = [rows.select(F.lit(feed).alias("feed"), by) for feed, rows in outcomes.items()]
-    return reduce(DataFrame.unionByName, tagged).groupBy("feed", by).agg(F.count(by).alias("n_rows")).where("n_rows > 0")
+    counts = reduce(DataFrame.unionByName, tagged).groupBy("feed", by).agg(F.count(by).alias("n_rows"))
+    return counts.where(F.col("n_rows") > 0)
 
 
 def footer_check(raw_demand: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def footer_check(raw_demand: DataFrame) -> DataFrame:
 
 
 def backfill_plan(series: DataFrame, demand: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """For each ``series_id`` in ``series`` and month from ``start`` to ``end``: whether days with demand are missing."""
+    """For each ``series_id`` in ``series`` and month from ``start`` to ``end``: whether days lack demand."""
     day = F.col("sett_date")
     present = (
         demand.where(F.col("dmd").isNotNull() & day.between(start, end))

@@ -1,13 +1,12 @@
 """Calendar dimensions: days, months, periods and holidays."""
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.functions import periods
-from loadshape.functions.holidays import ENGLAND_AND_WALES, HolidayRule
+from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -42,7 +41,7 @@ def observed_holidays(
     spark: SparkSession,
     start: dt.date = dt.date.min,
     end: dt.date = dt.date.max,
-    rules: Sequence[HolidayRule] = ENGLAND_AND_WALES,
+    rules: Rules = ENGLAND_AND_WALES,
 ) -> DataFrame:
     """``(hol_date, id_hol, name_hol)`` for the holidays observed from ``start`` to ``end``, both included.
 
@@ -52,19 +51,18 @@ def observed_holidays(
         raise ValueError("a holiday calendar needs at least one rule")
     # A rule may move its holiday into a neighbouring year.
     years = spark.range(start.year - 1, end.year + 2, numPartitions=1).select(F.col("id").cast("int").alias("year"))
-    dates = years.select(F.posexplode(F.array([rule.observed(F.col("year")) for rule in rules])).alias("rule", "hol_date"))
+    observed = F.array([rule.observed(F.col("year")) for rule in rules])
     first, last = (F.lit(day.isoformat()).cast("date") for day in (start, end))
     return (
-        dates.where(F.col("hol_date").between(first, last))
+        years.select(F.posexplode(observed).alias("rule", "hol_date"))
+        .where(F.col("hol_date").between(first, last))
         .groupBy("hol_date")
         .agg((F.min("rule") + 1).alias("id_hol"))
         .withColumn("name_hol", F.element_at(F.lit([rule.name for rule in rules]), F.col("id_hol")))
     )
 
 
-def with_calendar(
-    rows: DataFrame, date_column: str = "sett_date", rules: Sequence[HolidayRule] = ENGLAND_AND_WALES
-) -> DataFrame:
+def with_calendar(rows: DataFrame, date_column: str = "sett_date", rules: Rules = ENGLAND_AND_WALES) -> DataFrame:
     """Add ``name_hol``, ``id_hol`` (0 on ordinary days), ``dow`` (Monday is 0), ``doy`` and ``moy`` to every row.
 
     The broadcast calendar holds one row per rule and four-digit year, whatever the size of ``rows``. Covering all

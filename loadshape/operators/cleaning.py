@@ -45,7 +45,7 @@ def _parse(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
 
 
 def _classify(raw: DataFrame, not_wanted: Column, required: dict[str, Column]) -> DataFrame:
-    """A row's outcome is ``not_wanted`` where that names one. Any other row is kept if it has all ``required`` values."""
+    """The outcome is ``not_wanted`` where that names one. Other rows are kept if they have all ``required`` values."""
     fault = F.coalesce(*(F.when(value.isNull(), f"unreadable {name}") for name, value in required.items()))
     classified = raw.withColumns({"outcome": not_wanted, "reason": F.when(not_wanted.isNull(), fault)})
     return classified.withColumn("outcome", F.coalesce("outcome", F.nvl2("reason", F.lit(REJECTED), F.lit(KEPT))))

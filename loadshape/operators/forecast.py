@@ -11,8 +11,9 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshape.columns import FEATURES, HALF_HOUR, PREDICTION, SERIES
+from loadshape.columns import CALENDAR, FEATURES, HALF_HOUR, PREDICTION, SERIES
 from loadshape.functions import periods
+from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 from loadshape.operators.calendar import with_calendar
 from loadshape.operators.joins import skew_join
 
@@ -32,28 +33,26 @@ def expand_to_periods(days: DataFrame) -> DataFrame:
     return days.withColumn("sett_period", F.explode(F.sequence(F.lit(1), F.lit(periods.PERIODS_PER_DAY))))
 
 
-def feature_rows(peaks: DataFrame, day_ahead: DataFrame, expected: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def feature_rows(
+    peaks: DataFrame,
+    day_ahead: DataFrame,
+    expected: DataFrame,
+    keys: Sequence[str] = SERIES,
+    rules: Rules = ENGLAND_AND_WALES,
+) -> DataFrame:
     """The model's input for every fetch date: one row per day-ahead row, and 48 per published peak.
 
     ``day_ahead`` comes with its shape, and ``expected`` from :func:`loadshape.operators.weather.forecast_means`.
     Nothing is deduplicated. Weather and calendar are joined before peaks are expanded, while the rows are few.
     """
-    day = [*keys, "zone_code", "fetched_on", "sett_date", "dmd_pk"]
-    period = F.col("sett_period")
-    single_periods = day_ahead.select(
-        *day, "da_dmd_coeff", "da_dmd", F.lit(FROM_DAY_AHEAD).alias("type_fct"), period.alias("first"), period.alias("last")
-    )
-    whole_days = peaks.select(
-        *day, F.lit(FROM_PEAK).alias("type_fct"), F.lit(1).alias("first"), F.lit(periods.PERIODS_PER_DAY).alias("last")
-    )
-    spans = single_periods.unionByName(whole_days, allowMissingColumns=True)
-    return with_calendar(with_expected_temperature(spans, expected)).select(
-        "fetched_on",
-        *keys,
-        "type_fct",
-        "sett_date",
-        F.explode(F.sequence("first", "last")).alias("sett_period"),
-        *("tmpc", "dmd_pk", "da_dmd_coeff", "da_dmd", "name_hol", "id_hol", "dow", "doy", "moy"),
+    single_periods = day_ahead.withColumns({"type_fct": F.lit(FROM_DAY_AHEAD), "own_period": F.col("sett_period")})
+    whole_days = peaks.withColumn("type_fct", F.lit(FROM_PEAK))
+    published = single_periods.unionByName(whole_days, allowMissingColumns=True)
+    first, last = (F.coalesce("own_period", F.lit(period)) for period in (1, periods.PERIODS_PER_DAY))
+    return (
+        with_calendar(with_expected_temperature(published, expected), rules=rules)
+        .withColumn("sett_period", F.explode(F.sequence(first, last)))
+        .select("fetched_on", *keys, "type_fct", *HALF_HOUR, "tmpc", "dmd_pk", "da_dmd_coeff", "da_dmd", *CALENDAR)
     )
 
 

@@ -48,7 +48,9 @@ def _place(cells: DataFrame, order: str) -> DataFrame:
 
 def _top_cells(values: DataFrame) -> DataFrame:
     cells = values.groupBy("group", "parent", "cell").agg(
-        F.sum("size").alias("size"), F.count("*").alias("n_values"), F.sum(F.col("value") * F.col("size")).alias("total")
+        F.sum("size").alias("size"),
+        F.count("*").alias("n_values"),
+        F.sum(F.col("value") * F.col("size")).alias("total"),
     )
     group = Window.partitionBy("group", "parent")
     n_rows = F.sum("size").over(group)

@@ -45,7 +45,7 @@ def sketched_error_quantile(quantile: float, rank_error: float = 0.001) -> Metri
 def score(
     pairs: DataFrame, by: Sequence[str], wanted: Sequence[str] | Mapping[str, Metric], y: str = "y", p: str = "p"
 ) -> DataFrame:
-    """Per group: ``n_rows`` and the ``wanted`` metrics, given by their names in ``METRICS`` or as a mapping of your own.
+    """Per group: ``n_rows`` and the ``wanted`` metrics, by their names in ``METRICS`` or as a mapping of your own.
 
     Rows that lack either value are no pairs. Every :class:`ErrorQuantile` reads ``pairs`` once more.
     """

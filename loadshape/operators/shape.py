@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadshape.columns import HALF_HOUR, LABEL, SERIES
 from loadshape.functions import periods
+from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 from loadshape.operators.calendar import with_calendar
 from loadshape.operators.joins import skew_join
 from loadshape.operators.quantiles import exact_quantiles
@@ -72,12 +73,12 @@ def running_peaks(summaries: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
     )
 
 
-def typical_days(shaped: DataFrame, run_date: dt.date) -> DataFrame:
+def typical_days(shaped: DataFrame, run_date: dt.date, rules: Rules = ENGLAND_AND_WALES) -> DataFrame:
     """Each zone's mean and median shape by month, kind of day and period: the baseline that a model has to beat."""
     usable = shaped.dropna(subset=["zone_code", LABEL]).where(
         (F.col("sett_period") <= periods.PERIODS_PER_DAY) & (F.col("sett_date") != run_date)
     )
     day_type = F.when(F.col("id_hol") != 0, "holiday").when(F.col("dow") >= 5, "weekend").otherwise("workday")
     by = ["zone_code", "moy", "day_type", "sett_period"]
-    profile = exact_quantiles(with_calendar(usable).withColumn("day_type", day_type), by, LABEL, {"median_coeff": 0.5})
-    return profile.withColumnRenamed("mean", "mean_coeff")
+    typed = with_calendar(usable, rules=rules).withColumn("day_type", day_type)
+    return exact_quantiles(typed, by, LABEL, {"median_coeff": 0.5}).withColumnRenamed("mean", "mean_coeff")

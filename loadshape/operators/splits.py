@@ -71,7 +71,7 @@ def shuffle(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, int]:
     """Add ``shuffle_rank``, a seeded random permutation of 0 to n - 1, and return n too.
 
     The order is that of a hash of each row and its number among its copies. So neither the ranks nor the result's
-    partitions depend on how the input is ordered or divided. Rows are ranked within hash buckets, and each bucket starts
+    partitions depend on how the input is ordered or divided. Rows are ranked within hash buckets, and each starts
     where the one before ends. Only the buckets' sizes, at most ``MAX_BUCKETS`` numbers, are collected and broadcast.
     """
     counted = checkpoint(rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadshape.columns import FEATURES, HALF_HOUR, LABEL, SERIES, ZONE_HALF_HOUR
 from loadshape.functions import periods
+from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 from loadshape.operators import weather
 from loadshape.operators.calendar import with_calendar
 from loadshape.operators.joins import skew_join
@@ -21,30 +22,40 @@ def _closed(shaped: DataFrame, run_date: dt.date) -> DataFrame:
     return shaped.where(F.col(LABEL).isNotNull() & (F.col("sett_date") != run_date))
 
 
-def _with_features(shaped: DataFrame, temperatures: DataFrame, on: Sequence[str]) -> DataFrame:
-    return with_calendar(skew_join(shaped, temperatures.select(*on, "tmpc"), on))
+def _with_features(shaped: DataFrame, temperatures: DataFrame, on: Sequence[str], rules: Rules) -> DataFrame:
+    return with_calendar(skew_join(shaped, temperatures.select(*on, "tmpc"), on), rules=rules)
 
 
 def _columns(keys: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*keys, "zone_code", "sett_date", *FEATURES, LABEL]))
 
 
-def training_rows(demand: DataFrame, means: DataFrame, run_date: dt.date, keys: Sequence[str] = SERIES) -> DataFrame:
+def training_rows(
+    demand: DataFrame,
+    means: DataFrame,
+    run_date: dt.date,
+    keys: Sequence[str] = SERIES,
+    rules: Rules = ENGLAND_AND_WALES,
+) -> DataFrame:
     """One row per demand row, repeats included, and reading time of its zone that rounds to its half-hour.
 
     ``means`` come from :func:`loadshape.operators.weather.reading_means`. Their UTC half-hours meet the local periods
     unshifted, so in summer the weather is an hour off; :func:`local_time_rows` corrects that.
     """
     shaped = _closed(with_load_shape(demand, keys), run_date)
-    return _with_features(shaped, means, ZONE_HALF_HOUR).select(_columns(keys))
+    return _with_features(shaped, means, ZONE_HALF_HOUR, rules).select(_columns(keys))
 
 
 def collapsed_rows(
-    current: DataFrame, half_hours: DataFrame, run_date: dt.date, keys: Sequence[str] = SERIES
+    current: DataFrame,
+    half_hours: DataFrame,
+    run_date: dt.date,
+    keys: Sequence[str] = SERIES,
+    rules: Rules = ENGLAND_AND_WALES,
 ) -> DataFrame:
     """One row per series and half-hour, from current demand and half-hourly temperatures: repeats add no weight."""
     shaped = _closed(with_current_shape(current, keys), run_date)
-    return _with_features(shaped, half_hours, ZONE_HALF_HOUR).select(_columns(keys))
+    return _with_features(shaped, half_hours, ZONE_HALF_HOUR, rules).select(_columns(keys))
 
 
 def local_time_rows(
@@ -52,6 +63,7 @@ def local_time_rows(
     half_hours: DataFrame,
     run_date: dt.date,
     keys: Sequence[str] = SERIES,
+    rules: Rules = ENGLAND_AND_WALES,
     time_zone: str = periods.LOCAL_ZONE,
 ) -> DataFrame:
     """As :func:`collapsed_rows`, but weather is matched by ``start_utc``, the true start of each local period.
@@ -66,12 +78,14 @@ def local_time_rows(
         .where(F.col("start_utc") < next_midnight)
     )
     temperatures = half_hours.withColumn("start_utc", periods.period_start(day, period))
-    return _with_features(timed, temperatures, ["zone_code", "start_utc"]).select(*_columns(keys), "start_utc")
+    return _with_features(timed, temperatures, ["zone_code", "start_utc"], rules).select(*_columns(keys), "start_utc")
 
 
-def system_rows(current: DataFrame, readings: DataFrame, stations: DataFrame, run_date: dt.date) -> DataFrame:
+def system_rows(
+    current: DataFrame, readings: DataFrame, stations: DataFrame, run_date: dt.date, rules: Rules = ENGLAND_AND_WALES
+) -> DataFrame:
     """The single-series case: the sum of all series against the mean of all listed stations."""
     one_zone = stations.withColumn("zone_code", F.lit("system"))
     half_hours = weather.half_hour_means(weather.reading_means(weather.zone_sums(readings, one_zone)))
-    rows = _with_features(_closed(combined_shape(current), run_date), half_hours, HALF_HOUR)
+    rows = _with_features(_closed(combined_shape(current), run_date), half_hours, HALF_HOUR, rules)
     return rows.select(list(dict.fromkeys([*HALF_HOUR, "n_series", "dmd", *FEATURES, LABEL])))

@@ -26,15 +26,18 @@ def refresh_training_table(
 
     Only these partitions are rewritten: those that new rows fall into, those of loads whose run never finished, and
     those from the last run date, whose day has closed since, to this one. ``folder/runs`` records each finished run.
-    The load is named after the run date; give a ``load_id`` if one date receives several deliveries.
+    The load is named after the run date; give a ``load_id`` if one date receives several deliveries. Repeating
+    an earlier, finished run changes nothing.
     """
     load_id = run_date.isoformat() if load_id is None else load_id
     runs = store.LoadLog(spark, f"{folder}/runs", StructType.fromDDL(_RUN_SCHEMA), "run_date", "day")
     last_run = max(map(dt.date.fromisoformat, runs.partitions()), default=run_date)
+    table = tables.training_rows(spark, folder, stations, run_date, grain)
     if run_date < last_run:
+        if str(load_id) in runs.loads():
+            return table.read()
         raise ValueError(f"the table is already as of {last_run} and cannot go back to {run_date}")
 
-    table = tables.training_rows(spark, folder, stations, run_date, grain)
     table.inbox.receive(load_id, landed)
     first, last = table.current.partition_of(last_run), table.current.partition_of(run_date)
     affected = {partition for partition in table.inbox.partitions() if first <= partition <= last}

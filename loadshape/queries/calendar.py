@@ -1,12 +1,11 @@
 """The holiday calendar and the calendar fields, shown on a table of orders because it spans many years."""
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadshape.functions.holidays import ENGLAND_AND_WALES, HolidayRule
+from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 from loadshape.operators.calendar import observed_holidays, with_calendar
 from loadshape.operators.forecast import horizon
 from loadshape.queries.inputs import RUN_DATE, FeedTables
@@ -18,13 +17,13 @@ def _order_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def holiday_calendar(
-    spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE, rules: Sequence[HolidayRule] = ENGLAND_AND_WALES
+    spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE, rules: Rules = ENGLAND_AND_WALES
 ) -> DataFrame:
     """The observed holidays from the first order to the last day that the run forecasts."""
     start = _order_dates(spark, tables).agg(F.min("cal_date")).first()[0]
     return observed_holidays(spark, start or dt.date.max, horizon(run_date)[-1], rules)
 
 
-def calendar_features(spark: SparkSession, tables: str, rules: Sequence[HolidayRule] = ENGLAND_AND_WALES) -> DataFrame:
+def calendar_features(spark: SparkSession, tables: str, rules: Rules = ENGLAND_AND_WALES) -> DataFrame:
     """Each order's holiday, weekday, day of the year and month."""
     return with_calendar(_order_dates(spark, tables), "cal_date", rules)

@@ -30,7 +30,8 @@ def _coefficients(estimator: Estimator, spark: SparkSession, tables: str, run_da
 
 def _predictions(estimator: Estimator, spark: SparkSession, tables: str, run_date: dt.date) -> DataFrame:
     sets = FeedTables(spark, tables).learning_sets(run_date)
-    return estimator.fit(only(sets, TRAIN)).transform(sets).select(*SERIES_HALF_HOUR, "tmpc", LABEL, "split", PREDICTION)
+    model = estimator.fit(only(sets, TRAIN))
+    return model.transform(sets).select(*SERIES_HALF_HOUR, "tmpc", LABEL, "split", PREDICTION)
 
 
 def fit_linear(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from loadshape.operators import cleaning, forecast, revisions, shape, training,
 from loadshape.runtime import new_folder
 from loadshape.sources import feeds
 
-# Defaults of the queries' date parameters: the first day of history, and the unfinished day on which forecasts are made.
+# The queries' default dates: the first day of history, and the unfinished day on which forecasts are made.
 HISTORY_START = dt.date(2017, 1, 1)
 RUN_DATE = dt.date(2018, 12, 20)
 

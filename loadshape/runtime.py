@@ -1,6 +1,7 @@
 """What jobs need from the running session: shared scratch space, durable checkpoints and concurrent actions."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -8,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,16 +29,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset. It gets a temporary folder that lasts until the process ends.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-                folder = tempfile.mkdtemp(prefix="loadshape-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
+        current = context.getCheckpointDir()
+        if configured and posixpath.normpath(urlparse(configured).path or "/") not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            temporary = tempfile.mkdtemp(prefix="loadshape-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

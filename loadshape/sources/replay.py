@@ -37,7 +37,7 @@ def land(rows: DataFrame, feed: Feed, folder: str, deliveries: int = 1) -> str:
 
 
 def as_stream(rows: DataFrame, feed: Feed, folder: str, batches: int = 3) -> DataFrame:
-    """Land archived rows in ``folder`` and read them back, out of order, as a stream of at least ``batches`` batches."""
+    """Land archived rows in ``folder`` and stream them back, out of order, in at least ``batches`` batches."""
     spark = rows.sparkSession
     land(rows, feed, folder, batches)
     files = len(feed.read(spark, folder).inputFiles())

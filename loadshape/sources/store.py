@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,14 +31,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    # A garbled but real date such as 1018-03-01 is data like any other. By default Spark refuses to write it.
-    rows.sparkSession.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
-    return rows.write
-
-
 def _replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
-    _writer(rows).option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", list(columns))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", list(columns))
 
 
 def _with_load(rows: DataFrame, load_id: LoadId) -> DataFrame:
@@ -49,7 +43,7 @@ def _with_load(rows: DataFrame, load_id: LoadId) -> DataFrame:
 
 def save(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and return them as stored."""
-    _writer(rows).partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 

@@ -39,7 +39,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), tolerance, 1e-12, err_msg=name)
+            found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+            np.testing.assert_allclose(found, wanted, tolerance, 1e-12, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
 

@@ -18,7 +18,8 @@ NUMBERS = {
     "+.5": 0.5,
     "5.": 5.0,
     "2.018E3": 2018.0,
-    **dict.fromkeys([None, "", " ", ".", "M", "NaN", "Infinity", "1e999", "1,204", "1d", "0x10", "1e", "\t1", "1\n", "١٢"]),
+    **dict.fromkeys([None, "", " ", ".", "M", "NaN", "Infinity", "1e999"]),
+    **dict.fromkeys(["1,204", "1d", "0x10", "1e", "\t1", "1\n", "١٢"]),
 }
 PERIODS = {
     "1": 1,
@@ -85,7 +86,8 @@ def test_day_lengths_agree_with_the_local_clock(spark):
     lengths = days.select(date, periods.periods_in_day(date), *starts).collect()
     assert len(lengths) == 2922
     assert all(end - start == dt.timedelta(minutes=30 * count) for _, count, start, end in lengths)
-    assert {d: n for d, n, *_ in lengths if d.year == 2018 and n != 48} == {day("2018-03-25"): 46, day("2018-10-28"): 50}
+    unusual = {date: count for date, count, *_ in lengths if date.year == 2018 and count != 48}
+    assert unusual == {day("2018-03-25"): 46, day("2018-10-28"): 50}
 
 
 def test_period_map(spark):
@@ -149,7 +151,8 @@ def test_metrics_and_their_edge_cases(spark):
         "zeros": [(0.0, 1.0), (0.0, 3.0)],
         None: [(-2.0, 1.0), (4.0, 3.0), (0.0, 0.0)],
     }
-    pairs = small_frame(spark, [(case, *pair) for case in cases for pair in cases[case]], "c string, y double, p double")
+    rows = [(case, *pair) for case in cases for pair in cases[case]]
+    pairs = small_frame(spark, rows, "c string, y double, p double")
     scores = {row["c"]: row.asDict() for row in score(pairs, ["c"], list(METRICS)).collect()}
     expected = {
         "plain": dict(

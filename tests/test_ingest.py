@@ -47,11 +47,11 @@ def test_demand_files_are_loaded_once_each_and_stored_by_month(spark, tmp_path,
 
 
 def test_only_complete_readings_of_listed_stations_are_loaded(spark, tmp_path, folder):
-    header = "station,valid,lon,lat,tmpc"
-    write_lines(tmp_path / "in" / "a.csv", [header, "AAA,2018-01-01 00:20,-0.5,51.5, 5.0", "AAA,2018-01-01 00:50,0,0,M"])
-    write_lines(tmp_path / "in" / "b.csv", [header, "AAA,2018-01-01 00:50,,53.4,8", "aaa,2018-01-01 00:50,0,0,8", header])
+    header, landing = "station,valid,lon,lat,tmpc", tmp_path / "landing"
+    write_lines(landing / "a.csv", [header, "AAA,2018-01-01 00:20,-0.5,51.5, 5.0", "AAA,2018-01-01 00:50,0,0,M"])
+    write_lines(landing / "b.csv", [header, "AAA,2018-01-01 00:50,,53.4,8", "aaa,2018-01-01 00:50,0,0,8", header])
     stations = small_frame(spark, [("AAA", "Y"), ("AAA", "Z")], "station string, zone_code string")
-    loaded = ingest.ingest_weather(spark, str(tmp_path / "in"), stations, folder)
+    loaded = ingest.ingest_weather(spark, str(landing), stations, folder)
     assert values(loaded) == [("AAA", moment("2018-01-01 00:20"), -0.5, 51.5, 5.0)]
     assert values(spark.read.parquet(f"{folder}/rejected"), "reason") == [("unreadable lon",), ("unreadable tmpc",)]
 
@@ -70,10 +70,12 @@ def test_loading_a_fetch_date_again_replaces_it_even_by_nothing(spark, tmp_path,
 
 
 def test_day_ahead_preamble_and_trailer_are_skipped(spark, tmp_path, folder):
-    lines = ["*", "*Day-ahead", "*Id,Settlement Date,Settlement Period,Quantity", "X,2019-01-02,2,40", "*,2019-01-02,1,30"]
-    write_lines(tmp_path / "a.csv", [f"7,,2019-01-01,{line}" for line in [*lines, "X,2019-01-02,3,n/a", "<EOF>"]])
+    preamble = ["*", "*Day-ahead", "*Id,Settlement Date,Settlement Period,Quantity"]
+    lines = [*preamble, "X,2019-01-02,2,40", "*,2019-01-02,1,30", "X,2019-01-02,3,n/a", "<EOF>"]
+    write_lines(tmp_path / "a.csv", [f"7,,2019-01-01,{line}" for line in lines])
     loaded = ingest.ingest_day_ahead(spark, [str(tmp_path / "a.csv")], folder)
-    assert values(loaded, "zone_code", "sett_period", "dmd_pk", "da_dmd_coeff") == [(None, 1, 40, 0.75), (None, 2, 40, 1)]
+    shapes = values(loaded, "zone_code", "sett_period", "dmd_pk", "da_dmd_coeff")
+    assert shapes == [(None, 1, 40, 0.75), (None, 2, 40, 1)]
     assert values(spark.read.parquet(f"{folder}/rejected"), "quantity", "reason") == [("n/a", "unreadable quantity")]
 
 
@@ -90,7 +92,8 @@ def test_forecast_documents_are_flattened(spark, tmp_path, folder):
 
 @pytest.mark.parametrize("feed", [feeds.DEMAND, feeds.WEATHER], ids=lambda feed: feed.name)
 def test_replayed_files_hold_exactly_the_archived_rows(spark, folder, feed):
-    texts = [None, "", " padded ", "a,b", "ends,", 'say "x"', '"', "back\\slash", "two\nlines", "a\r\nb", "#note", "é" * 9000]
+    texts = [None, "", " padded ", "a,b", "ends,", 'say "x"', '"', "back\\slash"]
+    texts += ["two\nlines", "a\r\nb", "#note", "é" * 9000]
     tags, fields = ((1, 2), 6) if feed is feeds.DEMAND else ((), 5)
     rows = [(*tags, *[text] * fields) for text in texts] + [(*tags, "short", *[None] * (fields - 1))] * 2
     archived = small_frame(spark, rows, feed.schema)

@@ -83,7 +83,8 @@ def test_penalised_fits_report_what_their_coefficients_reach(spark, tables, hist
 
     ridge = fitting.fit_bayesian_ridge(spark, tables).toPandas()
     assert list(ridge) == ["term", "coef", "weight_precision", "noise_precision"]
-    assert [np.mean(errors(history, ridge["coef"]) ** 2), 1 / ridge["noise_precision"][0]] == pytest.approx([least] * 2, 0.01)
+    assert np.mean(errors(history, ridge["coef"]) ** 2) == pytest.approx(least, 0.01)
+    assert 1 / ridge["noise_precision"][0] == pytest.approx(least, 0.01)
 
 
 def test_fit_linear_svr(spark, tables, history):

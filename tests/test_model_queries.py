@@ -1,4 +1,4 @@
-"""Queries that learn, judged by their held-out accuracy and by agreeing with one another."""
+"""Queries that learn, checked by their held-out accuracy and by agreeing with one another."""
 
 import numpy as np
 import pandas as pd
@@ -84,7 +84,8 @@ def test_cv_scores(fold_scores, fold_r2, by_sql):
 
 def test_cv_leaderboard_repeats_the_fold_scores(spark, tables, fold_r2):
     board = comparing.cv_leaderboard(spark, tables).toPandas().set_index("model").sort_index()
-    np.testing.assert_allclose(board[["n_folds", "r2", "r2_std"]].T, [fold_r2.size(), fold_r2.mean(), fold_r2.std(ddof=0)])
+    expected = [fold_r2.size(), fold_r2.mean(), fold_r2.std(ddof=0)]
+    np.testing.assert_allclose(board[["n_folds", "r2", "r2_std"]].T, expected)
     assert (board["r2"] <= board["explained_var"]).all() and (board[["mae", "mse", "medae"]] < 0).all(axis=None)
 
 

@@ -82,7 +82,9 @@ def test_local_time_keeps_as_many_periods_as_a_day_has(spark):
     times = [moment(str(d)) + dt.timedelta(minutes=30 * n) for d in days for n in range(-4, 54)]
     half_hours = weather.half_hour_means(means_of(spark, [("A", time, float(time.hour)) for time in times]))
     rows = training.local_time_rows(demand, half_hours, RUN_DATE)
-    summary = rows.groupBy("sett_date").agg(F.count("*"), F.min("start_utc"), F.min_by("tmpc", "sett_period"), F.max("dmd_pk"))
+    summary = rows.groupBy("sett_date").agg(
+        F.count("*"), F.min("start_utc"), F.min_by("tmpc", "sett_period"), F.max("dmd_pk")
+    )
     assert sorted(map(tuple, summary.collect())) == [
         (days[0], 46, moment("2018-03-25 00:00"), 0.0, 50.0),
         (days[1], 48, moment("2018-06-30 23:00"), 23.0, 50.0),
@@ -140,7 +142,8 @@ def test_the_text_filter_keeps_every_line_of_the_window(spark):
 
 def test_temperatures_are_the_same_to_the_last_bit_in_any_order(spark):
     draw, start = random.Random(2), moment("2018-01-01 00:00")
-    readings = [("AB"[n % 2], start + dt.timedelta(minutes=n % 99), draw.randrange(-900, 3000) / 100) for n in range(3000)]
+    times = [start + dt.timedelta(minutes=n % 99) for n in range(3000)]
+    readings = [(draw.choice("AB"), time, draw.randrange(-900, 3000) / 100) for time in times]
     forwards, shuffled = (weather.half_hour_means(means_of(spark, r)) for r in (readings, draw.sample(readings, 3000)))
     assert values(forwards) == values(shuffled)
 
@@ -154,8 +157,8 @@ def test_every_footer_status(spark):
     footers = {1: [" 02 "], 2: ["3"], 3: [], 4: ["2", "2"], 5: ["two"], 6: ["1" * 19]}
     lines = [(file, kind, None) for file in footers for kind in ("HDR", "INDO", None)]
     lines += [(file, "FTR", count) for file in footers for count in footers[file]]
-    raw = small_frame(spark, lines, "file_id long, record_type string, sett_date string").withColumn("series_id", F.lit(1))
-    assert values(audits.footer_check(raw), "file_id", "n_stated", "status") == [
+    raw = small_frame(spark, lines, "file_id long, record_type string, sett_date string")
+    assert values(audits.footer_check(raw.withColumn("series_id", F.lit(1))), "file_id", "n_stated", "status") == [
         (1, 2, "ok"),
         (2, 3, "mismatch"),
         (3, None, "no_footer"),

@@ -91,6 +91,9 @@ def test_every_refresh_equals_a_rebuild_from_all_rows_so_far(spark, folder, monk
         rebuilt = training.collapsed_rows(current, weather.half_hour_means(weather.reading_means(sums)), run_date)
         assert values(refreshed) == values(rebuilt)
     assert values(refreshed, "moy", "dmd_pk", "tmpc") == [(1, 5.0, 2.0), (1, 5.0, 7.0), (3, 5.0, 1.0)]
+    stored, first = data_files(folder), min(deliveries)
+    refresh_training_table(spark, folder, stations, first, deliveries[first], grain=grain)
+    assert data_files(folder) == stored
     with pytest.raises(ValueError, match="cannot go back"):
         refresh_training_table(spark, folder, stations, day("2018-04-30"), {}, grain=grain)
 
