@@ -77,7 +77,7 @@ def fit_each(rows: DataFrame, shared: LinearModel, keys: Sequence[str] = SERIES)
             fitted = [*batch.select([*keys, "n_rows"]).columns, pa.array(list(coefficients)), *errors]
             yield pa.record_batch(fitted, [*keys, "n_rows", "coefs", "mse", "shared_mse"])
 
-    per_series = moment_rows(rows, [*shared.features, LABEL], keys)
+    per_series = moment_rows(rows, [*shared.features, LABEL], keys, narrow_groups=True)
     schema = per_series.select(*keys, "n_rows").schema.toDDL() + ", coefs array<double>, mse double, shared_mse double"
     return per_series.mapInArrow(solve, schema)
 

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 # Relative size below which a spread or an eigenvalue is rounding noise.
 NOISE = 1e-12
 
+# Both are exact for a constant column.
+_MEAN = "if(min({x}) = max({x}), min({x}), sum({x}) / count(*))"
+_COVARIANCE_FROM_SUMS = (
+    "if(min({x}) = max({x}) OR min({y}) = max({y}), 0, (sum({x} * {y}) - sum({x}) * sum({y}) / count(*)) / count(*))"
+)
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -77,11 +83,23 @@ class Moments:
         return np.maximum(np.einsum("...i,...ij,...j->...", error, self.covariance, error), 0) + offset**2
 
 
-def moment_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[Column | str] = ()) -> DataFrame:
-    """Per group, in one pass: ``n_rows``, ``means`` and the upper triangle of the population ``covariances``."""
-    means = F.array([F.avg(name) for name in columns])
-    covariances = F.array([F.covar_pop(x, y) for x, y in combinations_with_replacement(columns, 2)])
-    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), means.alias("means"), covariances.alias("covariances"))
+def moment_rows(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[Column | str] = (), narrow_groups: bool = False
+) -> DataFrame:
+    """Per group of complete rows: ``n_rows``, ``means`` and the upper triangle of the population ``covariances``.
+
+    Plain sums of products take a fifth of the time of Spark's ``covar_pop``, but lose digits where a column's spread is
+    tiny beside its mean. Say so with ``narrow_groups``, as for series with a few days of history.
+    """
+    numbers = [f"double(`{name}`)" for name in columns]
+    covariance = "covar_pop({x}, {y})" if narrow_groups else _COVARIANCE_FROM_SUMS
+    means = [F.expr(_MEAN.format(x=x)) for x in numbers]
+    covariances = [F.expr(covariance.format(x=x, y=y)) for x, y in combinations_with_replacement(numbers, 2)]
+    return (
+        rows.dropna(subset=list(columns))
+        .groupBy(*by)
+        .agg(F.count("*").alias("n_rows"), F.array(means).alias("means"), F.array(covariances).alias("covariances"))
+    )
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:

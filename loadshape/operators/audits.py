@@ -19,10 +19,9 @@ def _count_where(condition: Column) -> Column:
 
 
 def outcome_counts(outcomes: Mapping[str, DataFrame], by: str = "outcome") -> DataFrame:
-    """Count each feed's rows by ``outcome`` or by ``reason``, from the ``*_outcomes`` results by feed name."""
+    """Count each feed's rows by one column, from the cleaning operators' results by feed name."""
     tagged = [rows.select(F.lit(feed).alias("feed"), by) for feed, rows in outcomes.items()]
-    counts = reduce(DataFrame.unionByName, tagged).groupBy("feed", by).agg(F.count(by).alias("n_rows"))
-    return counts.where(F.col("n_rows") > 0)
+    return reduce(DataFrame.unionByName, tagged).groupBy("feed", by).agg(F.count("*").alias("n_rows"))
 
 
 def footer_check(raw_demand: DataFrame) -> DataFrame:

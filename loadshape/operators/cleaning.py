@@ -1,8 +1,8 @@
 """Turn landed feed rows into typed rows, and account for those left behind.
 
 Each feed has two operators. ``clean_*`` gives the typed rows that are kept. ``*_outcomes`` gives every landed row,
-unchanged, with its ``outcome`` and, if that is ``rejected``, the ``reason``. None of them removes repeats, and all
-work on streams as well as on tables.
+unchanged, with its ``outcome`` and a ``reason`` that names its first unreadable field, if any. None of them removes
+repeats, and all work on streams as well as on tables.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,8 @@ def is_any(column: str, *values: str) -> Column:
 
 def rejected_rows(outcomes: DataFrame) -> DataFrame:
     """The rejected rows of any ``*_outcomes`` result, as landed and with their ``reason``."""
-    return outcomes.where(F.col("outcome") == REJECTED).drop("outcome")
+    # The first condition follows from the second, but Spark can apply it before joining a list.
+    return outcomes.where(F.col("reason").isNotNull() & (F.col("outcome") == REJECTED)).drop("outcome")
 
 
 def _parse(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -44,20 +45,23 @@ def _parse(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
     return raw.withColumns(values).select(*others, F.inline(F.array(F.struct(*values)))).select(raw.columns)
 
 
-def _classify(raw: DataFrame, not_wanted: Column, required: dict[str, Column]) -> DataFrame:
-    """The outcome is ``not_wanted`` where that names one. Other rows are kept if they have all ``required`` values."""
-    fault = F.coalesce(*(F.when(value.isNull(), f"unreadable {name}") for name, value in required.items()))
-    classified = raw.withColumns({"outcome": not_wanted, "reason": F.when(not_wanted.isNull(), fault)})
-    return classified.withColumn("outcome", F.coalesce("outcome", F.nvl2("reason", F.lit(REJECTED), F.lit(KEPT))))
+def _with_reason(raw: DataFrame, required: dict[str, Column]) -> DataFrame:
+    faults = [F.when(value.isNull(), f"unreadable {name}") for name, value in required.items()]
+    return raw.withColumn("reason", F.coalesce(*faults))
+
+
+def _with_outcome(checked: DataFrame, not_wanted: Column) -> DataFrame:
+    """The outcome is ``not_wanted`` where that names one. Other rows are kept unless there is a reason against."""
+    return checked.withColumn("outcome", F.coalesce(not_wanted, F.nvl2("reason", F.lit(REJECTED), F.lit(KEPT))))
 
 
 def _only_listed(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
     return skew_join(rows, members.select(member), [member], "left_semi")
 
 
-def _classify_listed(raw: DataFrame, members: DataFrame, member: str, required: dict[str, Column]) -> DataFrame:
-    marked = skew_join(raw, members.select(member, F.lit(True).alias("listed")).distinct(), [member], "left")
-    return _classify(marked, F.when(F.col("listed").isNull(), UNLISTED), required).drop("listed")
+def _with_outcome_if_listed(checked: DataFrame, members: DataFrame, member: str) -> DataFrame:
+    marked = skew_join(checked, members.select(member, F.lit(True).alias("listed")).distinct(), [member], "left")
+    return _with_outcome(marked, F.when(F.col("listed").isNull(), UNLISTED)).drop("listed")
 
 
 def _demand_keys() -> dict[str, Column]:
@@ -80,7 +84,7 @@ def demand_outcomes(raw: DataFrame) -> DataFrame:
     """What :func:`clean_demand` does with each line."""
     not_wanted = F.when(is_any("record_type", HEADER, FOOTER), CONTROL)
     not_wanted = not_wanted.when(is_any("record_type", OTHER_DEMAND_MEASURE), OTHER_TYPE)
-    return _classify(raw, not_wanted, _demand_keys())
+    return _with_outcome(_with_reason(raw, _demand_keys()), not_wanted)
 
 
 def _settled_values() -> dict[str, Column]:
@@ -98,7 +102,7 @@ def clean_settled(raw: DataFrame) -> DataFrame:
 
 def settled_outcomes(raw: DataFrame) -> DataFrame:
     """Which settled rows can replace an initial figure. That takes a finite figure as well."""
-    return _classify(raw, F.lit(None).cast("string"), _settled_values())
+    return _with_outcome(_with_reason(raw, _settled_values()), F.lit(None))
 
 
 def _reading_values() -> dict[str, Column]:
@@ -118,7 +122,7 @@ def clean_weather(raw: DataFrame, stations: DataFrame) -> DataFrame:
 
 def weather_outcomes(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """What :func:`clean_weather` does with each line."""
-    return _classify_listed(raw, stations, "station", _reading_values())
+    return _with_outcome_if_listed(_with_reason(raw, _reading_values()), stations, "station")
 
 
 def clean_weather_forecast(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def clean_weather_forecast(raw: DataFrame, cities: DataFrame) -> DataFrame:
 def weather_forecast_outcomes(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """What :func:`clean_weather_forecast` does with each document. One readable day is enough to keep it."""
     has_day = F.exists("daily", lambda day: parsing.iso_date(day["fct_date"]).isNotNull())
-    return _classify_listed(raw, cities, "city", {"daily": F.when(has_day, True)})
+    return _with_outcome_if_listed(_with_reason(raw, {"daily": F.when(has_day, True)}), cities, "city")
 
 
 def _day_ahead_values() -> dict[str, Column]:
@@ -151,10 +155,8 @@ def clean_day_ahead(raw: DataFrame) -> DataFrame:
 
 def day_ahead_outcomes(raw: DataFrame) -> DataFrame:
     """What :func:`clean_day_ahead` does with each line. A readable line is kept even if it is marked as control."""
-    values = _day_ahead_values()
-    readable = values["sett_date"].isNotNull() & values["sett_period"].isNotNull() & values["quantity"].isNotNull()
     marked = F.col("doc_ref").startswith(PREAMBLE_MARK) | is_any("doc_ref", TRAILER)
-    return _classify(raw, F.when(marked & ~readable, CONTROL), values)
+    return _with_outcome(_with_reason(raw, _day_ahead_values()), F.when(marked & F.col("reason").isNotNull(), CONTROL))
 
 
 def clean_peaks(raw: DataFrame) -> DataFrame:
@@ -176,4 +178,4 @@ def peak_outcomes(raw: DataFrame) -> DataFrame:
     """What :func:`clean_peaks` does with each line."""
     not_wanted = F.when(is_any("type_dmd", HEADER, FOOTER), CONTROL)
     not_wanted = not_wanted.when(~is_any("type_dmd", PEAK_DEMAND_MEASURE), OTHER_TYPE)
-    return _classify(raw, not_wanted, {"sett_date": parsing.compact_date("sett_date")})
+    return _with_outcome(_with_reason(raw, {"sett_date": parsing.compact_date("sett_date")}), not_wanted)

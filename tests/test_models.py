@@ -45,13 +45,21 @@ def predictions(model, rows: DataFrame) -> np.ndarray:
 
 def test_least_squares_gives_a_constant_feature_no_weight(spark):
     x, y = planted(500)
+    x[:, 5] = 4321.1
     rows = table(spark, x, y)
     model = LeastSquares().fit(rows)
     np.testing.assert_allclose(model.coefficients, least_squares(x, y), rtol=1e-8, atol=1e-14)
-    assert model.coefficients[2] == 0
+    assert model.coefficients[2] == model.coefficients[6] == 0
     assert model.arrays["r2"] == pytest.approx(r2(y, predictions(model, rows)))
 
 
+def test_least_squares_copes_with_features_that_say_the_same(spark):
+    x, y = planted(5000)
+    x[:, 4], x[:, 5] = x[:, 3] * 0.1 + 7, 4321.1 - 0.3 * x[:, 0]
+    rows, best = table(spark, x, y), least_squares(x, y)
+    np.testing.assert_allclose(predictions(LeastSquares().fit(rows), rows), best[0] + x @ best[1:], rtol=1e-7)
+
+
 def test_every_series_reaches_its_least_error_however_short(spark):
     x, y = planted(300)
     series = np.repeat([0, 1, 2, 3], [1, 4, 95, 200])

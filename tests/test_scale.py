@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape import runtime
-from loadshape.operators import revisions, scoring, shape, training, weather
+from loadshape.operators import cleaning, revisions, scoring, shape, training, weather
 from loadshape.queries import accuracy, demand, exploration, forecasting
 from loadshape.queries import training as training_queries
 from loadshape.queries import weather as weather_queries
+from loadshape.queries.inputs import FeedTables
+from loadshape.sources import feeds
 from tests.support import day, settings
 
 LARGE_TABLES = {
@@ -93,6 +95,14 @@ def test_scans_read_only_what_is_needed_and_parse_it_once(spark, tables, capsys)
     assert scans and all("EqualTo(fetched_on,2018-12-20)" in scan for scan in scans)
 
 
+def test_only_faulty_lines_are_shuffled_to_find_the_rejected_ones(spark, tables, capsys):
+    data = FeedTables(spark, tables)
+    with settings(spark, LARGE_TABLES):
+        outcomes = cleaning.weather_outcomes(data.raw(feeds.WEATHER), data.stations())
+        plan = plan_of(cleaning.rejected_rows(outcomes), capsys)
+    assert re.search(r"Filter .*unreadable.*\n.*FileScan.*weather_history", plan)
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.new_folder(spark, "anything")
 
