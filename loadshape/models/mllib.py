@@ -1,24 +1,28 @@
 """The tree ensembles that MLlib provides, set up as shape models."""
 
 import random
+import threading
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, Regressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor, Regressor
 from pyspark.sql import DataFrame
 
 from loadshape.columns import FEATURES, LABEL, PREDICTION
 from loadshape.functions.periods import MAX_PERIOD
 from loadshape.operators.splits import SEED
-from loadshape.runtime import concurrently
+from loadshape.runtime import MAX_CONCURRENT_JOBS, concurrently
 
 # Enough candidate thresholds to tell every period from the next. MLlib's default of 32 is not.
 BINS = MAX_PERIOD
 FOREST_DEPTH = 12
 TREES_PER_GROVE = 10
 
+# Every growing grove caches its own copy of the rows, so their number is limited across all forests and folds.
+_growing = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
+
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     """Gathers the features, unscaled, into MLlib's ``features`` vector. Null becomes NaN."""
@@ -54,15 +58,15 @@ class RandomForest(Estimator):
         sizes = [min(TREES_PER_GROVE, self.trees - start) for start in range(0, self.trees, TREES_PER_GROVE)]
         to_vectors = assembler(self.features)
         vectors = to_vectors.transform(dataset)
-        fits = [partial(self._grove(index, size).fit, vectors) for index, size in enumerate(sizes)]
+        fits = [partial(self._grow_grove, vectors, index, size) for index, size in enumerate(sizes)]
         groves = concurrently(dataset.sparkSession, fits)
         helpers = ", ".join(["features", *(grove.getPredictionCol() for grove in groves)])
         total = " + ".join(f"{size} * {grove.getPredictionCol()}" for size, grove in zip(sizes, groves))
         mean = f"SELECT * EXCEPT ({helpers}), ({total}) / {self.trees} AS {PREDICTION} FROM __THIS__"
         return PipelineModel([to_vectors, *groves, SQLTransformer(statement=mean)])
 
-    def _grove(self, index: int, size: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
+    def _grow_grove(self, vectors: DataFrame, index: int, size: int) -> RandomForestRegressionModel:
+        grove = RandomForestRegressor(
             labelCol=LABEL,
             predictionCol=f"grove_{index}",
             numTrees=size,
@@ -72,6 +76,8 @@ class RandomForest(Estimator):
             cacheNodeIds=True,
             seed=random.Random(f"{self.seed}/{index}").getrandbits(62),
         )
+        with _growing:
+            return grove.fit(vectors)
 
 
 def bagging(
