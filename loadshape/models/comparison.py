@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.columns import HALF_HOUR, LABEL, PREDICTION
+from loadshape.columns import FEATURES, HALF_HOUR, LABEL, PREDICTION
 from loadshape.functions.periods import period_start
 from loadshape.models.ada_boost import AdaBoost
 from loadshape.models.base import FoldEstimator
@@ -54,9 +54,9 @@ def learning_sets(training: DataFrame, settings: splits.SplitSettings = splits.S
     """Split a training table and checkpoint it for many passes.
 
     The split's layout depends on the rows alone. It mixes all series evenly, and it makes the bootstrap samples, which
-    MLlib draws by position, the same in every run.
+    MLlib draws by position, the same in every run. Trees grow a little faster when similar rows are neighbours.
     """
-    return checkpoint(splits.split(training, settings))
+    return checkpoint(splits.split(training, settings).sortWithinPartitions(*FEATURES, "shuffle_rank"))
 
 
 def learning_sets_by_date(training: DataFrame, settings: splits.SplitSettings = splits.SplitSettings()) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The join for keys that may be hot."""
+"""Joins for keys that may be hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split a hot key of ``rows`` over many tasks.
@@ -17,3 +19,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     same_types = [key if theirs[key] == ours[key] else F.col(key).try_cast(ours[key]) for key in on]
     left, right = rows.withColumn("own_key", F.hash(*on)), other.withColumn("own_key", F.hash(*same_types))
     return left.join(right, [*on, "own_key"], how).drop("own_key")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:
+    """Join a narrow ``table`` whose rows have been counted: by broadcast if they are few, else by :func:`skew_join`."""
+    return rows.join(F.broadcast(table), list(on)) if table_rows <= MAX_BROADCAST_ROWS else skew_join(rows, table, on)

@@ -1,6 +1,6 @@
 """Exploratory statistics, and the tables that stand in for scatter plots when there are too many points to draw.
 
-Operators that need a column's range read their input twice. Give them a stored or checkpointed table.
+Operators that need ranges or exact quartiles read their input more than once. Give them a stored or checkpointed table.
 """
 
 from collections.abc import Sequence

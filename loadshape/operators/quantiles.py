@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here values are counted in cells of
 a logarithmic scale, and only the cells that hold a wanted rank are looked at more closely, until they are small enough
-to sort. No task ever sees more than a bounded number of rows of one group.
+to sort. No task ever sees more than a bounded number of rows of one group, and unless the groups are very many, only
+counts are shuffled.
 """
 
 import operator
@@ -12,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshape.operators.joins import skew_join
+from loadshape.operators.joins import lookup, skew_join
 from loadshape.runtime import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -40,27 +41,27 @@ def _holds(rank: Column) -> Column:
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("size"))
 
 
-def _place(cells: DataFrame, order: str) -> DataFrame:
+def _place(cells: DataFrame) -> DataFrame:
     """Move ``below`` on from the rows before each cell's parent to the rows before the cell itself."""
-    siblings = Window.partitionBy("group", "parent").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    siblings = Window.partitionBy("group", "parent").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
     return cells.withColumn("below", F.col("below") + F.sum("size").over(siblings) - F.col("size"))
 
 
+def _cell_sizes() -> list[Column]:
+    """Aggregates: a cell's rows, and a bound on its distinct values."""
+    n_values = F.when(F.min("value") == F.max("value"), 1).otherwise(F.count("*"))
+    return [F.count("*").alias("size"), n_values.alias("n_values")]
+
+
 def _top_cells(values: DataFrame) -> DataFrame:
-    cells = values.groupBy("group", "parent", "cell").agg(
-        F.sum("size").alias("size"),
-        F.count("*").alias("n_values"),
-        F.sum(F.col("value") * F.col("size")).alias("total"),
-    )
+    cells = values.groupBy("group", "parent", "cell").agg(*_cell_sizes(), F.sum("value").alias("total"))
     group = Window.partitionBy("group", "parent")
     n_rows = F.sum("size").over(group)
     return cells.withColumns({"n_rows": n_rows, "mean": F.sum("total").over(group) / n_rows, "below": F.lit(0)})
 
 
 def _inner_cells(values: DataFrame) -> DataFrame:
-    return values.groupBy("group", "parent", "cell", "n_rows", "mean", "below").agg(
-        F.sum("size").alias("size"), F.count("*").alias("n_values")
-    )
+    return values.groupBy("group", "parent", "cell", "n_rows", "mean", "below").agg(*_cell_sizes())
 
 
 def exact_quantiles(
@@ -72,35 +73,36 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group: ``n_rows``, ``mean`` and one column per named quantile, interpolated linearly between neighbours.
 
-    Null and NaN values are ignored. ``rows`` is read once.
+    Null and NaN values are ignored. ``rows`` is read two to four times, so give a stored or checkpointed table.
     """
     if not all(0 <= quantile <= 1 for quantile in quantiles.values()):
         raise ValueError(f"quantiles lie between 0 and 1: {dict(quantiles)}")
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
     # As one struct, group columns join even where they are null.
     grouped = rows.select(F.struct(*by or [F.lit(0)]).alias("group"), number.alias("value")).dropna(subset=["value"])
-    counts = grouped.groupBy("group", "value").agg(F.count("*").alias("size"))
-    counts = checkpoint(counts.withColumn("position", _scale_position(F.col("value"))))
+    positioned = grouped.withColumn("position", _scale_position(F.col("value")))
     ranks = [end(_rank(quantile)) for quantile in quantiles.values() for end in (F.floor, F.ceil)]
 
-    candidates, count_cells = counts.withColumn("parent", F.lit(0)), _top_cells
+    candidates, count_cells = positioned.withColumn("parent", F.lit(0)), _top_cells
     for dropped_bits in _DROPPED_BITS:
         cell = F.shiftright("position", dropped_bits)
-        cells = _place(count_cells(candidates.withColumn("cell", cell)), "cell")
+        cells = _place(count_cells(candidates.withColumn("cell", cell)))
         wanted = checkpoint(cells.where(reduce(operator.or_, map(_holds, ranks))))
+        n_wanted, n_crowded = wanted.agg(F.count("*"), F.count_if(F.col("n_values") > sortable_values)).first()
         parents = wanted.select("group", F.col("cell").alias("parent"), "n_rows", "mean", "below")
-        candidates = skew_join(counts.withColumn("parent", cell), parents, ["group", "parent"])
+        candidates = lookup(positioned.withColumn("parent", cell), parents, ["group", "parent"], n_wanted)
         count_cells = _inner_cells
-        if wanted.where(F.col("n_values") > sortable_values).isEmpty():
+        if not n_crowded:
             break
 
     def interpolated(quantile: float) -> Column:
         rank = _rank(quantile)
-        lower, upper = (F.max(F.when(_holds(end(rank)), F.col("value"))) for end in (F.floor, F.ceil))
+        lower, upper = (F.max(F.when(_holds(end(rank)), F.col("cell"))) for end in (F.floor, F.ceil))
         return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (rank - F.floor(rank)))
 
+    # At the last step every distinct value is a cell of its own.
     found = (
-        _place(candidates, "value")
+        _place(_inner_cells(candidates.withColumn("cell", F.col("value"))))
         .groupBy("group", "n_rows", "mean")
         .agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
     )

@@ -47,7 +47,8 @@ def score(
 ) -> DataFrame:
     """Per group: ``n_rows`` and the ``wanted`` metrics, by their names in ``METRICS`` or as a mapping of your own.
 
-    Rows that lack either value are no pairs. Every :class:`ErrorQuantile` reads ``pairs`` once more.
+    Rows that lack either value are no pairs. An :class:`ErrorQuantile` takes further passes, so give a stored or
+    checkpointed table with one.
     """
     chosen = wanted if isinstance(wanted, Mapping) else {name: METRICS[name] for name in wanted}
     quantiles = {name: metric.quantile for name, metric in chosen.items() if isinstance(metric, ErrorQuantile)}

@@ -12,6 +12,7 @@ from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 from loadshape.operators.calendar import with_calendar
 from loadshape.operators.joins import skew_join
 from loadshape.operators.quantiles import exact_quantiles
+from loadshape.runtime import checkpoint
 
 
 def with_load_shape(rows: DataFrame, keys: Sequence[str] = SERIES, value: str = "dmd", share: str = LABEL) -> DataFrame:
@@ -80,5 +81,5 @@ def typical_days(shaped: DataFrame, run_date: dt.date, rules: Rules = ENGLAND_AN
     )
     day_type = F.when(F.col("id_hol") != 0, "holiday").when(F.col("dow") >= 5, "weekend").otherwise("workday")
     by = ["zone_code", "moy", "day_type", "sett_period"]
-    typed = with_calendar(usable, rules=rules).withColumn("day_type", day_type)
+    typed = checkpoint(with_calendar(usable, rules=rules).withColumn("day_type", day_type).select(*by, LABEL))
     return exact_quantiles(typed, by, LABEL, {"median_coeff": 0.5}).withColumnRenamed("mean", "mean_coeff")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from loadshape.operators.joins import skew_join
+from loadshape.operators.joins import lookup
 from loadshape.runtime import checkpoint, small_frame
 
 TRAIN, VAL, TEST = "train", "val", "test"
@@ -121,4 +121,4 @@ def split_dates(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> D
     """Add ``split`` by whole dates, so that no day's peak and weather leak from training into a hold-out."""
     dates, total = shuffle(rows.select("sett_date").distinct(), settings.seed)
     sets = dates.select("sett_date", _set_name(*settings.cuts(total)).alias("split"))
-    return skew_join(rows, sets, ["sett_date"]).select(*rows.columns, "split")
+    return lookup(rows, sets, ["sett_date"], total).select(*rows.columns, "split")
