@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loadshape.functions.holidays import HolidayRule, fixed_day
 from loadshape.models.linear import LinearModel
 from loadshape.operators import audits, forecast, profiling, revisions, shape, training, weather
 from loadshape.operators.joins import skew_join
@@ -74,6 +75,8 @@ def test_training_rows_repeat_per_reading_time_unless_collapsed(spark):
     second = [(1, "Z", NEW_YEAR, 2, 3, 0, 1, 1, 30.0, tmpc, 0.9) for tmpc in (6.0, 9.0, 7.5)]
     assert values(training.training_rows(demand, means, RUN_DATE)) == [first, *second[:2]]
     assert values(training.collapsed_rows(demand, weather.half_hour_means(means), RUN_DATE)) == [first, second[2]]
+    own_rules = [HolidayRule("Year start", fixed_day(1, 1))]
+    assert set(values(training.training_rows(demand, means, RUN_DATE, rules=own_rules), "id_hol")) == {(1,)}
 
 
 def test_local_time_keeps_as_many_periods_as_a_day_has(spark):
