@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from loadshape.models.comparison import STANDARD_MODELS, standard_models
+from loadshape.models.comparison import STANDARD_MODELS, all_models
 from loadshape.operators.splits import SEED, SplitSettings
-from loadshape.plans.daily import Settings, run_forecast
+from loadshape.plans import daily
 from loadshape.plans.selection import Contest
-from loadshape.sources.feeds import ALL_FEEDS, FeedFolders
+from loadshape.sources.feeds import ALL_FEEDS, Delivery, FeedFolders
 from loadshape.sources.zones import SettingsError
 
 SESSION = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
@@ -19,16 +19,19 @@ SESSION = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCh
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loadshape", description="Forecast half-hourly demand for the next two weeks.")
-    feeds, models = ", ".join(feed.name for feed in ALL_FEEDS), STANDARD_MODELS
+    feeds = ", ".join(feed.name for feed in ALL_FEEDS)
     parser.add_argument("--run-date", required=True, type=dt.date.fromisoformat, help="the unfinished day, YYYY-MM-DD")
     parser.add_argument("--landing", required=True, help=f"the folder with the subfolders {feeds}")
     parser.add_argument("--stations", required=True, help="the list of station, zone_code and population")
     parser.add_argument("--cities", required=True, help="the list of city, zone_code and population")
     parser.add_argument("--output", required=True, help="the folder of the job's tables; use the same one every day")
-    parser.add_argument("--models", nargs="+", choices=models, default=models, help="the models to compare")
-    parser.add_argument("--trees", type=int, default=10, help="trees per ensemble, or 0 for their full sizes")
+    parser.add_argument("--models", nargs="+", default=STANDARD_MODELS, help="the names of the models to compare")
+    parser.add_argument("--trees", type=int, help="trees per ensemble, in place of their full sizes")
     parser.add_argument("--folds", type=int, default=10, help="cross-validation folds")
     parser.add_argument("--seed", type=int, default=SEED, help="the seed of the split")
+    parser.add_argument("--start", type=dt.date.fromisoformat, help="the first day of history to learn from")
+    parser.add_argument("--untagged", action="store_true", help="files are as sent, with tags in their folder names")
+    parser.add_argument("--stored-winner", action="store_true", help="forecast with the newest stored model")
     return parser
 
 
@@ -37,13 +40,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.builder.appName("loadshape").config(map=SESSION).getOrCreate()
-    models = {name: model for name, model in standard_models(options.trees or None).items() if name in options.models}
+    known = all_models(options.trees)
+    if unknown := set(options.models) - set(known):
+        parser.error(f"unknown models {sorted(unknown)}: choose from {', '.join(known)}")
+    models = {name: model for name, model in known.items() if name in options.models}
     contest = Contest(models, split=SplitSettings(folds=options.folds, seed=options.seed))
-    settings = Settings(options.stations, options.cities, contest)
+    settings = daily.Settings(options.stations, options.cities, contest, history_start=options.start)
+    landing = FeedFolders.below(options.landing, Delivery(tagged=not options.untagged))
+    job = daily.forecast_from_stored if options.stored_winner else daily.run_forecast
     try:
-        forecast = run_forecast(spark, options.run_date, FeedFolders.below(options.landing), settings, options.output)
+        forecast = job(spark, options.run_date, landing, settings, options.output)
     except SettingsError as error:
         parser.error(str(error))
+    daily.store_totals(forecast, options.run_date, options.output)
     print(f"{forecast.count()} rows in {options.output}/forecast/run_date={options.run_date}")
 
 

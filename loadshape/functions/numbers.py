@@ -19,9 +19,9 @@ def steady_sum(value: Column) -> Column:
     return F.sum(coarse) + F.sum(value - coarse)
 
 
-def snap_to_zero(value: Column) -> Column:
+def snap_to_zero(value: Column, tolerance: float = TOLERANCE) -> Column:
     """Zero for what is left when positive and negative terms cancel."""
-    return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
+    return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 
 
 def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column:
@@ -36,8 +36,9 @@ def bin_edge(index: Column, low: float, high: float, bins: int) -> Column:
     return low + index * (high - low) / bins
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson's correlation, null instead of an error when either column is constant."""
-    both_vary = (F.max(x) - F.min(x) >= TOLERANCE) & (F.max(y) - F.min(y) >= TOLERANCE)
+def pearson(x: Column, y: Column, tolerance: float = TOLERANCE) -> Column:
+    """Aggregate: Pearson's correlation, null when either column is constant. Less than ``tolerance`` counts as zero."""
+    least_range = F.least(F.max(x) - F.min(x), F.max(y) - F.min(y))
+    both_vary = (least_range > 0) & (least_range >= tolerance)
     ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(both_vary, snap_to_zero(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))))
+    return F.when(both_vary, snap_to_zero(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)), tolerance))

@@ -16,6 +16,8 @@ from loadshape.models.trees import Splits
 from loadshape.runtime import concurrently
 
 THRESHOLDS_PER_FEATURE = 127
+# The rows' weights are stored after so many stages, so that no pass goes through more trees than this.
+STAGES_PER_REWRITE = 5
 
 
 class WeightedMedianOfTrees(ArrayModel):
@@ -43,39 +45,58 @@ class _Stage(NamedTuple):
 
 
 class _Booster(NamedTuple):
-    """One ensemble under construction."""
+    """One ensemble under construction.
 
-    left_out: int
+    A block holds the features, the label, and for each ensemble the rows' log-weights as they were last stored. Those
+    of its left-out fold are minus infinity.
+    """
+
+    n_features: int
+    weight_row: int
     stages: list[_Stage]
 
+    def examples(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return block[: self.n_features], block[self.n_features]
+
     def weights(self, block: np.ndarray) -> np.ndarray:
-        """The rows' current weights. They follow from the stages so far, so none is stored between passes."""
-        x, y, fold = block[:-2], block[-2], block[-1]
-        logarithms = np.where(fold == self.left_out, -np.inf, 0)
-        for stage in self.stages:
+        return np.exp(self.log_weights(block, len(self.stages) % STAGES_PER_REWRITE))
+
+    def log_weights(self, block: np.ndarray, n_stages: int) -> np.ndarray:
+        """The stored log-weights, moved on by the last ``n_stages``."""
+        (x, y), logarithms = self.examples(block), block[self.weight_row].copy()
+        for stage in self.stages[len(self.stages) - n_stages :]:
             loss = np.abs(y - stage.value[stage.splits.leaves(x)]) / stage.worst_error
             logarithms -= stage.vote * (1 - loss) + stage.log_total_weight
-        return np.exp(logarithms)
+        return logarithms
 
 
 class AdaBoost(FoldEstimator):
     """Shallow trees in sequence, each fitted with more weight on the rows that those before it predicted worst.
 
     It stops early at a perfect fit or at a weighted mean loss of one half. A stage costs one pass per level and one to
-    measure the loss, for all folds together.
+    measure the loss, for all folds together. Splits are chosen among ``thresholds`` quantiles of each feature; 366 can
+    tell every day of the year.
     """
 
-    def __init__(self, trees: int = 50, depth: int = 3, features: Sequence[str] = FEATURES) -> None:
+    def __init__(
+        self,
+        trees: int = 50,
+        depth: int = 3,
+        features: Sequence[str] = FEATURES,
+        thresholds: int = THRESHOLDS_PER_FEATURE,
+    ) -> None:
         super().__init__()
-        self.trees, self.depth, self.features = trees, depth, features
+        self.trees, self.depth, self.features, self.thresholds = trees, depth, features, thresholds
 
     def fit_without(self, train: DataFrame, folds: Sequence[int]) -> list[WeightedMedianOfTrees]:
-        blocks, thresholds = concurrently(
-            train.sparkSession,
-            [partial(RowBlocks, train, [*self.features, LABEL, "fold"]), partial(self._thresholds, train)],
-        )
-        running = boosters = [_Booster(fold, []) for fold in folds]
-        for _ in range(self.trees):
+        n_features = len(self.features)
+        weights = {f"weight_{k}": F.when(F.col("fold") == out, -np.inf).otherwise(0.0) for k, out in enumerate(folds)}
+        pack = partial(RowBlocks, train.withColumns(weights), [*self.features, LABEL], list(weights))
+        blocks, thresholds = concurrently(train.sparkSession, [pack, partial(self._thresholds, train)])
+        running = boosters = [_Booster(n_features, n_features + 1 + k, []) for k in range(len(folds))]
+        for stage in range(self.trees):
+            if stage and stage % STAGES_PER_REWRITE == 0:
+                blocks.rewrite(partial(_store_weights, running))
             splits = Splits.roots(len(running))
             for _ in range(self.depth):
                 splits, values = _deepen(blocks, running, splits, thresholds)
@@ -91,7 +112,7 @@ class AdaBoost(FoldEstimator):
 
     def _thresholds(self, train: DataFrame) -> np.ndarray:
         """Candidate thresholds at evenly spaced quantiles of each feature. They don't depend on any label."""
-        levels = np.linspace(0, 1, THRESHOLDS_PER_FEATURE, endpoint=False).tolist()
+        levels = np.linspace(0, 1, self.thresholds, endpoint=False).tolist()
         sketches = train.agg(*(F.percentile_approx(F.col(name).cast("double"), levels, 2000) for name in self.features))
         quantiles = sketches.first()
         if quantiles[0] is None:
@@ -108,6 +129,11 @@ class AdaBoost(FoldEstimator):
         )
 
 
+def _store_weights(boosters: list[_Booster], block: np.ndarray) -> None:
+    for booster in boosters:
+        block[booster.weight_row] = booster.log_weights(block, STAGES_PER_REWRITE)
+
+
 def _deepen(
     blocks: RowBlocks, boosters: list[_Booster], splits: Splits, thresholds: np.ndarray
 ) -> tuple[Splits, np.ndarray]:
@@ -115,7 +141,7 @@ def _deepen(
     n_features, n_bins, n_leaves = len(thresholds), thresholds.shape[1] + 1, splits.n_leaves
 
     def add_block(sums: np.ndarray, block: np.ndarray) -> None:
-        x, y = block[:-2], block[-2]
+        x, y = boosters[0].examples(block)
         bins = [np.searchsorted(edges, values) for edges, values in zip(thresholds, x)]
         for tree, booster in enumerate(boosters):
             weights, first_bin = booster.weights(block), splits.tree(tree).leaves(x) * n_bins
@@ -135,10 +161,10 @@ def _errors(blocks: RowBlocks, boosters: list[_Booster], splits: Splits, values:
 
     def add_block(statistics: np.ndarray, block: np.ndarray) -> None:
         for tree, booster in enumerate(boosters):
-            weights = booster.weights(block)
-            errors = np.abs(block[-2] - values[tree][splits.tree(tree).leaves(block[:-2])])
+            (x, y), weights = booster.examples(block), booster.weights(block)
+            errors = np.abs(y - values[tree][splits.tree(tree).leaves(x)])
             statistics[:2, tree] += weights.sum(), weights @ errors
-            statistics[2, tree] = errors.max(initial=statistics[2, tree], where=block[-1] != booster.left_out)
+            statistics[2, tree] = errors.max(initial=statistics[2, tree], where=block[booster.weight_row] > -np.inf)
 
     return blocks.aggregate(add_block, (3, len(boosters)), ["sum", "sum", "max"]).T
 

@@ -13,8 +13,12 @@ from loadshape.functions.periods import period_start
 from loadshape.models.ada_boost import AdaBoost
 from loadshape.models.base import FoldEstimator
 from loadshape.models.extra_trees import ExtraTrees
+from loadshape.models.kernels import SupportVectorRegression
 from loadshape.models.linear import LeastSquares
 from loadshape.models.mllib import RandomForest, bagging, gradient_boosting
+from loadshape.models.neighbours import NearestNeighbours
+from loadshape.models.penalised import BayesianRidge, CrossValidatedLasso, ElasticNet
+from loadshape.models.ransac import Ransac
 from loadshape.operators import splits
 from loadshape.operators.scoring import METRICS, Metric, score
 from loadshape.runtime import checkpoint, concurrently, new_folder
@@ -40,16 +44,28 @@ CV_METRICS = {
 STANDARD_MODELS = ("LR", "GradBoostRegr", "RandForestRegr", "AdaBoostRegr", "BaggingRegr", "ExtraTreesRegr")
 
 
-def standard_models(trees: int | None = 10) -> dict[str, Estimator]:
-    """The estimators of ``STANDARD_MODELS``.
-
-    A comparison fits each eleven times, so by default every ensemble has ten ``trees``. ``None`` gives the full sizes.
-    """
+def standard_models(trees: int | None = None) -> dict[str, Estimator]:
+    """The estimators of ``STANDARD_MODELS``, at their full sizes or with so many ``trees`` in every ensemble."""
     size = {} if trees is None else {"trees": trees}
     ensembles = (build(**size) for build in (gradient_boosting, RandomForest, AdaBoost, bagging, ExtraTrees))
     return dict(zip(STANDARD_MODELS, [LeastSquares(), *ensembles], strict=True))
 
 
+def all_models(trees: int | None = None) -> dict[str, Estimator]:
+    """The standard models, and after them the nine that may compete too."""
+    return standard_models(trees) | {
+        "BR": BayesianRidge(),
+        "LassoLarsCV": CrossValidatedLasso(),
+        "LinearSVR": SupportVectorRegression(epsilon=0.0, tolerance=1e-5),
+        "SVR-linear": SupportVectorRegression(tolerance=1e-5),
+        "SVR-rbf": SupportVectorRegression("gaussian"),
+        "SVR-poly": SupportVectorRegression("polynomial"),
+        "KNeighborsRegr": NearestNeighbours(),
+        "ElasticNet": ElasticNet(),
+        "RANSACRegr": Ransac(),
+    }
+
+
 def learning_sets(training: DataFrame, settings: splits.SplitSettings = splits.SplitSettings()) -> DataFrame:
     """Split a training table and checkpoint it for many passes.
 
@@ -61,7 +77,8 @@ def learning_sets(training: DataFrame, settings: splits.SplitSettings = splits.S
 
 def learning_sets_by_date(training: DataFrame, settings: splits.SplitSettings = splits.SplitSettings()) -> DataFrame:
     """As :func:`learning_sets`, but the sets share no date, and there are no folds."""
-    shuffled, _ = splits.shuffle(splits.split_dates(checkpoint(training), settings), settings.seed)
+    by_date = splits.split_dates(checkpoint(training), settings)
+    shuffled, _ = splits.shuffle(by_date, settings.seed, settings.rows_per_task)
     return checkpoint(shuffled)
 
 
@@ -72,8 +89,13 @@ def only(sets: DataFrame, name: str) -> DataFrame:
 
 def fit_models(sets: DataFrame, models: Mapping[str, Estimator]) -> dict[str, Transformer]:
     """Fit each model on the train set."""
-    fits = [partial(estimator.fit, only(sets, splits.TRAIN)) for estimator in models.values()]
-    return dict(zip(models, concurrently(sets.sparkSession, fits)))
+    return fit_all(only(sets, splits.TRAIN), models)
+
+
+def fit_all(rows: DataFrame, models: Mapping[str, Estimator]) -> dict[str, Transformer]:
+    """Fit each model on all ``rows``."""
+    fits = [partial(estimator.fit, rows) for estimator in models.values()]
+    return dict(zip(models, concurrently(rows.sparkSession, fits)))
 
 
 def predict_all(rows: DataFrame, fitted: Mapping[str, Transformer]) -> DataFrame:
@@ -85,13 +107,20 @@ def predict_all(rows: DataFrame, fitted: Mapping[str, Transformer]) -> DataFrame
     return wide.select(*rows.columns, F.inline(F.array(entries)))
 
 
-def _predict_folds(name: str, estimator: Estimator, train: DataFrame, folds: Sequence[int]) -> str:
+def stored_by_fold(train: DataFrame) -> DataFrame:
+    """A copy from which the prediction of one fold reads only that fold, and only the columns that it needs."""
+    folder = new_folder(train.sparkSession, "folds")
+    train.write.partitionBy("fold").parquet(folder)
+    return train.sparkSession.read.schema(train.schema).parquet(folder)
+
+
+def _predict_folds(name: str, estimator: Estimator, train: DataFrame, by_fold: DataFrame, folds: Sequence[int]) -> str:
     """Predict each of ``folds`` from the others. Returns the predictions' folder, so the models can be dropped."""
     if isinstance(estimator, FoldEstimator):
         fitted = estimator.fit_without(train, folds)
     else:
         fitted = [estimator.copy().fit(train.where(F.col("fold") != fold)) for fold in folds]
-    parts = [model.transform(train.where(F.col("fold") == fold)) for fold, model in zip(folds, fitted)]
+    parts = [model.transform(by_fold.where(F.col("fold") == fold)) for fold, model in zip(folds, fitted)]
     folder = new_folder(train.sparkSession, "fold-predictions")
     reduce(DataFrame.union, parts).select(F.lit(name).alias("model"), "fold", LABEL, PREDICTION).write.parquet(folder)
     return folder
@@ -104,11 +133,12 @@ def cross_validate(
 
     ``value`` is the metric as defined. ``score`` is signed so that higher is always better.
     """
-    train = only(sets, splits.TRAIN)
-    folds = sorted(row["fold"] for row in train.select("fold").distinct().collect())
+    copies = [partial(store, only(sets, splits.TRAIN)) for store in (checkpoint, stored_by_fold)]
+    train, by_fold = concurrently(sets.sparkSession, copies)
+    folds = sorted(row["fold"] for row in by_fold.select("fold").distinct().collect())
     together = [(name, folds) for name, estimator in models.items() if isinstance(estimator, FoldEstimator)]
     singly = [(name, [fold]) for fold in folds for name in models if not isinstance(models[name], FoldEstimator)]
-    jobs = [partial(_predict_folds, name, models[name], train, some) for name, some in together + singly]
+    jobs = [partial(_predict_folds, name, models[name], train, by_fold, some) for name, some in together + singly]
     predictions = sets.sparkSession.read.parquet(*concurrently(sets.sparkSession, jobs))
 
     columns = {f"metric_{index}": scorer.metric for index, scorer in enumerate(metrics.values())}

@@ -71,8 +71,8 @@ def fit_each(rows: DataFrame, shared: LinearModel, keys: Sequence[str] = SERIES)
             arrays = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("means", "covariances"))
             moments = Moments.unpack(batch["n_rows"].to_numpy(), *arrays)
             coefficients = moments.least_squares()
-            own = moments.mse(coefficients)
-            errors = np.stack([own, np.maximum(own, moments.mse(shared_coefficients))])
+            own, common = moments.mse(coefficients), moments.mse(shared_coefficients)
+            errors = np.stack([own, np.where(np.isclose(own, common, rtol=NOISE, atol=NOISE), own, common)])
             errors[errors < NOISE] = 0
             fitted = [*batch.select([*keys, "n_rows"]).columns, pa.array(list(coefficients)), *errors]
             yield pa.record_batch(fitted, [*keys, "n_rows", "coefs", "mse", "shared_mse"])

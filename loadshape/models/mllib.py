@@ -2,7 +2,8 @@
 
 import random
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -13,15 +14,41 @@ from pyspark.sql import DataFrame
 from loadshape.columns import FEATURES, LABEL, PREDICTION
 from loadshape.functions.periods import MAX_PERIOD
 from loadshape.operators.splits import SEED
-from loadshape.runtime import MAX_CONCURRENT_JOBS, concurrently
+from loadshape.runtime import concurrently
 
-# Enough candidate thresholds to tell every period from the next. MLlib's default of 32 is not.
+# Enough candidate thresholds to tell every period from the next. MLlib's default of 32 is not. Pass 366 as
+# ``bins`` to tell every day of the year too, at seven times the statistics per node.
 BINS = MAX_PERIOD
 FOREST_DEPTH = 12
 TREES_PER_GROVE = 10
 
-# Every growing grove caches its own copy of the rows, so their number is limited across all forests and folds.
-_growing = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
+# The session setting for how many partitions all running fits may cache together. Its default is four per core.
+CACHED_PARTITIONS = "spark.loadshape.cachedPartitions"
+
+_cache_use = threading.Condition()
+_cached: list[int] = []
+
+
+@contextmanager
+def room_to_cache(rows: DataFrame) -> Iterator[None]:
+    """Wait until one more fit may cache its copy of ``rows``. A table that exceeds the setting is fitted alone."""
+    spark, needed = rows.sparkSession, rows.rdd.getNumPartitions()
+    allowed = int(spark.conf.get(CACHED_PARTITIONS, str(4 * spark.sparkContext.defaultParallelism)))
+    with _cache_use:
+        _cache_use.wait_for(lambda: not _cached or sum(_cached) + needed <= allowed)
+        _cached.append(needed)
+    try:
+        yield
+    finally:
+        with _cache_use:
+            _cached.remove(needed)
+            _cache_use.notify_all()
+
+
+class _CachingPipeline(Pipeline):
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        with room_to_cache(dataset):
+            return super()._fit(dataset)
 
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -31,28 +58,39 @@ def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
 
 def as_shape_model(regressor: Regressor, features: Sequence[str] = FEATURES) -> Pipeline:
     """Let any MLlib regressor learn from a training table and take part in comparisons."""
-    return Pipeline(stages=[assembler(features), regressor.copy().setLabelCol(LABEL).setPredictionCol(PREDICTION)])
+    learner = regressor.copy().setLabelCol(LABEL).setPredictionCol(PREDICTION)
+    return _CachingPipeline(stages=[assembler(features), learner])
 
 
 def gradient_boosting(
-    trees: int = 100, depth: int = 3, rate: float = 0.1, seed: int = SEED, features: Sequence[str] = FEATURES
+    trees: int = 100,
+    depth: int = 3,
+    rate: float = 0.1,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+    bins: int = BINS,
 ) -> Pipeline:
-    """Shallow trees boosted on squared loss."""
-    return as_shape_model(GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=BINS, seed=seed), features)
+    """Shallow trees boosted on squared loss. Each feature is cut into at most ``bins`` ranges."""
+    return as_shape_model(GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=bins, seed=seed), features)
 
 
 class RandomForest(Estimator):
     """The mean of trees that each grow on their own bootstrap sample and consider every feature at every split.
 
     MLlib needs many passes for one level of a large, deep forest, and keeps all of it in every task. So the forest is
-    grown as independent groves, side by side.
+    grown as independent groves, side by side. Each feature is cut into at most ``bins`` ranges.
     """
 
     def __init__(
-        self, trees: int = 100, depth: int = FOREST_DEPTH, seed: int = SEED, features: Sequence[str] = FEATURES
+        self,
+        trees: int = 100,
+        depth: int = FOREST_DEPTH,
+        seed: int = SEED,
+        features: Sequence[str] = FEATURES,
+        bins: int = BINS,
     ) -> None:
         super().__init__()
-        self.trees, self.depth, self.seed, self.features = trees, depth, seed, features
+        self.trees, self.depth, self.seed, self.features, self.bins = trees, depth, seed, features, bins
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         sizes = [min(TREES_PER_GROVE, self.trees - start) for start in range(0, self.trees, TREES_PER_GROVE)]
@@ -71,17 +109,21 @@ class RandomForest(Estimator):
             predictionCol=f"grove_{index}",
             numTrees=size,
             maxDepth=self.depth,
-            maxBins=BINS,
+            maxBins=self.bins,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             seed=random.Random(f"{self.seed}/{index}").getrandbits(62),
         )
-        with _growing:
+        with room_to_cache(vectors):
             return grove.fit(vectors)
 
 
 def bagging(
-    trees: int = 10, depth: int = FOREST_DEPTH, seed: int = SEED + 1, features: Sequence[str] = FEATURES
+    trees: int = 10,
+    depth: int = FOREST_DEPTH,
+    seed: int = SEED + 1,
+    features: Sequence[str] = FEATURES,
+    bins: int = BINS,
 ) -> RandomForest:
     """Bagged trees: a small forest, with samples of its own."""
-    return RandomForest(trees, depth, seed, features)
+    return RandomForest(trees, depth, seed, features, bins)

@@ -19,23 +19,35 @@ _NEUTRAL = {"sum": 0.0, "min": np.inf, "max": -np.inf}
 class RowBlocks:
     """Numeric columns, checkpointed once as dense blocks so that no later pass has to decode them row by row.
 
-    A block is a matrix with one row per column of the table. Passes keep no state on executors, so a lost executor
-    costs only the tasks that it was running.
+    A block is a matrix with one row per column of the table, followed by any ``working`` columns, which may be
+    infinite. Passes keep no state on executors, so a lost executor costs only the tasks that it was running.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, columns: Sequence[str], working: Sequence[str] = ()) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, BLOCK_ROWS):
                     block = as_matrix(batch.slice(start, BLOCK_ROWS).columns)
-                    if not np.isfinite(block).all():
+                    if not np.isfinite(block[: len(columns)]).all():
                         raise ValueError("cannot learn from null, NaN or infinite values")
                     yield pa.record_batch({"block": [block.tobytes()]})
 
-        self._width = len(columns)
-        numbers = rows.select([F.col(name).cast("double") for name in columns])
+        self._width = len(columns) + len(working)
+        numbers = rows.select([F.col(name).cast("double") for name in (*columns, *working)])
         self._blocks = checkpoint(numbers.mapInArrow(pack, "block binary"))
 
+    def rewrite(self, update: Callable[[np.ndarray], None]) -> None:
+        """One pass: ``update`` changes every block in place, and later passes see the result."""
+        width = self._width
+
+        def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for stored in batch["block"]:
+                    update(block := np.frombuffer(stored.as_py()).reshape(width, -1).copy())
+                    yield pa.record_batch({"block": [block.tobytes()]})
+
+        self._blocks = checkpoint(self._blocks.mapInArrow(updated, "block binary"))
+
     def aggregate(
         self, update: Callable[[np.ndarray, np.ndarray], None], shape: tuple[int, ...], how: Sequence[str] = ()
     ) -> np.ndarray:

@@ -1,26 +1,13 @@
-"""Calendar dimensions: days, months, periods and holidays."""
+"""Calendar dimensions: months and holidays."""
 
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadshape.functions import periods
 from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
 
 
-def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One ``sett_date`` per day, both ends included."""
-    days = spark.range((end - start).days + 1)
-    return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("sett_date"))
-
-
-def period_map(spark: SparkSession) -> DataFrame:
-    """The 48 periods of an ordinary day, with their start times."""
-    numbers = spark.range(1, periods.PERIODS_PER_DAY + 1).select(F.col("id").cast("int").alias("sett_period"))
-    return numbers.withColumn("start_time", periods.clock_text(F.col("sett_period")))
-
-
 def month_windows(start: dt.date, end: dt.date) -> Column:
     """An array of ``(from_date, to_date, days_due)``: each month that the range touches, and its days in the range."""
     if end < start:

@@ -1,8 +1,8 @@
 """Turn landed feed rows into typed rows, and account for those left behind.
 
 Each feed has two operators. ``clean_*`` gives the typed rows that are kept. ``*_outcomes`` gives every landed row,
-unchanged, with its ``outcome`` and a ``reason`` that names its first unreadable field, if any. None of them removes
-repeats, and all work on streams as well as on tables.
+unchanged, with its ``outcome`` and a ``reason`` that names its first unreadable field, if any, or how its line is
+garbled. None of them removes repeats, and all work on streams as well as on tables.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadshape.functions import parsing
 from loadshape.functions.periods import MAX_PERIOD
 from loadshape.operators.joins import skew_join
+from loadshape.sources.lines import LINE
 
 KEPT, CONTROL, OTHER_TYPE, UNLISTED, REJECTED = "kept", "control", "other_type", "unlisted", "rejected"
 
@@ -41,21 +42,29 @@ def _parse(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
     Spark would copy a plain projection's parsing into every later filter and join condition, a dozen times over.
     Passing the values through a generator of one row keeps it to once.
     """
+    raw = raw.drop(LINE)
     others = [name for name in raw.columns if name not in values]
     return raw.withColumns(values).select(*others, F.inline(F.array(F.struct(*values)))).select(raw.columns)
 
 
+def _garbling(raw: DataFrame) -> Column:
+    """How a row's line is garbled, if it is. Rows that come from a table have no line."""
+    return F.col(LINE)["fault"] if LINE in raw.columns else F.lit(None)
+
+
 def _with_reason(raw: DataFrame, required: dict[str, Column]) -> DataFrame:
     faults = [F.when(value.isNull(), f"unreadable {name}") for name, value in required.items()]
-    return raw.withColumn("reason", F.coalesce(*faults))
+    return raw.withColumn("reason", F.coalesce(_garbling(raw), *faults))
 
 
 def _with_outcome(checked: DataFrame, not_wanted: Column) -> DataFrame:
-    """The outcome is ``not_wanted`` where that names one. Other rows are kept unless there is a reason against."""
+    """The outcome of a sound line is ``not_wanted`` where that names one. Others are kept if nothing is at fault."""
+    not_wanted = F.when(_garbling(checked).isNull(), not_wanted)
     return checked.withColumn("outcome", F.coalesce(not_wanted, F.nvl2("reason", F.lit(REJECTED), F.lit(KEPT))))
 
 
-def _only_listed(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
+def only_listed(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
+    """The rows whose ``member``, a station or a city, is in the list."""
     return skew_join(rows, members.select(member), [member], "left_semi")
 
 
@@ -115,9 +124,14 @@ def complete_readings(raw: DataFrame) -> DataFrame:
     return _parse(raw, values).dropna(subset=list(values))
 
 
+def reading_outcomes(raw: DataFrame) -> DataFrame:
+    """What :func:`complete_readings` does with each line."""
+    return _with_outcome(_with_reason(raw, _reading_values()), F.lit(None))
+
+
 def clean_weather(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """The complete readings of the listed stations."""
-    return _only_listed(complete_readings(raw), stations, "station")
+    return only_listed(complete_readings(raw), stations, "station")
 
 
 def weather_outcomes(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -127,7 +141,7 @@ def weather_outcomes(raw: DataFrame, stations: DataFrame) -> DataFrame:
 
 def clean_weather_forecast(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per readable day in the documents of the listed cities. A measure that isn't finite becomes null."""
-    days = _only_listed(raw, cities, "city").select("city", "fetched_on", F.inline("daily"))
+    days = only_listed(raw, cities, "city").select("city", "fetched_on", F.inline("daily"))
     measures = {name: parsing.finite(F.col(name)) for name in FORECAST_MEASURES}
     return _parse(days, {"fct_date": parsing.iso_date("fct_date")}).dropna(subset=["fct_date"]).withColumns(measures)
 

@@ -20,6 +20,8 @@ from loadshape.operators.joins import skew_join
 # Values of type_fct: whether a row comes from the published day-ahead forecast or from a published daily peak.
 FROM_DAY_AHEAD, FROM_PEAK = "fct_NG", "fct_predicted"
 HORIZON_DAYS = 14
+# The zone code of the totals over all zones.
+WHOLE_SYSTEM = "ALL"
 
 
 def with_expected_temperature(rows: DataFrame, expected: DataFrame) -> DataFrame:
@@ -28,9 +30,16 @@ def with_expected_temperature(rows: DataFrame, expected: DataFrame) -> DataFrame
     return skew_join(rows, expected.select(*issue, "tmpc"), issue, "left")
 
 
-def expand_to_periods(days: DataFrame) -> DataFrame:
-    """Give each row periods 1 to 48, in place of any period of its own."""
-    return days.withColumn("sett_period", F.explode(F.sequence(F.lit(1), F.lit(periods.PERIODS_PER_DAY))))
+def expand_to_periods(days: DataFrame, own_period: str | None = None) -> DataFrame:
+    """Give each row periods 1 to 48, or only that in the column ``own_period`` where it has one.
+
+    Spark sizes tasks by what they read, and could leave a hot zone to one task to grow 48-fold. So the rows are first
+    dealt out evenly.
+    """
+    only = F.col(own_period) if own_period else F.lit(None)
+    first, last = (F.coalesce(only, F.lit(period)) for period in (1, periods.PERIODS_PER_DAY))
+    dealt = days.repartition(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.withColumn("sett_period", F.explode(F.sequence(first, last)))
 
 
 def feature_rows(
@@ -48,12 +57,9 @@ def feature_rows(
     single_periods = day_ahead.withColumns({"type_fct": F.lit(FROM_DAY_AHEAD), "own_period": F.col("sett_period")})
     whole_days = peaks.withColumn("type_fct", F.lit(FROM_PEAK))
     published = single_periods.unionByName(whole_days, allowMissingColumns=True)
-    first, last = (F.coalesce("own_period", F.lit(period)) for period in (1, periods.PERIODS_PER_DAY))
-    return (
-        with_calendar(with_expected_temperature(published, expected), rules=rules)
-        .withColumn("sett_period", F.explode(F.sequence(first, last)))
-        .select("fetched_on", *keys, "type_fct", *HALF_HOUR, "tmpc", "dmd_pk", "da_dmd_coeff", "da_dmd", *CALENDAR)
-    )
+    days = with_calendar(with_expected_temperature(published, expected), rules=rules)
+    columns = ["fetched_on", *keys, "type_fct", *HALF_HOUR, "tmpc", "dmd_pk", "da_dmd_coeff", "da_dmd", *CALENDAR]
+    return expand_to_periods(days, "own_period").select(columns)
 
 
 def fetched_on(features: DataFrame, run_date: dt.date) -> DataFrame:
@@ -73,6 +79,25 @@ def predict_demand(features: DataFrame, model: Transformer) -> DataFrame:
     return with_demand(model.transform(features).select(*features.columns, shape))
 
 
+def totals(forecast: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add one model's series forecasts up, by half-hour, for each zone and for the whole system, with each day's peak.
+
+    A series counts once in a half-hour, by the mean of its day-ahead rows or else of its other rows.
+    """
+    figures = [F.max("zone_code").alias("zone_code"), *(F.avg(name).alias(name) for name in ("da_dmd", "pred_dmd"))]
+    by_type = forecast.dropna(subset=["pred_dmd"]).groupBy("model", *keys, *HALF_HOUR, "type_fct").agg(*figures)
+    preferred = F.max_by(F.struct("zone_code", "da_dmd", "pred_dmd"), F.col("type_fct") == FROM_DAY_AHEAD)
+    once = by_type.groupBy("model", *keys, *HALF_HOUR).agg(preferred.alias("own"))
+    levels = F.stack(F.lit(2), F.lit("zone"), F.col("own.zone_code"), F.lit("system"), F.lit(WHOLE_SYSTEM))
+    sums = (
+        once.select("*", levels.alias("level", "zone_code"))
+        .groupBy("level", "zone_code", *HALF_HOUR, "model")
+        .agg(F.count("*").alias("n_series"), *(F.sum(f"own.{name}").alias(name) for name in ("da_dmd", "pred_dmd")))
+    )
+    peak = F.max("pred_dmd").over(Window.partitionBy("level", "zone_code", "sett_date", "model")).alias("pred_pk")
+    return sums.select("level", "zone_code", *HALF_HOUR, "n_series", "da_dmd", "model", "pred_dmd", peak)
+
+
 def with_slot_numbers(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add ``slot_no``, which numbers a series' distinct half-hours in order from 1.
 

@@ -9,7 +9,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.functions.numbers import bin_edge, equal_width_bin, pearson
+from loadshape.functions.numbers import TOLERANCE, bin_edge, equal_width_bin, pearson
 from loadshape.operators.quantiles import QUARTILES, exact_quantiles
 
 STATISTICS = ("n_rows", "mean", "std", "lowest", *QUARTILES, "highest")
@@ -29,10 +29,12 @@ def _numbers(columns: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(name).cast("double") for name in columns}
 
 
-def correlations(rows: DataFrame, columns: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``feature``: its Pearson correlation with ``target``, null where either is constant."""
-    y = F.col(target)
-    fields = {name: {"n_rows": F.count("*"), "pearson": pearson(x, y)} for name, x in _numbers(columns).items()}
+def correlations(
+    rows: DataFrame, columns: Sequence[str], target: str, by: Sequence[str] = (), tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Per group and ``feature``: its correlation with ``target``, null where either is constant to ``tolerance``."""
+    y, numbers = F.col(target), _numbers(columns)
+    fields = {name: {"n_rows": F.count("*"), "pearson": pearson(x, y, tolerance)} for name, x in numbers.items()}
     return rows.groupBy(*by).agg(_one_row_each("feature", fields).alias("all")).select(*by, F.inline("all"))
 
 
@@ -40,7 +42,8 @@ def ranked_correlations(rows: DataFrame, columns: Sequence[str], target: str) ->
     """Each column's correlation with ``target`` and its ``place``: highest first, nulls last, ties by name."""
     value = F.col("pearson")
     entry = F.struct(value.isNull().alias("last"), (-value).alias("descending"), "feature", value)
-    ordered = correlations(rows, columns, target).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    exact = correlations(rows, columns, target, tolerance=0.0)
+    ordered = exact.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     placed = ordered.select(F.posexplode("entries").alias("index", "entry"))
     return placed.select("entry.feature", "entry.pearson", (F.col("index") + 1).alias("place"))
 

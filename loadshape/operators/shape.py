@@ -52,7 +52,7 @@ def combined_shape(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def day_summaries(demand: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per series and day: the ``top`` figure and the set of periods ``seen``. Those of separate loads can be pooled."""
+    """Per series and day: the ``top`` figure and the set of periods ``seen``."""
     has_figure, period = F.col("dmd").isNotNull(), F.col("sett_period")
     return demand.groupBy(*keys, "sett_date").agg(
         F.max(F.when(has_figure, F.struct("dmd", (-period).alias("earliness")))).alias("top"),
@@ -60,11 +60,15 @@ def day_summaries(demand: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
+def pooled_summaries(summaries: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The :func:`day_summaries` of several loads, as one row per series and day."""
+    return summaries.groupBy(*keys, "sett_date").agg(F.max("top").alias("top"), F.bit_or("seen").alias("seen"))
+
+
 def running_peaks(summaries: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """From :func:`day_summaries`: each day's peak so far, its first period, and whether all periods have a figure."""
-    days = summaries.groupBy(*keys, "sett_date").agg(F.max("top").alias("top"), F.bit_or("seen").alias("seen"))
     due = periods.bits_up_to(periods.periods_in_day(F.col("sett_date")))
-    return days.select(
+    return summaries.select(
         *keys,
         "sett_date",
         F.col("top.dmd").alias("dmd_pk"),

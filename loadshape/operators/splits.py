@@ -12,24 +12,28 @@ from pyspark.sql.types import DoubleType
 from loadshape.operators.joins import lookup
 from loadshape.runtime import checkpoint, small_frame
 
-TRAIN, VAL, TEST = "train", "val", "test"
+SETS = TRAIN, VAL, TEST = "train", "val", "test"
 SEED = 42
 
-ROWS_PER_BUCKET = 250_000
+ROWS_PER_TASK = 125_000
+BUCKETS_PER_TASK = 8
 MIN_BUCKETS, MAX_BUCKETS = 2**8, 2**18
 COPIES_PER_RUN = 10_000
-MAX_PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class SplitSettings:
-    """The sets' shares of the rows, the number of cross-validation folds within the train set, and the seed."""
+    """The sets' shares of the rows, the number of cross-validation folds within the train set, and the seed.
+
+    The sets have one partition per ``rows_per_task``, which fixes the number of tasks in every pass of a learner.
+    """
 
     train: float = 0.6
     val: float = 0.2
     test: float = 0.2
     folds: int = 10
     seed: int = SEED
+    rows_per_task: int = ROWS_PER_TASK
 
     def __post_init__(self) -> None:
         ratios = (self.train, self.val, self.test)
@@ -62,12 +66,7 @@ def _number_copies(counted: DataFrame) -> DataFrame:
     return runs.withColumn("copy", F.explode(numbers)).drop("n_copies", "start")
 
 
-def _partitions(n_rows: int) -> int:
-    """Learners shuffle a set of statistics per partition and pass, so partitions multiply slower than rows."""
-    return max(2, math.ceil(math.sqrt(n_rows / 20_000)), math.ceil(n_rows / MAX_PARTITION_ROWS))
-
-
-def shuffle(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, int]:
+def shuffle(rows: DataFrame, seed: int = SEED, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, int]:
     """Add ``shuffle_rank``, a seeded random permutation of 0 to n - 1, and return n too.
 
     The order is that of a hash of each row and its number among its copies. So neither the ranks nor the result's
@@ -76,8 +75,8 @@ def shuffle(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, int]:
     """
     counted = checkpoint(rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")))
     total = counted.agg(F.sum("n_copies")).first()[0] or 0
-    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, total // ROWS_PER_BUCKET))
-    partitions = min(buckets, _partitions(total))
+    partitions = min(MAX_BUCKETS, max(2, math.ceil(total / rows_per_task)))
+    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, BUCKETS_PER_TASK * partitions))
     copies = _number_copies(counted)
     hashed = copies.withColumn("hash", row_hash(copies, seed)).withColumn("bucket", F.pmod("hash", F.lit(buckets)))
 
@@ -110,7 +109,7 @@ def split(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFra
 
     One day's rows land in all three sets, which flatters the scores. :func:`split_dates` avoids that.
     """
-    ranked, total = shuffle(rows, settings.seed)
+    ranked, total = shuffle(rows, settings.seed, settings.rows_per_task)
     train_end, val_end = settings.cuts(total)
     if train_end < settings.folds:
         raise ValueError(f"{train_end} train rows are too few for {settings.folds} folds")

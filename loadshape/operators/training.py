@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadshape.columns import FEATURES, HALF_HOUR, LABEL, SERIES, ZONE_HALF_HOUR
 from loadshape.functions import periods
 from loadshape.functions.holidays import ENGLAND_AND_WALES, Rules
+from loadshape.functions.numbers import TOLERANCE
 from loadshape.operators import weather
 from loadshape.operators.calendar import with_calendar
 from loadshape.operators.joins import skew_join
@@ -89,3 +90,19 @@ def system_rows(
     half_hours = weather.half_hour_means(weather.reading_means(weather.zone_sums(readings, one_zone)))
     rows = _with_features(_closed(combined_shape(current), run_date), half_hours, HALF_HOUR, rules)
     return rows.select(list(dict.fromkeys([*HALF_HOUR, "n_series", "dmd", *FEATURES, LABEL])))
+
+
+def temperature_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each row of two versions of a collapsed table, with both temperatures and the kind of ``change``."""
+    row = [*keys, *HALF_HOUR]
+    old, new = F.col("old"), F.col("new")
+    facts = F.struct("zone_code", LABEL, "tmpc")
+    both = before.select(*row, facts.alias("old")).join(after.select(*row, facts.alias("new")), row, "full")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed")
+    return both.select(
+        *row,
+        *(F.coalesce(new[name], old[name]).alias(name) for name in ("zone_code", LABEL)),
+        old["tmpc"].alias("tmpc_before"),
+        new["tmpc"].alias("tmpc_after"),
+        change.when(F.abs(new["tmpc"] - old["tmpc"]) > TOLERANCE, "changed").otherwise("same").alias("change"),
+    )

@@ -26,14 +26,28 @@ def _mean(total: Column, weight: Column | str) -> Column:
     return snap_to_zero(F.try_divide(steady_sum(total), F.sum(weight)))
 
 
-def zone_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Partial counts and totals of readings by zone and reading time. Those of separate loads can be pooled."""
-    sums = readings.groupBy("station", "valid_at").agg(
-        F.count("*").alias("n_readings"), steady_sum(F.col("tmpc")).alias("total")
+def station_sums(readings: DataFrame) -> DataFrame:
+    """The count and total of readings by station and reading time, beside the half-hour nearest to that time."""
+    return pooled_sums(readings.withColumns({"n_readings": F.lit(1), "total": F.col("tmpc")}))
+
+
+def pooled_sums(sums: DataFrame) -> DataFrame:
+    """The :func:`station_sums` of several loads, added up."""
+    pooled = sums.groupBy("station", "valid_at").agg(
+        F.sum("n_readings").alias("n_readings"), steady_sum(F.col("total")).alias("total")
     )
+    return pooled.withColumns(periods.nearest_half_hour(F.col("valid_at")))
+
+
+def to_zones(sums: DataFrame, stations: DataFrame) -> DataFrame:
+    """Hand :func:`station_sums` to every zone that lists their station."""
     served = skew_join(sums, stations.select("station", "zone_code").distinct(), ["station"])
-    dated = served.withColumns(periods.nearest_half_hour(F.col("valid_at")))
-    return dated.select("zone_code", "valid_at", *HALF_HOUR, "n_readings", "total")
+    return served.select("zone_code", "valid_at", *HALF_HOUR, "n_readings", "total")
+
+
+def zone_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Partial counts and totals of readings by zone and reading time."""
+    return to_zones(station_sums(readings), stations)
 
 
 def reading_means(sums: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from loadshape.operators.training import temperature_changes
 from loadshape.plans import tables
-from loadshape.runtime import small_frame
+from loadshape.plans.merging import Layout
+from loadshape.runtime import checkpoint
 from loadshape.sources import store
 
-_RUN_SCHEMA = "run_date date, restated array<string>"
-
 
 def refresh_training_table(
     spark: SparkSession,
@@ -20,29 +19,29 @@ def refresh_training_table(
     run_date: dt.date,
     landed: Mapping[str, DataFrame],
     load_id: store.LoadId | None = None,
-    grain: store.Grain = "month",
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Take in newly ``landed`` ``demand`` and ``weather`` rows, and return the collapsed table as of ``run_date``.
 
-    Only these partitions are rewritten: those that new rows fall into, those of loads whose run never finished, and
-    those from the last run date, whose day has closed since, to this one. ``folder/runs`` records each finished run.
-    The load is named after the run date; give a ``load_id`` if one date receives several deliveries. Repeating
-    an earlier, finished run changes nothing.
+    Only these cells are rewritten: those that the new rows reach, those of the last run date and this one, and those of
+    zones whose ``stations`` have changed. A delivery is known by its rows unless it has a ``load_id``, so one date may
+    receive several. Repeating an earlier run changes nothing.
     """
-    load_id = run_date.isoformat() if load_id is None else load_id
-    runs = store.LoadLog(spark, f"{folder}/runs", StructType.fromDDL(_RUN_SCHEMA), "run_date", "day")
-    last_run = max(map(dt.date.fromisoformat, runs.partitions()), default=run_date)
-    table = tables.training_rows(spark, folder, stations, run_date, grain)
-    if run_date < last_run:
-        if str(load_id) in runs.loads():
-            return table.read()
-        raise ValueError(f"the table is already as of {last_run} and cannot go back to {run_date}")
-
-    table.inbox.receive(load_id, landed)
-    first, last = table.current.partition_of(last_run), table.current.partition_of(run_date)
-    affected = {partition for partition in table.inbox.partitions() if first <= partition <= last}
-    for unfinished in table.inbox.loads() - runs.loads():
-        affected |= table.inbox.touched_by(unfinished)
-    table.restate(affected)
-    runs.record(small_frame(spark, [(run_date, sorted(affected))], _RUN_SCHEMA), load_id)
+    table = tables.training_rows(spark, folder, stations, run_date, layout)
+    stored = table.stored_settings()
+    if not stored or stored["open_day"] <= run_date.isoformat():
+        table.apply(load_id, landed)
+    elif not table.has_applied(load_id, landed):
+        raise ValueError(f"the table is already as of {stored['open_day']} and cannot go back to {run_date}")
     return table.read()
+
+
+def change_stations(
+    spark: SparkSession, folder: str, stations: DataFrame, run_date: dt.date, layout: Layout = Layout()
+) -> DataFrame:
+    """Restate the stored table for a new station list, and show what that did to every row's temperature."""
+    table = tables.training_rows(spark, folder, stations, run_date, layout)
+    if not table.stored_settings():
+        raise ValueError(f"there is no training table in {folder}")
+    before = checkpoint(table.read())
+    return temperature_changes(before, refresh_training_table(spark, folder, stations, run_date, {}, layout=layout))

@@ -1,17 +1,28 @@
 """The archived feed tables, and the intermediate results that most queries start from."""
 
 import datetime as dt
+from functools import partial
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.models.comparison import learning_sets
+from loadshape.models.comparison import learning_sets, standard_models
 from loadshape.operators import cleaning, forecast, revisions, shape, training, weather
-from loadshape.runtime import new_folder
-from loadshape.sources import feeds
+from loadshape.plans.merging import Layout
+from loadshape.runtime import concurrently, new_folder
+from loadshape.sources import feeds, replay, store
 
 # The queries' default dates: the first day of history, and the unfinished day on which forecasts are made.
 HISTORY_START = dt.date(2017, 1, 1)
 RUN_DATE = dt.date(2018, 12, 20)
+# A replay touches every day of history in every load, so finer cells would only make more files.
+REPLAY_LAYOUT = Layout("month", buckets=2)
+COMPARED_TREES = 10
+
+
+def compared_models() -> dict[str, Estimator]:
+    """The six standard models as the ready-made comparisons take them unless told otherwise: ten trees each."""
+    return standard_models(COMPARED_TREES)
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
@@ -34,6 +45,18 @@ class FeedTables:
     def raw(self, feed: feeds.Feed) -> DataFrame:
         return self.read(feed.name, feed.schema)
 
+    def replay_folder(self, output: str | None, purpose: str) -> str:
+        """A folder for tables merged from this archive. A merge cannot be undone, so each archive has its own."""
+        if output is None:
+            return new_folder(self.spark, purpose)
+        listing = self.spark.read.load(self.path("*"), "binaryFile", recursiveFileLookup=True)
+        return f"{output}/archive-{store.fingerprint(listing.drop('content'))}"
+
+    def land(self, folder: str) -> feeds.FeedFolders:
+        """Write the five feeds below ``folder`` as the files that they came in."""
+        jobs = [partial(replay.land, self.raw(feed), feed, f"{folder}/{feed.name}") for feed in feeds.ALL_FEEDS]
+        return feeds.FeedFolders(*concurrently(self.spark, jobs), replay.WHOLE_ARCHIVE)
+
     def raw_settled(self) -> DataFrame:
         return self.read("final_demand", feeds.SETTLED_SCHEMA)
 

@@ -58,7 +58,7 @@ def split_rows(
 ) -> DataFrame:
     """The training rows, shuffled and stored as train, validation and test sets of exact sizes, with folds."""
     sets = splits.split(FeedTables(spark, tables).training(run_date), settings)
-    return store.save(sets, output_folder(spark, output, "row-split"), ["split"])
+    return store.save_parts(sets, output_folder(spark, output, "row-split"), run_date, "split", splits.SETS)
 
 
 def split_by_date(
@@ -71,7 +71,7 @@ def split_by_date(
     """Store the training rows as three sets that share no date, and report each date's size and set."""
     sets = splits.split_dates(checkpoint(FeedTables(spark, tables).training(run_date)), settings)
     return (
-        store.save(sets, output_folder(spark, output, "date-split"), ["split"])
+        store.save_parts(sets, output_folder(spark, output, "date-split"), run_date, "split", splits.SETS)
         .groupBy("sett_date", "split")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("series_id").alias("n_series"))
         .select("sett_date", "n_rows", "n_series", "split")

@@ -1,19 +1,30 @@
 """The five landed feeds: their file formats and fixed schemas.
 
-Landing puts its own tags (file, series, fetch date) in front of each line that a sender delivered. The sender's fields
-are all read as text, so header, footer and garbled lines arrive as rows for the cleaning operators to sort out. Short
-lines are padded with nulls.
+A sender's line says nothing of the file, series or fetch date that it belongs to. Those tags stand either in front of
+each line or in the names of the file's folders. The sender's fields are all read as text, so header, footer and garbled
+lines arrive as rows for the cleaning operators to sort out.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. Spaces are part of a field.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# A quoted field may span lines, and stays distinct from a missing one even when it is empty.
-_CSV_READING = {"multiLine": "true", "nullValue": "\0"}
+from loadshape.sources import lines
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """How files land.
+
+    Unless lines are ``tagged``, they are as their sender wrote them, below folders such as ``series_id=7/file_id=12``.
+    A ``complete`` delivery is the whole feed, so stored rows that it lacks are withdrawn.
+    """
+
+    tagged: bool = True
+    complete: bool = False
 
 
 @dataclass(frozen=True)
@@ -22,28 +33,37 @@ class Feed:
     schema: str
     file_format: str = "csv"
     headed: bool = False
+    tags: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-        """The rows of all files at or below ``paths``, in one scan."""
+    def read(self, spark: SparkSession, paths: str | Sequence[str], tagged: bool = True) -> DataFrame:
+        """The rows of all files at or below ``paths``, in one scan, as :mod:`loadshape.sources.lines` gives them."""
         paths = [paths] if isinstance(paths, str) else list(paths)
-        return spark.read.load(paths, self.file_format, self.schema, **self._options())
+        return self._rows(spark.read.text(paths, recursiveFileLookup=True), tagged)
 
-    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of files as they land below ``folder``."""
+    def stream(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None, tagged: bool = True
+    ) -> DataFrame:
+        """The rows of files as they land below ``folder``, each under a new name."""
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # By default Spark skips a file that is stamped a week before the newest one. A late delivery must count.
-        options = {"maxFileAge": "36500d", **pace, **self._options()}
-        return spark.readStream.load(folder, self.file_format, self.schema, **options)
+        options = {"maxFileAge": "36500d", "recursiveFileLookup": True, **pace}
+        return self._rows(spark.readStream.load(folder, "text", **options), tagged)
 
-    def _options(self) -> dict:
-        layout = {**CSV_DIALECT, **_CSV_READING, "header": self.headed} if self.file_format == "csv" else {}
-        return {"recursiveFileLookup": True, **layout}
+    def _rows(self, scan: DataFrame, tagged: bool) -> DataFrame:
+        schema, text = StructType.fromDDL(self.schema), F.col("text")
+        found = scan.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")).where(text != "")
+        if self.file_format == "json":
+            return lines.json_documents(found, schema)
+        if self.headed:
+            found = found.where(~text.startswith(f"{schema.names[0]},") | text.rlike("[0-9]"))
+        return (lines.tagged_csv if tagged or not self.tags else lines.untagged_csv)(found, schema, self.tags)
 
 
 DEMAND = Feed(
     "demand_history",
     "file_id bigint, series_id bigint, record_type string, sett_date string, sett_period string, zone_code string,"
     " date_publ string, dmd string",
+    tags=("file_id", "series_id"),
 )
 WEATHER = Feed("weather_history", "station string, valid_at string, lon string, lat string, tmpc string", headed=True)
 WEATHER_FORECAST = Feed(
@@ -56,11 +76,13 @@ DAY_AHEAD = Feed(
     "day_ahead_forecast",
     "series_id bigint, zone_code string, fetched_on date, doc_ref string, sett_date string, sett_period string,"
     " quantity string",
+    tags=("series_id", "zone_code", "fetched_on"),
 )
 PEAKS = Feed(
     "peak_forecast",
     "series_id bigint, fetched_on date, type_dmd string, sett_date string, sett_period string, id_boundary string,"
     " date_publ string, dmd_pk string",
+    tags=("series_id", "fetched_on"),
 )
 ALL_FEEDS = (DEMAND, WEATHER, WEATHER_FORECAST, DAY_AHEAD, PEAKS)
 
@@ -72,18 +94,19 @@ SETTLED_SCHEMA = (
 
 @dataclass(frozen=True)
 class FeedFolders:
-    """Where each feed lands. The fields are named after the feeds."""
+    """Where each feed lands, in fields named after the feeds, and how."""
 
     demand_history: str
     weather_history: str
     weather_forecast: str
     day_ahead_forecast: str
     peak_forecast: str
+    delivery: Delivery = Delivery()
 
     @classmethod
-    def below(cls, root: str) -> "FeedFolders":
+    def below(cls, root: str, delivery: Delivery = Delivery()) -> "FeedFolders":
         """The usual layout: one subfolder per feed."""
-        return cls(**{feed.name: f"{root}/{feed.name}" for feed in ALL_FEEDS})
+        return cls(**{feed.name: f"{root}/{feed.name}" for feed in ALL_FEEDS}, delivery=delivery)
 
     def of(self, feed: Feed) -> str:
         return getattr(self, feed.name)

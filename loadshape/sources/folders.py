@@ -1,4 +1,8 @@
-"""Read-only looks at any file system that Spark can reach."""
+"""Listings and small notes on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +22,33 @@ class FileSystem:
         return [status.getPath().toString() for status in self._files.globStatus(self._locate(pattern)) or ()]
 
     def any_file(self, folder: str) -> str | None:
-        """The path of one of the folder's entries, if it has any."""
-        entries = self._files.listStatus(self._locate(folder))
+        """The path of one of the folder's entries, if it exists and has any."""
+        entries = self._files.listStatus(self._locate(folder)) if self.exists(folder) else ()
         return entries[0].getPath().toString() if len(entries) else None
+
+    def uri_path(self, path: str) -> str:
+        """The absolute path as it appears within the URIs of its files."""
+        return self._files.makeQualified(self._locate(path)).toUri().getRawPath()
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._locate(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._files.create(self._locate(path))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._files.rename(self._locate(path), self._locate(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
+    def new_scratch(self, parent: str) -> tuple[str, Callable[[], bool]]:
+        """A path under a new random name, and the function that removes it. No other path can be removed from here."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        return path, partial(self._files.delete, self._locate(path), True)

@@ -1,47 +1,57 @@
 """Replay archived feed tables as deliveries, to rebuild stored tables through the same jobs that keep them live."""
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.functions import parsing
-from loadshape.sources.feeds import CSV_DIALECT, DEMAND, WEATHER, Feed
+from loadshape.sources.feeds import DEMAND, WEATHER, Delivery, Feed
 from loadshape.sources.folders import FileSystem
+from loadshape.sources.lines import ESCAPES
+from loadshape.sources.store import fingerprint
 
 LINES_PER_FILE = 50_000
+WHOLE_ARCHIVE = Delivery(complete=True)
+
+# RFC 4180 quoting. Spaces are part of a field.
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def land(rows: DataFrame, feed: Feed, folder: str, deliveries: int = 1) -> str:
-    """Write archived rows, unchanged, to ``folder`` in the feed's own file format, and return the folder.
+    """Write archived rows, unchanged, below ``folder`` in the feed's own file format, and return where they are.
 
-    With several ``deliveries`` the rows are scattered over that many subfolders, in no order of time. A folder that
-    was landed completely before is left as it is, so a stopped replay can be resumed.
+    Each attempt writes to a hidden subfolder, which is named after its content once complete. So a stopped replay can
+    be run again, and other rows are never taken for these. With several ``deliveries`` the rows are scattered over that
+    many subfolders, in no order of time.
     """
-    if FileSystem(rows.sparkSession, folder).exists(f"{folder}/_SUCCESS"):
-        return folder
-    fields = F.struct(*rows.columns)
+    files, landed = FileSystem(rows.sparkSession, folder), f"{folder}/{fingerprint(rows)}"
+    if files.exists(landed):
+        return landed
     if feed.file_format == "json":
         content, file_format, options = rows.columns, "json", {}
     elif feed.headed:
-        content, file_format, options = rows.columns, "csv", {**CSV_DIALECT, "header": True}
+        content, file_format, options = _escaped(rows), "csv", {**_CSV_DIALECT, "header": True}
     else:
-        content, file_format, options = [_csv_line(fields)], "text", {}
+        content, file_format, options = [tagged_line(rows)], "text", {}
     if deliveries == 1:
         writer = rows.select(*content).write
     else:
-        writer = rows.select(*content, _delivery([fields], deliveries).alias("delivery")).write.partitionBy("delivery")
-    writer.save(folder, file_format, maxRecordsPerFile=LINES_PER_FILE, **options)
-    return folder
+        delivery = _delivery([F.struct(*rows.columns)], deliveries)
+        writer = rows.select(*content, delivery.alias("delivery")).write.partitionBy("delivery")
+    attempt = f"{folder}/_{uuid.uuid4().hex}"
+    writer.save(attempt, file_format, maxRecordsPerFile=LINES_PER_FILE, **options)
+    files.rename(attempt, landed)
+    return landed
 
 
 def as_stream(rows: DataFrame, feed: Feed, folder: str, batches: int = 3) -> DataFrame:
-    """Land archived rows in ``folder`` and stream them back, out of order, in at least ``batches`` batches."""
-    spark = rows.sparkSession
-    land(rows, feed, folder, batches)
-    files = len(feed.read(spark, folder).inputFiles())
-    return feed.stream(spark, folder, files_per_batch=max(1, (files - 1) // max(1, batches - 1)))
+    """Land archived rows below ``folder`` and stream them back, out of order, in at least ``batches`` batches."""
+    spark, landed = rows.sparkSession, land(rows, feed, folder, batches)
+    files = len(spark.read.text(landed, recursiveFileLookup=True).inputFiles())
+    return feed.stream(spark, landed, files_per_batch=max(1, (files - 1) // max(1, batches - 1)))
 
 
 def as_loads(rows: DataFrame, unit: str, loads: int = 3) -> list[DataFrame]:
@@ -57,11 +67,19 @@ def by_arrival(rows: DataFrame, feed: Feed, days: Sequence[dt.date]) -> dict[dt.
     return {day: rows.where(arrival == day) for day in days}
 
 
-def _csv_line(fields: Column) -> Column:
-    """A line that ends after its last field, as the senders' control lines do."""
-    line = F.rtrim(F.to_csv(fields, CSV_DIALECT), F.lit(","))
-    # The reader takes a file's first line break for its convention, so one inside a field must never come first.
-    return F.concat(F.when(line.contains("\r"), "\n").otherwise(""), line)
+def tagged_line(rows: DataFrame) -> Column:
+    """Each row as a CSV line that ends after its last field, as the senders' control lines do."""
+    return F.rtrim(F.to_csv(F.struct(*_escaped(rows)), _CSV_DIALECT), F.lit(","))
+
+
+def _escaped(rows: DataFrame) -> list[Column]:
+    columns = []
+    for name, kind in rows.dtypes:
+        value = F.col(name)
+        for character, escape in ESCAPES.items() if kind == "string" else ():
+            value = F.replace(value, F.lit(character), F.lit(escape))
+        columns.append(value.alias(name))
+    return columns
 
 
 def _delivery(columns: Sequence[Column], deliveries: int) -> Column:

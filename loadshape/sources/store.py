@@ -8,18 +8,20 @@ import datetime as dt
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadshape.runtime import checkpoint
+from loadshape.runtime import checkpoint, concurrently
 from loadshape.sources.folders import FileSystem
 
 Grain = Literal["month", "day"]
 LoadId = str | int
+# A partition, as its path within the table: "month=2018-01-01/bucket=3".
+Cell = str
 
 # A write to more partitions than this is worth a shuffle, to avoid many small files.
 FILES_PER_TASK = 4
@@ -31,25 +33,57 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def _replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", list(columns))
+def fingerprint(rows: DataFrame) -> str:
+    """A name for the content of a table, whatever the order of its rows."""
+    marked = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*marked).cast("decimal(38, 0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
-def _with_load(rows: DataFrame, load_id: LoadId) -> DataFrame:
+def load_name(load_id: LoadId) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", str(load_id)):
         raise ValueError(f"a load id names a folder, so use only letters, digits, '.', '_' and '-': {load_id!r}")
-    return rows.withColumn("load", F.lit(str(load_id)))
+    return str(load_id)
+
+
+def with_load(rows: DataFrame, load_id: LoadId) -> DataFrame:
+    return rows.withColumn("load", F.lit(load_name(load_id)))
+
 
+def cell_of(columns: Sequence[str]) -> Column:
+    """The cell of a row in a table that is partitioned by ``columns`` of dates, numbers or load ids."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
 
-def save(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to a folder that must not exist yet, and return them as stored."""
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+def cells_of(rows: DataFrame, columns: Sequence[str]) -> set[Cell]:
+    """The cells that ``rows`` fall into."""
+    return {cell for (cell,) in rows.select(*columns).distinct().select(cell_of(columns)).collect()}
+
+
+def read_cells(spark: SparkSession, folder: str, schema: StructType, cells: Iterable[Cell] | None = None) -> DataFrame:
+    """All rows of a partitioned table, or those of some cells without even listing the others."""
+    files = FileSystem(spark, folder)
+    wanted = [folder] if cells is None else [f"{folder}/{cell}" for cell in sorted(cells)]
+    if not files.exists(folder) or not (paths := list(filter(files.exists, wanted))):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(schema.names)
+
+
+def replace_cells(rows: DataFrame, folder: str, columns: Sequence[str], cells: Iterable[Cell] = ()) -> None:
+    """Replace the cells that ``rows`` fall into. Any of ``cells`` that gets no row is left empty."""
+    spark, files = rows.sparkSession, FileSystem(rows.sparkSession, folder)
+    old_files = {cell: files.any_file(f"{folder}/{cell}") for cell in cells} if files.exists(folder) else {}
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", list(columns))
+
+    def empty(cell: Cell) -> None:
+        no_rows(spark, rows.drop(*columns).schema).write.parquet(f"{folder}/{cell}", "overwrite")
+
+    concurrently(spark, [partial(empty, cell) for cell, file in old_files.items() if file and files.exists(file)])
 
 
 def set_aside(rows: DataFrame, folder: str, load_id: LoadId) -> None:
     """File ``rows`` under the load that they belong to, such as the lines that it rejected."""
-    _replace_partitions(_with_load(rows, load_id), folder, "load")
+    replace_cells(with_load(rows, load_id), folder, ["load"], [f"load={load_id}"])
 
 
 @dataclass(frozen=True)
@@ -70,25 +104,18 @@ class _DatedFolder:
 
     def partitions(self) -> set[str]:
         """The partitions that have been written."""
-        return {path.rsplit("=", 1)[1] for path in self._files.matching(self._path("*"))}
+        return {path.rsplit("=", 1)[1] for path in self._matching(self._cell("*"))}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All stored rows, or those of some partitions without even listing the files of the others."""
-        present = self.partitions() if partitions is None else self.partitions().intersection(partitions)
-        return self._scan([self.folder] if present and partitions is None else [*map(self._path, sorted(present))])
+        cells = None if partitions is None else map(self._cell, partitions)
+        return read_cells(self.spark, self.folder, self.schema, cells)
 
-    @cached_property
-    def _files(self) -> FileSystem:
-        return FileSystem(self.spark, self.folder)
+    def _cell(self, partition: str) -> Cell:
+        return f"{self.partition_column}={partition}"
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def _path(self, partition: str) -> str:
-        return f"{self.folder}/{self.partition_column}={partition}"
+    def _matching(self, pattern: str) -> list[str]:
+        return FileSystem(self.spark, self.folder).matching(f"{self.folder}/{pattern}")
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
@@ -107,13 +134,8 @@ class DatedTable(_DatedFolder):
 
         ``partitions`` names all that are being replaced, if they are known. Those that get no row are left empty.
         """
-        stored = self.partitions().intersection(partitions)
-        old_files = {partition: self._files.any_file(self._path(partition)) for partition in stored}
-        _replace_partitions(self._arranged(rows, len(partitions), order_by), self.folder, self.partition_column)
-        for partition, file in old_files.items():
-            if file and self._files.exists(file):
-                nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
-                nothing.write.parquet(self._path(partition), "overwrite")
+        arranged = self._arranged(rows, len(partitions), order_by)
+        replace_cells(arranged, self.folder, [self.partition_column], map(self._cell, partitions))
 
     def _arranged(self, rows: DataFrame, n_partitions: int, order_by: Sequence[str]) -> DataFrame:
         if order_by:
@@ -124,27 +146,27 @@ class DatedTable(_DatedFolder):
 
 
 class LoadLog(_DatedFolder):
-    """All rows ever received, stored by month or day and, within that, by the load that brought them.
-
-    A load id must always stand for the same delivery. Recording it again then changes nothing.
-    """
+    """Rows stored by month or day and, within that, by the load that brought them."""
 
     def record(self, rows: DataFrame, load_id: LoadId) -> None:
-        _replace_partitions(_with_load(self._balanced(rows), load_id), self.folder, self.partition_column, "load")
+        """Make ``rows`` all that a load has brought. Recording it again changes nothing."""
+        placed = with_load(self._balanced(rows), load_id)
+        replace_cells(placed, self.folder, [self.partition_column, "load"], self.cells_of_load(load_id))
 
     def touched_by(self, load_id: LoadId) -> set[str]:
         """The partitions to which a load brought rows."""
-        paths = self._files.matching(f"{self._path('*')}/load={load_id}")
+        paths = self._matching(f"{self._cell('*')}/load={load_id}")
         return {path.rsplit("/", 1)[0].rsplit("=", 1)[1] for path in paths}
 
-    def loads(self) -> set[str]:
-        """The ids of all loads that brought rows."""
-        return {path.rsplit("=", 1)[1] for path in self._files.matching(f"{self._path('*')}/load=*")}
+    def cells_of_load(self, load_id: LoadId) -> set[Cell]:
+        return {f"{self._cell(partition)}/load={load_id}" for partition in self.touched_by(load_id)}
+
 
-    def read_load(self, load_id: LoadId) -> DataFrame:
-        """The rows that one load brought."""
-        paths = [f"{self._path(partition)}/load={load_id}" for partition in sorted(self.touched_by(load_id))]
-        return self._scan(paths)
+def save_parts(rows: DataFrame, folder: str, run_date: dt.date, column: str, parts: Sequence[str]) -> DataFrame:
+    """As :func:`save_run`, with a subfolder for each of the ``parts`` that ``column`` can name."""
+    cells = [f"run_date={run_date}/{column}={part}" for part in parts]
+    replace_cells(rows.withColumn("run_date", F.lit(run_date)), folder, ["run_date", column], cells)
+    return read_cells(rows.sparkSession, folder, rows.schema, cells)
 
 
 def save_run(rows: DataFrame, folder: str, run_date: dt.date, order_by: Sequence[str] = ()) -> DataFrame:

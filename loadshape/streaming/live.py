@@ -1,35 +1,25 @@
 """Keep any of the merged tables in :mod:`loadshape.plans.tables` current from streams of landed rows.
 
 There is no watermark, because a correction may come weeks late and must still count. Nor is there a state store that
-would grow without one: each batch is merged with what is stored for the days that it touches.
+would grow without one: each batch is merged with what is stored for the cells that it touches.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadshape.plans.merging import MergedTable
-from loadshape.sources import store
 from loadshape.streaming.batches import follow
 
 
 def keep_current(
-    table: MergedTable, streams: Mapping[str, DataFrame], publish_by: Sequence[str] = (), every: str | None = None
+    table: MergedTable, streams: Mapping[str, DataFrame], publish_changes: bool = False, every: str | None = None
 ) -> StreamingQuery:
     """Merge each micro-batch of ``streams``, which are named after the table's inputs.
 
-    With ``publish_by``, each batch also writes the new rows of the keys that it touched to ``changes/load=<batch>`` in
+    With ``publish_changes``, each batch also writes the rows that it added or changed to ``changes/load=<batch>`` in
     the table's folder, for consumers that don't want to read the table again.
     """
-
-    def merge(batch_id: int, landed: dict[str, DataFrame]) -> None:
-        table.apply(batch_id, landed)
-        if publish_by:
-            touched = [log.read_load(batch_id).select(*publish_by) for log in table.inbox.logs.values()]
-            restated = table.current.read(table.inbox.touched_by(batch_id))
-            changed = restated.join(reduce(DataFrame.union, touched).distinct(), list(publish_by), "left_semi")
-            store.set_aside(changed, f"{table.folder}/changes", batch_id)
-
-    return follow(streams, merge, f"{table.folder}/progress", every)
+    return follow(streams, partial(table.apply, publish_changes=publish_changes), f"{table.folder}/progress", every)

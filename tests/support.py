@@ -51,6 +51,10 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
 
 
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    return spark.sql(f"SELECT explode(sequence(DATE '{start}', DATE '{end}')) AS sett_date")
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a folder. Every write gives its files new names."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

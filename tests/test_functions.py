@@ -10,7 +10,7 @@ from loadshape.functions import holidays, parsing, periods
 from loadshape.operators import calendar
 from loadshape.operators.scoring import METRICS, score
 from loadshape.runtime import small_frame
-from tests.support import day, moment, values
+from tests.support import date_spine, day, moment, values
 
 NUMBERS = {
     "12": 12.0,
@@ -82,7 +82,7 @@ def test_times_go_to_the_nearest_half_hour_and_ties_to_the_full_hour(spark):
 def test_day_lengths_agree_with_the_local_clock(spark):
     date, first = F.col("sett_date"), F.lit(1)
     starts = [periods.period_start(d, first, periods.LOCAL_ZONE) for d in (date, F.date_add(date, 1))]
-    days = calendar.date_spine(spark, day("2016-01-01"), day("2023-12-31"))
+    days = date_spine(spark, day("2016-01-01"), day("2023-12-31"))
     lengths = days.select(date, periods.periods_in_day(date), *starts).collect()
     assert len(lengths) == 2922
     assert all(end - start == dt.timedelta(minutes=30 * count) for _, count, start, end in lengths)
@@ -90,8 +90,8 @@ def test_day_lengths_agree_with_the_local_clock(spark):
     assert unusual == {day("2018-03-25"): 46, day("2018-10-28"): 50}
 
 
-def test_period_map(spark):
-    starts = dict(calendar.period_map(spark).collect())
+def test_start_times_of_the_periods(spark):
+    starts = dict(spark.range(1, 49).select("id", periods.clock_text(F.col("id"))).collect())
     assert (len(starts), starts[1], starts[2], starts[48]) == (48, "00:00", "00:30", "23:30")
 
 

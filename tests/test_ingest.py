@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from loadshape.plans import ingest
+from loadshape.plans import history, ingest
 from loadshape.runtime import small_frame
 from loadshape.sources import feeds, replay
+from loadshape.sources.feeds import Delivery
 from loadshape.sources.zones import SettingsError, read_zone_members
-from tests.support import data_files, day, moment, values, write_lines
+from tests.support import data_files, day, moment, settings, values, write_lines
 
 JANUARY = [
     "1,7,HDR,DEMAND",
@@ -97,18 +98,92 @@ def test_replayed_files_hold_exactly_the_archived_rows(spark, folder, feed):
     tags, fields = ((1, 2), 6) if feed is feeds.DEMAND else ((), 5)
     rows = [(*tags, *[text] * fields) for text in texts] + [(*tags, "short", *[None] * (fields - 1))] * 2
     archived = small_frame(spark, rows, feed.schema)
-    assert values(feed.read(spark, replay.land(archived, feed, folder, deliveries=3))) == values(archived)
+    assert values(feed.read(spark, replay.land(archived, feed, folder, deliveries=3)).drop("line")) == values(archived)
 
 
 def test_quarantine_holds_the_rejected_rows_unchanged(spark, tmp_path, folder):
     write_lines(tmp_path / "a.csv", JANUARY)
     listed = small_frame(spark, [("A", "B")], "station string, city string")
     raw = {feeds.DEMAND: feeds.DEMAND.read(spark, str(tmp_path / "a.csv"))}
-    counts = values(ingest.account_for_feeds(raw, listed, listed, folder), "outcome", "n_rows")
+    for _ in range(2):
+        counts = values(ingest.account_for_feeds(raw, listed, listed, folder, day("2018-01-02")), "outcome", "n_rows")
     assert counts == [("control", 2), ("kept", 2), ("other_type", 1), ("rejected", 3)]
     quarantined = spark.read.parquet(f"{folder}/demand_history")
     assert values(quarantined, "feed") == [("demand_history",)] * 3
-    assert set(values(quarantined.drop("feed", "reason"))) < set(values(raw[feeds.DEMAND]))
+    assert set(values(quarantined.drop("feed", "reason", "run_date"))) < set(values(raw[feeds.DEMAND]))
+
+
+GARBLED_FEEDS = {
+    "demand": (ingest.ingest_demand, False, "1,7,INDO,20180101,1,N,,{}", "dmd"),
+    "weather": (ingest.ingest_weather, True, "A,2018-01-01 00:20,0,0,{}", "tmpc"),
+    "day_ahead": (ingest.ingest_day_ahead, False, "7,N,2019-01-01,X,2019-01-02,1,{}", "da_dmd"),
+    "peaks": (ingest.ingest_peaks, False, "7,2019-01-01,DSN,20190103,35,N,,{}", "dmd_pk"),
+    "outlook": (
+        ingest.ingest_weather_forecast,
+        True,
+        '{{"city": "A", "fetched_on": "2019-01-01", "daily": [{{"fct_date": "2019-01-02", "precip": {}}}]}}',
+        "precip",
+    ),
+}
+
+
+@pytest.mark.parametrize("feed", GARBLED_FEEDS)
+def test_a_garbled_line_costs_only_itself(spark, tmp_path, folder, feed):
+    load, takes_list, template, column = GARBLED_FEEDS[feed]
+    if feed == "outlook":
+        garbled = {template.format(1)[:cut]: "malformed JSON" for cut in (9, -3)}
+    else:
+        garbled = {template.format('"5'): "stray quote", template.format("1,204"): "too many fields"}
+    write_lines(tmp_path / "in" / "a", [template.format(1), *garbled, *map(template.format, range(2, 49))])
+    listed = [small_frame(spark, [("A", "A")], "station string, city string")] * takes_list
+    assert values(load(spark, str(tmp_path / "in"), *listed, folder), column) == list(zip(range(1, 49)))
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    assert dict(values(rejected.select("line.text", "reason"))) == garbled
+    assert rejected.where("line.file LIKE '%/in/a'").count() == 2
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", JANUARY * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = feeds.DEMAND.read(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 2 and rows.count() == len(JANUARY) * 500
+
+
+def test_files_as_sent_take_their_tags_from_their_folders(spark, tmp_path, folder):
+    lines = ["*Day-ahead", "X,2019-01-02,1,30", 'X,2019-01-02,2,"40"', "<EOF>"]
+    for tags in ("series_id=7/zone_code=a b+c%2Fd", "series_id=8", "series_id=nine"):
+        write_lines(tmp_path / "in" / "fetched_on=2019-01-01" / tags / "sent.csv", lines)
+    loaded = ingest.ingest_day_ahead(spark, str(tmp_path / "in"), folder, Delivery(tagged=False))
+    assert values(loaded, "series_id", "zone_code", "da_dmd") == [(7, "a b+c/d", 30), (8, None, 30)]
+    reasons = spark.read.parquet(f"{folder}/rejected").groupBy("reason").count()
+    assert values(reasons) == [("stray quote", 3), ("unreadable series_id", 3)]
+
+
+def test_a_refetched_file_replaces_all_its_rows_and_no_other_file_is_opened(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(history, "FILES_PER_LOAD", 2)
+    landing, table = tmp_path / "in", ingest.demand_history(spark, folder)
+    write_lines(landing / "a.csv", ["1,7,INDO,20180101,1,N,,1", "1,7,INDO,20180201,1,N,,2", "1,7,INDO,soon"])
+    write_lines(landing / "b.csv", ["2,8,INDO,20180101,1,N,,3", "2,8,INDO,later"])
+    write_lines(landing / "c.csv", ["3,9,INDO,20180101,1,N,,4"])
+    table.load(str(landing), run_date=day("2018-02-01"))
+
+    # A wrong checksum makes any reading of the unchanged file fail.
+    (landing / ".b.csv.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    write_lines(landing / "a.csv", ["1,7,INDO,20180101,1,N,,5", "1,7,INDO,20180101,2,N,,6"])
+    table.load(str(landing), run_date=day("2018-02-02"))
+    assert values(spark.read.parquet(f"{folder}/rows"), "dmd") == [(3,), (4,), (5,), (6,)]
+    assert values(spark.read.parquet(f"{folder}/rejected"), "file", "sett_date") == [("b.csv", "later")]
+    versions = values(table.files(), "file", "loaded_on", "n_versions")
+    assert versions[:2] == [("a.csv", day("2018-02-02"), 2), ("b.csv", day("2018-02-01"), 1)]
+
+
+def test_a_station_listed_later_has_its_history_and_a_start_date_prunes_months(spark, tmp_path, folder):
+    write_lines(tmp_path / "in" / "a.csv", ["A,2018-01-01 00:20,0,0,1", "B,2018-02-02 00:20,0,0,2"])
+    for names in ("A", "AB"):
+        loaded = ingest.ingest_weather(spark, str(tmp_path / "in"), small_frame(spark, names, "station string"), folder)
+        assert values(loaded, "station") == list(zip(names))
+    recent = ingest.weather_history(spark, folder).read(day("2018-02-02"))
+    assert recent.count() == 1 and all("month=2018-02" in path for path in recent.inputFiles())
 
 
 def test_zone_lists_are_read_or_refused_clearly(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Each learner on small made-up rows, against a direct solution or the conditions that define its optimum."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +23,8 @@ from loadshape.models.penalised import BayesianRidge, CrossValidatedLasso, Elast
 from loadshape.models.ransac import Ransac
 from loadshape.models.trees import Splits
 from loadshape.operators.forecast import predict_demand
-from tests.support import least_squares, least_svr_objective, nearest_by_brute_force, r2
+from loadshape.runtime import concurrently
+from tests.support import least_squares, least_svr_objective, nearest_by_brute_force, r2, settings
 
 
 def planted(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +149,9 @@ def exact_tree(x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int) ->
     return predicted
 
 
-def test_ada_boost_equals_a_direct_implementation(spark):
+@pytest.mark.parametrize("stages_per_rewrite", [2, 5])
+def test_ada_boost_equals_a_direct_implementation(spark, monkeypatch, stages_per_rewrite):
+    monkeypatch.setattr("loadshape.models.ada_boost.STAGES_PER_REWRITE", stages_per_rewrite)
     x, y = planted(120)
     weights, opinions, votes = np.ones(len(y)), [], []
     for _ in range(4):
@@ -243,6 +248,33 @@ def test_incomplete_training_rows_are_refused(spark):
         ExtraTrees().fit(table(spark, *planted(5)).withColumn("tmpc", F.lit(None)))
 
 
+def test_large_cells_are_cut_on_the_executors_and_a_stored_index_predicts_alike(spark, folder):
+    x, y = planted(900)
+    at = planted(100, seed=1)[0]
+    index = NearestNeighbours(task_rows=40, max_cells=2).fit(table(spark, x, y))
+    assert index.n_cells == 2 and index.blocks.agg(F.max("n_points")).first()[0] <= 40
+    stored = load_model(spark, save_model(spark, index, folder))
+    found = stored.transform(table(spark, at, at[:, 0])).toPandas().sort_values("id")
+    np.testing.assert_allclose(found[PREDICTION], nearest_by_brute_force(x, y, at)[1])
+
+
+def test_fits_wait_for_room_to_cache_their_rows(spark):
+    rows, running, most = spark.range(10, numPartitions=3), [], []
+
+    def fit():
+        with mllib.room_to_cache(rows):
+            running.append(1)
+            time.sleep(0.1)
+            most.append(len(running))
+            running.pop()
+
+    for allowed, at_once in [(7, 2), (1, 1)]:
+        most.clear()
+        with settings(spark, {mllib.CACHED_PARTITIONS: str(allowed)}):
+            concurrently(spark, [fit] * 6)
+        assert max(most) == at_once
+
+
 @pytest.mark.parametrize(("n_history", "slack"), [(2, 1.0), (1500, 1.0), (1500, 1.24)])
 def test_neighbours_against_a_brute_force_search(spark, n_history, slack):
     x, y = planted(n_history)

@@ -10,13 +10,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadshape.operators import cleaning, revisions, training, weather
-from loadshape.operators.calendar import date_spine, with_calendar
-from loadshape.plans import archive, tables
-from loadshape.plans.refresh import refresh_training_table
+from loadshape.operators.calendar import with_calendar
+from loadshape.plans import archive, ingest, tables
+from loadshape.plans.merging import Layout
+from loadshape.plans.refresh import change_stations, refresh_training_table
+from loadshape.queries import live, loading
+from loadshape.queries import training as training_queries
 from loadshape.runtime import small_frame
 from loadshape.sources import feeds, replay, store
+from loadshape.sources.folders import FileSystem
+from loadshape.sources.journal import Journal
 from loadshape.streaming.live import keep_current
-from tests.support import data_files, day, settings, values, write_lines
+from tests.support import data_files, date_spine, day, settings, values, write_lines
+
+BY_MONTH = Layout("month")
 
 
 class Stopped(Exception):
@@ -27,18 +34,18 @@ def stop(*args, **kwargs):
     raise Stopped
 
 
-def demand(spark, *figures):
+def demand(spark, *figures, series=(7,), zone="Z"):
     """Landed demand lines from ``(date, period, day of publication, figure)``."""
-    lines = [(1, 7, "INDO", d, str(p), "Z", f"{published}000000", dmd) for d, p, published, dmd in figures]
+    lines = [(1, s, "INDO", d, str(p), zone, f"{sent}000000", dmd) for d, p, sent, dmd in figures for s in series]
     return small_frame(spark, lines, feeds.DEMAND.schema)
 
 
-def readings(spark, *figures):
-    return small_frame(spark, [("A", time, "0", "0", tmpc) for time, tmpc in figures], feeds.WEATHER.schema)
+def readings(spark, *figures, station="A"):
+    return small_frame(spark, [(station, time, "0", "0", tmpc) for time, tmpc in figures], feeds.WEATHER.schema)
 
 
 def test_a_load_changes_only_its_months_and_never_reinstates_an_old_figure(spark, folder):
-    table = tables.current_demand(spark, folder)
+    table = tables.current_demand(spark, folder, BY_MONTH)
     table.apply("a", {"demand": demand(spark, ("20180101", 1, "20180101", "1"), ("20180201", 1, "20180220", "2"))})
     january = data_files(f"{folder}/current/month=2018-01-01")
     late = {"demand": demand(spark, ("20180201", 1, "20180201", "9"), ("20180201", 2, "20180201", "3"))}
@@ -48,18 +55,117 @@ def test_a_load_changes_only_its_months_and_never_reinstates_an_old_figure(spark
     assert data_files(f"{folder}/current/month=2018-01-01") == january
     with pytest.raises(ValueError, match="load id"):
         table.apply("../elsewhere", late)
+    with pytest.raises(ValueError, match="other rows"):
+        table.apply("a", late)
+    with pytest.raises(ValueError, match="layout"):
+        tables.current_demand(spark, folder).apply("d", late)
+
+
+def test_a_one_row_load_touches_one_cell_and_costs_no_more_after_many_loads(spark, folder, monkeypatch):
+    table = tables.daily_peaks(spark, folder, Layout("day", buckets=4))
+    table.apply(0, {"demand": demand(spark, *((d, 1, d, "1") for d in ("20180101", "20180102")), series=range(40))})
+    work, read_cells, matching = [], store.read_cells, FileSystem.matching
+
+    def counted_read(*args):
+        work.append(len((rows := read_cells(*args)).inputFiles()))
+        return rows
+
+    def counted_listing(*args):
+        work.append(len(paths := matching(*args)))
+        return paths
+
+    monkeypatch.setattr(store, "read_cells", counted_read)
+    monkeypatch.setattr(FileSystem, "matching", counted_listing)
+    costs = set()
+    for load_id in range(1, 9):
+        before = data_files(folder)
+        table.apply(load_id, {"demand": demand(spark, ("20180101", load_id, "20180101", "2"))})
+        after = data_files(folder)
+        costs.add((sum(work), len(before - after), len(after)))
+        work.clear()
+    assert costs == {(1, 2, 2 * 2 * 4)}
+    assert values(table.read().where("n_periods > 1"), "series_id", "n_periods") == [(7, 8)]
+
+
+def test_a_reading_or_a_new_station_list_restates_only_the_cells_of_its_zones(spark, folder):
+    def listed(*pairs):
+        return small_frame(spark, pairs, "station string, zone_code string")
+
+    def rewritten(action):
+        before = data_files(f"{folder}/current")
+        return action(), len(before - data_files(f"{folder}/current"))
+
+    figures, run_date = [("20180101", period, "20180101", "4") for period in (1, 2, 3)], day("2018-02-01")
+    first_list = listed(("A", "Z"), ("C", "Y"))
+    landed = {
+        "demand": demand(spark, *figures).union(demand(spark, figures[0], series=[8], zone="Y")),
+        "weather": readings(spark, ("2018-01-01 00:00", "1"))
+        .union(readings(spark, ("2018-01-01 00:00", "2"), ("2018-01-01 01:00", "3"), station="B"))
+        .union(readings(spark, ("2018-01-01 00:00", "9"), station="C")),
+    }
+    assert refresh_training_table(spark, folder, first_list, run_date, landed).count() == 2
+    late = {"weather": readings(spark, ("2018-01-01 00:30", "5"))}
+    assert rewritten(lambda: refresh_training_table(spark, folder, first_list, run_date, late).count()) == (3, 1)
+
+    changes, n_files = rewritten(lambda: change_stations(spark, folder, listed(("B", "Z"), ("C", "Y")), run_date))
+    assert n_files == 1
+    assert values(changes, "series_id", "sett_period", "tmpc_before", "tmpc_after", "change") == [
+        (7, 1, 1, 2, "changed"),
+        (7, 2, 5, None, "removed"),
+        (7, 3, None, 3, "added"),
+        (8, 1, 9, 9, "same"),
+    ]
+
+
+@pytest.mark.parametrize("writes_before_stop", [0, 1, 3])
+def test_a_refetch_stopped_at_any_write_is_finished_by_the_next_run(
+    spark, tmp_path, folder, monkeypatch, writes_before_stop
+):
+    def load():
+        return values(ingest.ingest_demand(spark, str(tmp_path / "in"), folder), "dmd")
+
+    write_lines(tmp_path / "in" / "a.csv", ["1,7,INDO,20180101,1,N,,1"])
+    write_lines(tmp_path / "in" / "b.csv", ["2,8,INDO,20180101,1,N,,2"])
+    load()
+    write_lines(tmp_path / "in" / "a.csv", ["1,7,INDO,20180101,1,N,,1", "1,7,INDO,20180201,1,N,,3"])
+    writes = iter([store.replace_cells] * writes_before_stop)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store, "replace_cells", lambda *args: next(writes, stop)(*args))
+        load()
+    assert load() == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("query", [loading.demand_ingest, loading.peak_forecast_ingest, live.stream_demand_upsert])
+def test_a_replay_survives_a_stop_while_landing_and_takes_new_tables(spark, tmp_path, folder, monkeypatch, query):
+    def archive_of(date):
+        peak = (7, day(date), "DSN", date, "1", "Z", None, "1")
+        demand(spark, (date, 1, date, "1")).write.parquet(f"{tmp_path}/{date}/demand_history.parquet")
+        small_frame(spark, [peak], feeds.PEAKS.schema).write.parquet(f"{tmp_path}/{date}/peak_forecast.parquet")
+        return f"{tmp_path}/{date}"
+
+    first = archive_of("20180101")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "rename", stop)
+        query(spark, first, folder)
+    assert values(query(spark, first, folder), "sett_date") == [(day("20180101"),)]
+    assert values(query(spark, archive_of("20180202"), folder), "sett_date") == [(day("20180202"),)]
+
+
+def test_a_split_can_be_stored_again(spark, request, folder):
+    sizes = [training_queries.split_by_date(spark, request.getfixturevalue("tables"), output=folder) for _ in range(2)]
+    assert sizes[1].agg(F.sum("n_rows")).first()[0] == len(request.getfixturevalue("by_sql")("training_table"))
 
 
 def test_a_month_lost_while_it_was_being_replaced_comes_back(spark, folder, monkeypatch):
-    table = tables.current_demand(spark, folder)
+    table = tables.current_demand(spark, folder, BY_MONTH)
     table.apply(0, {"demand": demand(spark, ("20180101", 1, "20180101", "1"))})
     second = {"demand": demand(spark, ("20180101", 2, "20180101", "2"))}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(store.DatedTable, "replace", stop)
+        patch.setattr(Journal, "_publish", stop)
         table.apply(1, second)
     shutil.rmtree(f"{folder}/current/month=2018-01-01")
 
-    restarted = tables.current_demand(spark, folder)
+    restarted = tables.current_demand(spark, folder, BY_MONTH)
     restarted.apply(1, second)
     assert values(restarted.read(), "dmd") == [(1.0,), (2.0,)]
 
@@ -82,20 +188,20 @@ def test_every_refresh_equals_a_rebuild_from_all_rows_so_far(spark, folder, monk
         received |= {name: received[name].union(rows) for name, rows in landed.items()}
         if run_date == day("2018-04-02"):
             with monkeypatch.context() as patch, pytest.raises(Stopped):
-                patch.setattr(store.DatedTable, "replace", stop)
-                refresh_training_table(spark, folder, stations, run_date, landed, grain=grain)
+                patch.setattr(Journal, "_publish", stop)
+                refresh_training_table(spark, folder, stations, run_date, landed, layout=Layout(grain))
             continue
-        refreshed = refresh_training_table(spark, folder, stations, run_date, landed, grain=grain)
+        refreshed = refresh_training_table(spark, folder, stations, run_date, landed, layout=Layout(grain))
         sums = weather.zone_sums(cleaning.clean_weather(received["weather"], stations), stations)
         current = revisions.current_demand(cleaning.clean_demand(received["demand"]))
         rebuilt = training.collapsed_rows(current, weather.half_hour_means(weather.reading_means(sums)), run_date)
         assert values(refreshed) == values(rebuilt)
     assert values(refreshed, "moy", "dmd_pk", "tmpc") == [(1, 5.0, 2.0), (1, 5.0, 7.0), (3, 5.0, 1.0)]
     stored, first = data_files(folder), min(deliveries)
-    refresh_training_table(spark, folder, stations, first, deliveries[first], grain=grain)
+    refresh_training_table(spark, folder, stations, first, deliveries[first], layout=Layout(grain))
     assert data_files(folder) == stored
     with pytest.raises(ValueError, match="cannot go back"):
-        refresh_training_table(spark, folder, stations, day("2018-04-30"), {}, grain=grain)
+        refresh_training_table(spark, folder, stations, day("2018-04-30"), {}, layout=Layout(grain))
 
 
 def test_a_stream_stopped_within_a_batch_counts_each_reading_once(spark, tmp_path, folder, monkeypatch):
@@ -103,25 +209,26 @@ def test_a_stream_stopped_within_a_batch_counts_each_reading_once(spark, tmp_pat
 
     def deliver_and_run(name, *lines):
         write_lines(tmp_path / "in" / name, ["station,valid,lon,lat,tmpc", *lines])
-        table = tables.half_hour_temperatures(spark, folder, stations, "day")
+        table = tables.half_hour_temperatures(spark, folder, stations)
         keep_current(table, {"weather": feeds.WEATHER.stream(spark, str(tmp_path / "in"))}).awaitTermination()
         return values(table.read(), "n_times", "n_readings", "tmpc")
 
     assert deliver_and_run("a.csv", "A,2018-01-01 00:20,0,0,5") == [(1, 1, 5.0)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(store.DatedTable, "replace", stop)
+        patch.setattr(Journal, "_publish", stop)
         deliver_and_run("b.csv", "A,2018-01-01 00:35,0,0,9")
     assert deliver_and_run("c.csv", "A,2018-01-01 00:20,0,0,7") == [(2, 3, 7.5)]
 
 
-def test_each_batch_publishes_only_the_days_that_it_touched(spark, tmp_path, folder):
+def test_each_batch_publishes_only_the_days_that_it_changed(spark, tmp_path, folder):
     def deliver_and_run(name, figures):
         write_lines(tmp_path / "in" / name, [f"1,7,INDO,{date},{period},Z,,{dmd}" for date, period, dmd in figures])
         arriving = {"demand": feeds.DEMAND.stream(spark, str(tmp_path / "in"))}
-        keep_current(tables.daily_peaks(spark, folder), arriving, ["series_id", "sett_date"]).awaitTermination()
+        keep_current(tables.daily_peaks(spark, folder), arriving, publish_changes=True).awaitTermination()
 
     deliver_and_run("a.csv", [("20180324", 1, "n/a"), *(("20180325", period, 5) for period in range(2, 49))])
-    deliver_and_run("b.csv", [("20180325", 1, 5)])
+    deliver_and_run("b.csv", [("20180325", 1, 5), ("20180324", 1, "n/a")])
+    deliver_and_run("c.csv", [("20180325", 2, 4)])
     changes = spark.read.parquet(f"{folder}/changes")
     assert values(changes, "load", "sett_date", "dmd_pk", "peak_period", "n_periods", "day_closed") == [
         (0, day("2018-03-24"), None, None, 0, False),
@@ -135,7 +242,7 @@ def test_a_replayed_stream_has_at_least_three_batches(spark, tmp_path, folder):
     arriving = replay.as_stream(archived, feeds.DEMAND, str(tmp_path / "in"))
     table = tables.current_demand(spark, folder)
     keep_current(table, {"demand": arriving}).awaitTermination()
-    assert len(table.inbox.loads()) >= 3
+    assert len(list(Path(folder, "progress", "commits").glob("[0-9]*"))) >= 3
     assert table.read().count() == 48
 
 

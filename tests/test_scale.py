@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape import runtime
-from loadshape.operators import cleaning, revisions, scoring, shape, training, weather
+from loadshape.models import comparison
+from loadshape.operators import cleaning, forecast, revisions, scoring, shape, splits, training, weather
 from loadshape.queries import accuracy, demand, exploration, forecasting
 from loadshape.queries import training as training_queries
 from loadshape.queries import weather as weather_queries
@@ -103,6 +104,26 @@ def test_only_faulty_lines_are_shuffled_to_find_the_rejected_ones(spark, tables,
     assert re.search(r"Filter .*unreadable.*\n.*FileScan.*weather_history", plan)
 
 
+def test_the_peaks_of_a_hot_zone_are_expanded_by_all_tasks(spark):
+    days = skewed(spark).where("pmod(hash(dmd), 20) = 0").withColumn("fetched_on", F.col("sett_date"))
+    expected = days.groupBy("zone_code", "fetched_on", "sett_date").agg(F.avg("dmd").alias("tmpc"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        expanded = forecast.expand_to_periods(forecast.with_expected_temperature(days, expected))
+        sizes = [n for _, n in expanded.groupBy(F.spark_partition_id()).agg(F.count("tmpc")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_learners_tasks_grow_in_proportion_to_the_rows(spark):
+    sets = [splits.split(spark.range(n), splits.SplitSettings(rows_per_task=100)) for n in (300, 3000)]
+    assert [rows.rdd.getNumPartitions() for rows in sets] == [3, 30]
+
+
+def test_predicting_a_fold_reads_only_that_fold_and_the_columns_needed(spark, capsys):
+    by_fold = comparison.stored_by_fold(spark.range(30).selectExpr("id", "-id AS unused", "int(id % 3) AS fold"))
+    plan = plan_of(by_fold.where("fold = 1").select("id"), capsys)
+    assert re.search(r"PartitionFilters: \[.*fold#\d+ = 1", plan) and "unused" not in plan
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.new_folder(spark, "anything")
 
