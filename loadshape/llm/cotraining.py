@@ -1,8 +1,8 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
-One classifier sees only what a page says, and another only the page's metadata. In each exchange both score the whole
-unlabelled corpus, and each is refitted with pages of which the other is confident. Held-out labels calibrate both
-views, so that confidence means the same in each, and weigh them in the final score.
+One classifier sees only what a page says, and another only the page's metadata and layout. In each exchange both score
+the whole unlabelled corpus, and each is refitted with pages of which the other is confident. Held-out labels calibrate
+both views, so that confidence means the same in each, and weigh them in the final score.
 
 Texts are read once. All later passes scan a stored table of a few hundred bytes per page, and nothing but ids and
 labels is joined to it.
@@ -45,14 +45,15 @@ _FOLDS = 3
 def describe(docs: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
     """Store the two views of every row: ``content`` from its whole text, and ``metadata`` from the named columns.
 
-    A null text is empty, and a null in a metadata column is a value like any other. A number counts by its order of
-    magnitude, and a column named ``url`` by its host, top-level domain and path depth.
+    The page's layout, the number and mean length of its lines, counts as metadata too. A number counts by its order of
+    magnitude, and a column named ``url`` by its host, top-level domain and path depth. A null text is empty, and a null
+    in a metadata column is a value like any other. Other columns are ignored.
     """
-    facts = [F.hash(F.lit(f"{name}.{k}"), fact) for name in metadata for k, fact in enumerate(_facts(docs, name))]
-    views = {
-        "content": frames.map_texts(content_features, "binary"),
-        "metadata": F.array(*(F.pmod(fact, F.lit(_METADATA_BUCKETS)) for fact in facts)).cast("array<int>"),
-    }
+    n_lines = F.regexp_count(frames.text_of(), F.lit("\n")) + 1
+    layout = [_magnitude(n_lines), _magnitude(F.octet_length(frames.text_of()) / n_lines)]
+    facts = [*layout, *(fact for name in metadata for fact in _facts(docs, name))]
+    buckets = [F.pmod(F.hash(F.lit(place), fact), F.lit(_METADATA_BUCKETS)) for place, fact in enumerate(facts)]
+    views = {"content": frames.map_texts(content_features, "binary"), "metadata": F.array(*buckets)}
     described = docs.select(F.col("doc_id").cast("long"), *(view.alias(name) for name, view in views.items()))
     return frames.stored(described, "views")
 
@@ -61,7 +62,11 @@ def _facts(docs: DataFrame, name: str) -> list[Column]:
     if name == "url":
         host, path = (F.try_parse_url(name, F.lit(part)) for part in ("HOST", "PATH"))
         return [host, F.substring_index(host, ".", -1), F.regexp_count(path, F.lit("/"))]
-    return [F.floor(2 * F.log1p(F.abs(name))) if isinstance(docs.schema[name].dataType, NumericType) else F.col(name)]
+    return [_magnitude(F.col(name)) if isinstance(docs.schema[name].dataType, NumericType) else F.col(name)]
+
+
+def _magnitude(number: Column) -> Column:
+    return F.floor(2 * F.log1p(F.abs(number.cast("double"))))
 
 
 def content_features(texts: pa.Array) -> pa.Array:
