@@ -64,7 +64,7 @@ def find_overlaps(
 
     ``shared_tokens`` of the item's ``item_tokens`` lie in overlaps. Tokens are runs of letters and digits, compared
     without regard to case. ``row_key`` tells apart the texts of a null or repeated ``doc_id``. A null text overlaps
-    nothing.
+    nothing. Nor does an empty table. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), frames.text_of().alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text") + 8)).head()[0] or 1

@@ -58,7 +58,7 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """Per document: ``n_shingles``, the smallest id that it reaches as ``component_id``, and ``kept`` for that one.
 
     A text without words, or a null one, is linked with nothing. Rows without an id are left out, and a repeated id
-    counts once, with its greatest text.
+    counts once, with its greatest text. Other columns are ignored, and no rows give no rows.
     """
     return _groups(frames.one_per_id(frames.id_and_text(docs)), similarity)
 

@@ -45,7 +45,8 @@ def pack_documents(
 ) -> DataFrame:
     """:func:`pack` the tokens of every whole text and one end token, so a null or empty text takes one place.
 
-    Rows without an id are left out, and a repeated id is packed once, with its greatest text.
+    Rows without an id are left out, and a repeated id is packed once, with its greatest text. Other columns are
+    ignored, and no rows give no sequences.
     """
     counted = with_token_counts(frames.one_per_id(frames.id_and_text(docs)), tokenizer_file)
     return pack(counted.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens")), costs, pool_pieces)

@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     Windows are judged on the input, not on what is left, and repeats within one document stay. Returns a row per
     document: ``n_words``, ``n_removed``, the ``removed`` stretches as half-open word positions, and the ``text``
     without those words and the white space after them. A null text is empty. Rows without an id are left out, and a
-    repeated id counts once, with its greatest text.
+    repeated id counts once, with its greatest text. Other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -118,7 +118,8 @@ def with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``spans`` to every row: ``kind``, ``start``, ``end`` and ``is_base``, ordered by ``KINDS`` and start.
 
     An accepted candidate that lies within another span is left out. A null or empty text has no spans. Ids play no
-    part, so null and repeated ones are searched like any other.
+    part, so null and repeated ones are searched like any other. A column ``spans`` is replaced, and no rows give no
+    rows.
     """
 
     def search(text: Column) -> Column:
@@ -137,11 +138,22 @@ def with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     return searched.withColumn("spans", spans.with_reach(merged, _outermost))
 
 
-def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Every row with its own columns, and ``[KIND]`` in place of each span. A text without any is untouched."""
+def redact(docs: DataFrame, model: SpanModel, length_column: str | None = None) -> DataFrame:
+    """Every row with its own columns, whatever their names, and ``[KIND]`` in place of each span.
+
+    A row without any span is untouched, so a null text stays null. In the others, any ``length_column`` is counted
+    again.
+    """
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_column not in docs.columns:
+            return row
+        return row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+
     found = with_spans(docs.select(F.struct("*").alias("row"), "text"), model)
-    redacted = F.when(F.size("spans") > 0, spans.replace(frames.text_of(), F.col("spans"))).otherwise(F.col("text"))
-    return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+    redacted = spans.let(spans.replace(frames.text_of(), F.col("spans")), with_text)
+    return found.select(F.inline(F.array(F.when(F.size("spans") > 0, redacted).otherwise(F.col("row")))))
 
 
 def _ranked(match: Column, is_base: bool) -> Column:

@@ -72,7 +72,8 @@ def judge(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
 
     ``base_failed`` marks a text of under ten words, so also a null or empty one, or with over a fifth of its words in
     repeated phrases. ``score`` is the model's chance that the text is good. ``kept`` holds if the text has not failed
-    and scores ``min_score`` or more. Ids play no part, so null and repeated ones are judged like any other.
+    and scores ``min_score`` or more. Ids play no part, so null and repeated ones are judged like any other. Columns of
+    these names are replaced, and no rows give no rows.
     """
 
     def measure(texts: pa.Array) -> pa.Array:

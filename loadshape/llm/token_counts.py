@@ -26,7 +26,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> Dat
     """Add ``n_tokens`` to every row: the length of its whole text under a byte-level BPE ``tokenizers`` file.
 
     No begin or end token is counted, and a special token's string inside a text counts as one. A null or empty text has
-    none. Ids play no part, so null and repeated ones are counted like any other. Nothing is shuffled.
+    none. Ids play no part, so null and repeated ones are counted like any other. A column ``n_tokens`` is replaced, and
+    no rows give no rows. Nothing is shuffled.
     """
     definition = pieces.read_definition(tokenizer_file)
     if not pieces.splits_into_pieces(definition):

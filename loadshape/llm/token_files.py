@@ -31,7 +31,7 @@ def write(docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None
     """Encode every whole text with a ``tokenizers`` file, append ``end_id``, and write the stream to a new ``folder``.
 
     A null or empty text is just the end id. Rows without an id are left out, and a repeated id is written once, with
-    its greatest text. An empty table gives a valid, empty folder.
+    its greatest text. Other columns are ignored, and an empty table gives a valid, empty folder.
     """
     spark = docs.sparkSession
     encoder = pieces.once_per_worker(spark, pieces.read_definition(tokenizer_file), Encoder)

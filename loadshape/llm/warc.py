@@ -39,8 +39,8 @@ def write(
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is a response and the
     others revisit it. Rows that tie for the smallest id are all responses, and a null id counts as the largest. A null
-    ``html`` is an empty payload, and a null ``url`` or id is left out of the header. Files written with gzip are read
-    by one task each.
+    ``html`` is an empty payload, and a null ``url`` or id is left out of the header. Other columns are ignored, and no
+    rows give no records. Files written with gzip are read by one task each.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
