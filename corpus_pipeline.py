@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but the
-last return the columns that they were given. :mod:`loadshape.llm` says what becomes of null and repeated values.
+last return the columns that they were given, whatever their names. Texts of any length are processed whole, and an
+empty table passes through empty. Each stage says what becomes of null and repeated values.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from loadshape.llm.queries import table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass the quality rules, as learnt from the labelled documents. Null and empty texts go."""
+    """Keep the rows that pass the quality rules, as learnt from the labelled documents. Null and empty texts go.
+
+    Each row is judged by its own text, so null and repeated ids stay.
+    """
     model = quality_rules.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return quality_rules.keep_good(docs, model)
 
@@ -23,19 +27,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that overlap no benchmark item, which null and empty texts never do."""
+    """Keep the rows that overlap no benchmark item, as null and empty texts never do, whatever their ids."""
     overlaps = decontamination.find_overlaps(docs, table(spark, sf_dir, "benchmark"))
     return decontamination.remove_contaminated(docs, overlaps)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with placeholders for personal data and ``n_chars`` counted again. A null text stays null."""
-    redacted = pii.redact(docs, pii.train(pii_examples.made_up(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    return pii.redact(docs, pii.train(pii_examples.made_up(spark)), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of every document, and an end token, in training sequences. Returns one row per piece."""
+    """Place all tokens of every document, and an end token, in training sequences. Returns one row per piece.
+
+    A null or empty text is just the end token. A repeated id is packed once, and a null one not at all.
+    """
     return packing.pack_documents(docs)
 
 
