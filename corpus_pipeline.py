@@ -6,7 +6,6 @@ empty table passes through empty. Each stage says what becomes of null and repea
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadshape.llm import decontamination, frames, near_duplicates, packing, pii, pii_examples, quality_rules
 from loadshape.llm.queries import table
