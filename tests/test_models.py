@@ -251,7 +251,7 @@ def test_incomplete_training_rows_are_refused(spark):
 def test_large_cells_are_cut_on_the_executors_and_a_stored_index_predicts_alike(spark, folder):
     x, y = planted(900)
     at = planted(100, seed=1)[0]
-    index = NearestNeighbours(task_rows=40, max_cells=2).fit(table(spark, x, y))
+    index = NearestNeighbours(cell_rows=20, task_rows=40, max_cells=2).fit(table(spark, x, y))
     assert index.n_cells == 2 and index.blocks.agg(F.max("n_points")).first()[0] <= 40
     stored = load_model(spark, save_model(spark, index, folder))
     found = stored.transform(table(spark, at, at[:, 0])).toPandas().sort_values("id")
