@@ -78,5 +78,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     votes = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("vote")).dropna()
     agreed = votes.groupBy("doc_id").agg((F.avg("vote") >= 0.5).alias("label"))
     present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    # A limit alone would have every task hand in that many rows.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = present.where(draw * present.count() <= 2 * size + 50).orderBy(draw, "doc_id").limit(size)
     return docs.drop("label").join(F.broadcast(drawn), "doc_id")
