@@ -3,7 +3,8 @@
 Operators that need ranges or exact quartiles read their input more than once. Give them a stored or checkpointed table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -48,11 +49,26 @@ def ranked_correlations(rows: DataFrame, columns: Sequence[str], target: str) ->
     return placed.select("entry.feature", "entry.pearson", (F.col("index") + 1).alias("place"))
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    numbers = _numbers(columns)
-    stacked = rows.withColumns(numbers).unpivot([], list(columns), "col_name", "value")
-    quartiles = exact_quantiles(stacked, ["col_name"], "value", QUARTILES).select("col_name", *QUARTILES)
+def _quartiles_by_narrowing(stacked: DataFrame) -> DataFrame:
+    return exact_quantiles(stacked, ["col_name"], "value", QUARTILES).select("col_name", *QUARTILES)
+
+
+def _quartiles_by_counting(stacked: DataFrame) -> DataFrame:
+    counted = stacked.dropna().groupBy("col_name", "value").count()
+    quartiles = (F.percentile("value", share, F.col("count")).alias(name) for name, share in QUARTILES.items())
+    return counted.groupBy("col_name").agg(*quartiles)
+
+
+def describe(rows: DataFrame, columns: Sequence[str], few_valued: Collection[str] = ()) -> DataFrame:
+    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles.
+
+    Name the columns that are known to be ``few_valued``, and their quartiles take a single count by value.
+    """
+    numbers, parts = _numbers(columns), []
+    for is_few, quartiles_of in ((False, _quartiles_by_narrowing), (True, _quartiles_by_counting)):
+        if some := [name for name in columns if (name in few_valued) == is_few]:
+            parts.append(quartiles_of(rows.withColumns(numbers).unpivot([], some, "col_name", "value")))
+    quartiles = reduce(DataFrame.union, parts)
     fields = {
         name: {"n_rows": F.count(x), "mean": F.avg(x), "std": F.stddev_samp(x), "lowest": F.min(x), "highest": F.max(x)}
         for name, x in numbers.items()

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.columns import FEATURES, LABEL, SERIES
+from loadshape.columns import CALENDAR, FEATURES, LABEL, SERIES
 from loadshape.operators import profiling
 from loadshape.queries.inputs import RUN_DATE, FeedTables, output_folder
 from loadshape.runtime import checkpoint
@@ -27,7 +27,8 @@ def describe_training_long(
     spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The stored summary of the numeric training columns, with one row per column and statistic."""
-    summary = profiling.describe(checkpoint(FeedTables(spark, tables).training(run_date).select(*NUMERIC)), NUMERIC)
+    rows = checkpoint(FeedTables(spark, tables).training(run_date).select(*NUMERIC))
+    summary = profiling.describe(rows, NUMERIC, few_valued={"sett_period", *CALENDAR})
     return store.save_run(profiling.statistics_to_long(summary), output_folder(spark, output, "summary"), run_date)
 
 

@@ -48,7 +48,11 @@ class Journal:
     def change(self) -> Iterator[Change]:
         """Stage a change within the block. It takes effect when the block ends without an error."""
         staged, remove = self._files.new_scratch(f"{self.folder}/_pending")
-        yield (change := Change(staged))
+        try:
+            yield (change := Change(staged))
+        except Exception:
+            remove()
+            raise
         self._files.write_text(f"{staged}/plan", json.dumps({"tables": change.tables, "notes": change.notes}))
         self._files.write_text(f"{staged}/ready", "")
         self._publish(staged)
