@@ -32,7 +32,7 @@ SHARD_BYTES = 2 << 20
 _WINDOWS_PER_PASSAGE = 512
 _LETTERS_PER_AUTOMATON = 1 << 20
 
-_PASSAGE = ["source_shard", "source_id", "source_start", "length"]
+_PASSAGE = ["source_id", "source_start", "length"]
 _PASSAGE_SCHEMA = ", ".join(f"{name} long" for name in _PASSAGE)
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
@@ -49,48 +49,54 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
         raise ValueError("a window has at least one word")
     docs = frames.one_per_id(frames.id_and_text(docs))
     total_bytes = docs.agg(F.sum(F.octet_length("text") + arrays.ROW_BYTES)).head()[0] or 1
-    shards = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total_bytes / shard_bytes))))
 
-    def with_shards(rows: DataFrame, key: str, step: Callable[[_Shard, pa.Table], pa.Table], schema: str) -> DataFrame:
-        paired = shards.groupBy("shard").cogroup(rows.groupBy(key))
+    def dealt_by(doc_id: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", F.pmod(F.xxhash64(doc_id), F.lit(math.ceil(total_bytes / shard_bytes))))
+
+    def with_shards(rows: DataFrame, step: Callable[[_Shard, pa.Table], pa.Table], schema: str) -> DataFrame:
+        paired = dealt_by("doc_id", docs).groupBy("shard").cogroup(rows.groupBy("shard"))
         return paired.applyInArrow(lambda texts, given: step(_Shard(texts, window), given), schema)
 
     # A shard reports each anchor and each window once, so these partitions hold at most one row per shard.
     same_anchor, same_window = Window.partitionBy("anchor"), Window.partitionBy("fingerprint")
 
-    anchors = shards.groupBy("shard").applyInArrow(
+    anchors = dealt_by("doc_id", docs).groupBy("shard").applyInArrow(
         lambda texts: _Shard(texts, window).anchors(), "anchor long, shard long, in_several boolean"
     )
     recurring = anchors.withColumn("recurs", F.col("in_several") | (F.count("*").over(same_anchor) > 1)).where("recurs")
     windows = with_shards(
         recurring.select("shard", "anchor"),
-        "shard",
         _Shard.candidate_windows,
-        "fingerprint long, shard long, doc_id long, start long, slot long, in_several boolean",
+        "fingerprint long, doc_id long, start long, slot_shift long, in_several boolean",
     )
-    sourced = windows.withColumn("source", F.min(F.struct("doc_id", "start", "shard")).over(same_window))
+    sourced = windows.withColumn("source", F.min(F.struct("doc_id", "start")).over(same_window))
     repeated = sourced.where(F.col("in_several") | (F.col("doc_id") > F.col("source.doc_id")))
     wanted = (
-        repeated.select("shard", "slot", "source.shard", "source.doc_id", "source.start")
-        .toDF("shard", "slot", *_PASSAGE[:-1])
+        dealt_by("doc_id", repeated)
+        .withColumn("slot", F.col("start") + F.col("slot_shift"))
+        .selectExpr("shard", "slot", "source.doc_id AS source_id", "source.start - slot AS shift")
         .groupBy("shard")
         .applyInArrow(lambda found: _join_windows(found, window), f"shard long, {_PASSAGE_SCHEMA}")
     )
-    excerpt_schema = f"{_PASSAGE_SCHEMA}, passage string"
-    excerpts = with_shards(wanted.select(_PASSAGE).distinct(), "source_shard", _Shard.excerpts, excerpt_schema)
+    orders = dealt_by("source_id", wanted.select(_PASSAGE).distinct())
+    excerpts = with_shards(orders, _Shard.excerpts, f"{_PASSAGE_SCHEMA}, passage string")
     passages = wanted.join(excerpts, _PASSAGE).select("shard", "source_id", "passage")
-    return with_shards(passages, "shard", _Shard.without, _RESULT)
+    return with_shards(passages, _Shard.without, _RESULT)
 
 
 def _join_windows(windows: pa.Table, window: int) -> pa.Table:
-    """Join windows into passages where they follow each other both in the source and everywhere in the shard."""
+    """Join windows into passages where they follow each other both in the source and everywhere in the shard.
+
+    A window's start in its source comes as the ``shift`` from its slot, which is constant along a passage and so takes
+    little room in a shuffle.
+    """
     windows = windows.sort_by("slot")
-    slot, source, start = (windows[name].to_numpy() for name in ("slot", "source_id", "source_start"))
-    follows = (np.diff(slot) == 1) & (np.diff(source) == 0) & (np.diff(start) == 1)
+    slot, source, shift = (windows[name].to_numpy() for name in ("slot", "source_id", "shift"))
+    start, follows = slot + shift, (np.diff(slot) == 1) & (np.diff(source) == 0) & (np.diff(shift) == 0)
     follows &= start[1:] % _WINDOWS_PER_PASSAGE > 0
     firsts = np.flatnonzero(np.append(True, ~follows))
     lengths = np.diff(firsts, append=len(windows)) + window - 1
-    return windows.drop_columns("slot").take(firsts).append_column("length", pa.array(lengths))
+    return pa.table([windows["shard"].take(firsts), source[firsts], start[firsts], lengths], ["shard", *_PASSAGE])
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -120,7 +126,7 @@ class _Shard:
     def candidate_windows(self, recurring: pa.Table) -> pa.Table:
         """The first occurrence of each distinct window with a recurring anchor.
 
-        Two windows get consecutive ``slot`` numbers only if neither ever occurs here without the other.
+        Two windows get consecutive slots, ``start + slot_shift``, only if neither ever occurs here without the other.
         """
         hashes = self.words.hashes()
         at, doc, anchor = self._windows(hashes)
@@ -132,13 +138,13 @@ class _Shard:
         follows = (np.diff(at) == 1) & (np.diff(code) == 1) & (np.diff(doc) == 0)
         after_previous = np.bincount(code[1:][follows], minlength=len(counts))
         apart = (after_previous != counts) | (after_previous != np.roll(counts, 1))
+        start = at[first] - self.words.offsets[doc[first]]
         return pa.table(
             {
                 "fingerprint": fingerprint[first],
-                "shard": np.full(len(first), self.number),
                 "doc_id": self.ids[doc[first]],
-                "start": at[first] - self.words.offsets[doc[first]],
-                "slot": np.cumsum(1 + apart),
+                "start": start,
+                "slot_shift": np.cumsum(1 + apart) - start,
                 "in_several": in_several,
             }
         )
@@ -148,7 +154,7 @@ class _Shard:
         first = self.words.offsets[np.searchsorted(self.ids, wanted["source_id"])] + wanted["source_start"].to_numpy()
         bounds = zip(self.words.starts[first], self.words.ends[first + wanted["length"].to_numpy() - 1], strict=True)
         texts = pa.array([self.words.data[start:end].tobytes() for start, end in bounds], pa.string())
-        return wanted.append_column("passage", texts)
+        return wanted.select(_PASSAGE).append_column("passage", texts)
 
     def without(self, passages: pa.Table) -> pa.Table:
         """The documents without the words of any passage that has an earlier source."""
