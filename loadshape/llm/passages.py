@@ -27,6 +27,8 @@ from loadshape.llm import arrays, frames
 from loadshape.llm.words import Words, run_hashes
 
 SHARD_BYTES = 2 << 20
+# The windows of an anchor that is in more shards than this are hot: their rows are never brought to one task.
+HOT_SHARDS = 1_000
 
 # These bound an automaton's depth and size. A longer passage is split, and further passages go to a further automaton.
 _WINDOWS_PER_PASSAGE = 512
@@ -57,20 +59,16 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
         paired = dealt_by("doc_id", docs).groupBy("shard").cogroup(rows.groupBy("shard"))
         return paired.applyInArrow(lambda texts, given: step(_Shard(texts, window), given), schema)
 
-    # A shard reports each anchor and each window once, so these partitions hold at most one row per shard.
-    same_anchor, same_window = Window.partitionBy("anchor"), Window.partitionBy("fingerprint")
-
     anchors = dealt_by("doc_id", docs).groupBy("shard").applyInArrow(
         lambda texts: _Shard(texts, window).anchors(), "anchor long, shard long, in_several boolean"
     )
-    recurring = anchors.withColumn("recurs", F.col("in_several") | (F.count("*").over(same_anchor) > 1)).where("recurs")
+    recurring = frames.with_group_values(anchors, ["anchor"], n_shards=F.count("*")).where("in_several OR n_shards > 1")
     windows = with_shards(
-        recurring.select("shard", "anchor"),
+        recurring.select("shard", "anchor", (F.col("n_shards") > HOT_SHARDS).alias("is_hot")),
         _Shard.candidate_windows,
-        "fingerprint long, doc_id long, start long, slot_shift long, in_several boolean",
+        "fingerprint long, doc_id long, start long, slot_shift long, in_several boolean, is_hot boolean",
     )
-    sourced = windows.withColumn("source", F.min(F.struct("doc_id", "start")).over(same_window))
-    repeated = sourced.where(F.col("in_several") | (F.col("doc_id") > F.col("source.doc_id")))
+    repeated = _with_source(windows).where("in_several OR doc_id > source.doc_id")
     wanted = (
         dealt_by("doc_id", repeated)
         .withColumn("slot", F.col("start") + F.col("slot_shift"))
@@ -84,6 +82,17 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     return with_shards(passages, _Shard.without, _RESULT)
 
 
+def _with_source(windows: DataFrame) -> DataFrame:
+    """Add the first occurrence of each window in the whole corpus.
+
+    A shard reports a window once, so one that is not hot has few rows, and one shuffle brings them together. Hot
+    windows are aggregated within tasks and joined back.
+    """
+    first, is_hot = F.min(F.struct("doc_id", "start")), F.col("is_hot")
+    ordinary = windows.where(~is_hot).withColumn("source", first.over(Window.partitionBy("fingerprint")))
+    return ordinary.unionByName(frames.with_group_values(windows.where(is_hot), ["fingerprint"], source=first))
+
+
 def _join_windows(windows: pa.Table, window: int) -> pa.Table:
     """Join windows into passages where they follow each other both in the source and everywhere in the shard.
 
@@ -130,7 +139,8 @@ class _Shard:
         """
         hashes = self.words.hashes()
         at, doc, anchor = self._windows(hashes)
-        chosen = pc.is_in(anchor, recurring["anchor"].combine_chunks()).to_numpy(zero_copy_only=False)
+        row = pc.index_in(anchor, recurring["anchor"].combine_chunks())
+        chosen = row.is_valid().to_numpy(zero_copy_only=False)
         at, doc = at[chosen], doc[chosen]
         fingerprint = run_hashes(hashes, at, self.window).view(np.int64)
         code, first, in_several = _tally(fingerprint, doc)
@@ -146,6 +156,7 @@ class _Shard:
                 "start": start,
                 "slot_shift": np.cumsum(1 + apart) - start,
                 "in_several": in_several,
+                "is_hot": recurring["is_hot"].take(row.drop_null().take(first)),
             }
         )
 
