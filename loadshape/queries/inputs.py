@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
+from loadshape.columns import SERIES, ZONE_HALF_HOUR
 from loadshape.models.comparison import learning_sets, standard_models
 from loadshape.operators import cleaning, forecast, revisions, shape, training, weather
 from loadshape.plans.merging import Layout
-from loadshape.runtime import concurrently, new_folder
+from loadshape.runtime import checkpoint, concurrently, new_folder
 from loadshape.sources import feeds, replay, store
 
 # The queries' default dates: the first day of history, and the unfinished day on which forecasts are made.
@@ -96,7 +97,11 @@ class FeedTables:
         return forecast.feature_rows(self.peaks(), shape.day_ahead_shape(self.day_ahead()), self.forecast_means())
 
     def training(self, run_date: dt.date) -> DataFrame:
-        return training.training_rows(self.demand(), self.reading_means(), run_date)
+        """Demand is read for its peaks and again for its rows, so it is parsed beforehand, beside the weather."""
+        figures = self.demand().select(*SERIES, *ZONE_HALF_HOUR, "dmd")
+        means = self.reading_means().select(*ZONE_HALF_HOUR, "tmpc")
+        parsed = concurrently(self.spark, [partial(checkpoint, figures), partial(checkpoint, means)])
+        return training.training_rows(*parsed, run_date)
 
     def learning_sets(self, run_date: dt.date) -> DataFrame:
         return learning_sets(self.training(run_date))

@@ -29,17 +29,14 @@ def tagged_csv(lines: DataFrame, schema: StructType, tags: Sequence[str]) -> Dat
     closed, has_quote = F.concat(text, F.lit(",")), F.col("text").contains('"')
     well_quoted = has_quote & closed.rlike(rf"\A(?:{_FIELD})++\z")
     fields = F.when(well_quoted, F.regexp_extract_all(closed, F.lit(_FIELD))).otherwise(F.split(text, ","))
-    values = {name: _unquoted(F.get("fields", index)) for index, name in enumerate(schema.names)}
-    return _typed(_split_once(lines, fields, has_quote & ~well_quoted), values, len(schema), schema, tags)
+    return _typed(lines, F.transform(fields, _unquoted), has_quote & ~well_quoted, schema.names, schema, tags)
 
 
 def untagged_csv(lines: DataFrame, schema: StructType, tags: Sequence[str]) -> DataFrame:
     """Lines as the sender writes them, never quoted. The ``tags`` come from folders named like ``series_id=7``."""
-    sent = [name for name in schema.names if name not in tags]
-    values = {name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(sent)}
-    values |= {name: _folder_tag(name) for name in tags}
-    split = _split_once(lines, F.split("text", ","), F.col("text").contains('"'))
-    return _typed(split, values, len(sent), schema, tags)
+    texts = F.concat(F.array(*map(_folder_tag, tags)), F.transform(F.split("text", ","), _unquoted))
+    order = [*tags, *(name for name in schema.names if name not in tags)]
+    return _typed(lines, texts, F.col("text").contains('"'), order, schema, tags)
 
 
 def json_documents(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -47,14 +44,7 @@ def json_documents(lines: DataFrame, schema: StructType) -> DataFrame:
     with_rest = StructType([*schema]).add("unread", "string")
     document = F.from_json("text", with_rest, {"columnNameOfCorruptRecord": "unread"})
     parsed = lines.select("file", "text", F.inline(F.array(document)))
-    values = [F.when(F.col("unread").isNull(), F.col(name)).alias(name) for name in schema.names]
-    fault = F.when(F.col("unread").isNotNull(), "malformed JSON")
-    return parsed.select(*values, F.struct("file", "text", fault.alias("fault")).alias(LINE))
-
-
-def _split_once(lines: DataFrame, fields: Column, stray_quote: Column) -> DataFrame:
-    """A generator of one row keeps Spark from splitting the line again for every field and filter."""
-    return lines.select("*", F.inline(F.array(F.struct(fields.alias("fields"), stray_quote.alias("stray_quote")))))
+    return _with_line(parsed.withColumn("fault", F.when(F.col("unread").isNotNull(), "malformed JSON")), schema)
 
 
 def _unquoted(field: Column) -> Column:
@@ -69,12 +59,28 @@ def _folder_tag(name: str) -> Column:
 
 
 def _typed(
-    split: DataFrame, values: dict[str, Column], max_fields: int, schema: StructType, tags: Sequence[str]
+    lines: DataFrame,
+    texts: Column,
+    stray_quote: Column,
+    order: Sequence[str],
+    schema: StructType,
+    tags: Sequence[str],
 ) -> DataFrame:
-    rows = split.select("*", *(values[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
-    fault = F.when(F.col("stray_quote"), "stray quote").when(F.size("fields") > max_fields, "too many fields")
-    for name in tags:
-        if schema[name].dataType != StringType():
-            fault = fault.when(F.col(name).isNull(), f"unreadable {name}")
+    """Turn an array of ``texts``, in the ``order`` of those column names, into the columns of ``schema``."""
+
+    def record(found: Column) -> Column:
+        values = {name: F.get(found, place).try_cast(schema[name].dataType) for place, name in enumerate(order)}
+        fault = F.when(stray_quote, "stray quote").when(F.size(found) > len(order), "too many fields")
+        for name in tags:
+            if schema[name].dataType != StringType():
+                fault = fault.when(values[name].isNull(), f"unreadable {name}")
+        return F.struct(*(value.alias(name) for name, value in values.items()), fault.alias("fault"))
+
+    # A generator of one row keeps Spark from copying all this into every later filter, where it would swell the
+    # generated code beyond what the JVM compiles.
+    return _with_line(lines.select("*", F.inline(F.transform(F.array(texts), record))), schema, tags)
+
+
+def _with_line(rows: DataFrame, schema: StructType, tags: Sequence[str] = ()) -> DataFrame:
     kept = [name if name in tags else F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in schema.names]
-    return rows.withColumn("fault", fault).select(*kept, F.struct("file", "text", "fault").alias(LINE))
+    return rows.select(*kept, F.struct("file", "text", "fault").alias(LINE))

@@ -3,11 +3,13 @@
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.functions import parsing
+from loadshape.runtime import concurrently
 from loadshape.sources.feeds import DEMAND, WEATHER, Delivery, Feed
 from loadshape.sources.folders import FileSystem
 from loadshape.sources.lines import ESCAPES
@@ -27,9 +29,9 @@ def land(rows: DataFrame, feed: Feed, folder: str, deliveries: int = 1) -> str:
     be run again, and other rows are never taken for these. With several ``deliveries`` the rows are scattered over that
     many subfolders, in no order of time.
     """
-    files, landed = FileSystem(rows.sparkSession, folder), f"{folder}/{fingerprint(rows)}"
-    if files.exists(landed):
-        return landed
+    files, landed = FileSystem(rows.sparkSession, folder), cache(lambda: f"{folder}/{fingerprint(rows)}")
+    if files.exists(folder) and files.exists(landed()):
+        return landed()
     if feed.file_format == "json":
         content, file_format, options = rows.columns, "json", {}
     elif feed.headed:
@@ -42,9 +44,10 @@ def land(rows: DataFrame, feed: Feed, folder: str, deliveries: int = 1) -> str:
         delivery = _delivery([F.struct(*rows.columns)], deliveries)
         writer = rows.select(*content, delivery.alias("delivery")).write.partitionBy("delivery")
     attempt = f"{folder}/_{uuid.uuid4().hex}"
-    writer.save(attempt, file_format, maxRecordsPerFile=LINES_PER_FILE, **options)
-    files.rename(attempt, landed)
-    return landed
+    write = partial(writer.save, attempt, file_format, maxRecordsPerFile=LINES_PER_FILE, **options)
+    concurrently(rows.sparkSession, [write, landed])
+    files.rename(attempt, landed())
+    return landed()
 
 
 def as_stream(rows: DataFrame, feed: Feed, folder: str, batches: int = 3) -> DataFrame:
