@@ -91,4 +91,6 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``budget`` bytes, which bound the working memory of a task."""
-    return slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, budget)
+    yield from slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, budget)
+    # A worker outlives its task, and Arrow would keep its peak for whatever comes next.
+    pa.default_memory_pool().release_unused()

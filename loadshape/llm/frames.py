@@ -20,13 +20,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = arrays.CHUNK_BYTES
-) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a vectorised ``function`` to the column ``text``, one bounded chunk of whole texts at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in arrays.text_slices(texts, chunk_bytes)])
+        return pa.concat_arrays([function(texts[part]) for part in arrays.text_slices(texts)])
 
     # The mark only stops the optimiser from copying the call into filters on its result.
     return F.arrow_udf(by_chunk, result_type).asNondeterministic()(text_of())

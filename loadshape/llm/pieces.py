@@ -21,7 +21,6 @@ from loadshape.llm.words import is_blank
 
 T = TypeVar("T")
 
-CHUNK_BYTES = 3 << 20
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_BYTES = 16 << 20
@@ -90,31 +89,30 @@ def as_runs(pieces: pa.Array) -> list[str]:
 
 
 class PieceMemory:
-    """Applies a vectorised function to the pieces of texts, and remembers its results up to a fixed size."""
+    """Remembers, up to a fixed size, the results of one vectorised function for the pieces of texts."""
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
-        self._function = function
-        self._pieces = pa.array([], pa.large_string())
-        self._results = function(self._pieces)
+    def __init__(self, result_type: pa.DataType) -> None:
+        self._pieces = pa.chunked_array([], pa.large_string())
+        self._results = pa.array([], result_type)
 
-    def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def apply(self, function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every piece in turn, and the offsets of the texts among the pieces."""
         data, offsets = arrays.bytes_of(texts)
         cuts = _cuts(data)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         encoded = pc.dictionary_encode(arrays.strings_of(data, bounds))
-        return self._results_for(encoded.dictionary).take(encoded.indices), np.searchsorted(bounds, offsets)
+        return self._results_for(function, encoded.dictionary).take(encoded.indices), np.searchsorted(bounds, offsets)
 
-    def _results_for(self, distinct: pa.Array) -> pa.Array:
+    def _results_for(self, function: Callable[[pa.Array], pa.Array], distinct: pa.Array) -> pa.Array:
         # The hash table is built on the chunk's pieces, because the memory soon holds many more.
         needed_as = pc.index_in(self._pieces, value_set=distinct)
         row = np.full(len(distinct), -1)
-        row[needed_as.drop_null().to_numpy()] = np.flatnonzero(needed_as.is_valid().to_numpy(zero_copy_only=False))
+        row[needed_as.drop_null().to_numpy()] = np.flatnonzero(needed_as.is_valid().to_numpy())
         unknown = np.flatnonzero(row < 0)
         row[unknown] = len(self._pieces) + np.arange(len(unknown))
         new = distinct.take(unknown)
-        results = pa.concat_arrays([self._results, self._function(new)])
+        results = pa.concat_arrays([self._results, function(new)])
         if self._pieces.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._pieces, self._results = pa.concat_arrays([self._pieces, new]), results
+            self._pieces, self._results = pa.chunked_array([*self._pieces.chunks, new]), results
         return results.take(row)

@@ -33,8 +33,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> Dat
     if not pieces.splits_into_pieces(definition):
         raise ValueError("tokens can be counted only for a plain byte-level BPE tokenizer")
     counter = pieces.once_per_worker(docs.sparkSession, definition, TokenCounter)
-    counts = frames.map_texts(lambda texts: pa.array(counter().count(texts)), "long", pieces.CHUNK_BYTES)
-    return docs.withColumn("n_tokens", counts)
+    return docs.withColumn("n_tokens", frames.map_texts(lambda texts: pa.array(counter().count(texts)), "long"))
 
 
 class MergeTable:
@@ -135,10 +134,10 @@ class TokenCounter:
         self._splitter = ByteLevel(add_prefix_space=False)
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._memory = pieces.PieceMemory(self._count_pieces)
+        self._memory = pieces.PieceMemory(pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        counts, offsets = self._memory.apply(texts)
+        counts, offsets = self._memory.apply(self._count_pieces, texts)
         return arrays.row_sums(counts.to_numpy(), offsets)
 
     def _count_pieces(self, distinct: pa.Array) -> pa.Array:

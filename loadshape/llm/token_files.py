@@ -20,6 +20,9 @@ from tokenizers import Tokenizer
 from loadshape.llm import arrays, frames, grammar, pieces
 from loadshape.runtime import small_frame
 
+# How much text goes into one shard. Larger shards compress better, and smaller ones are quicker to seek in.
+SHARD_BYTES = 3 << 20
+
 _SHARDS = (
     "part long, offset long, n_tokens long, first_doc_id long, last_doc_id long, doc_ids array<long>,"
     f" doc_lengths array<long>, {grammar.SCHEMA}"
@@ -27,7 +30,9 @@ _SHARDS = (
 _PARTS = "part long, part_start long"
 
 
-def write(docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None = None) -> None:
+def write(
+    docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None = None, shard_bytes: int = SHARD_BYTES
+) -> None:
     """Encode every whole text with a ``tokenizers`` file, append ``end_id``, and write the stream to a new ``folder``.
 
     A null or empty text is just the end id. Rows without an id are left out, and a repeated id is written once, with
@@ -39,7 +44,7 @@ def write(docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in batches:
-            for rows in arrays.text_slices(batch["text"], pieces.CHUNK_BYTES):
+            for rows in arrays.text_slices(batch["text"], shard_bytes):
                 ids, bounds = encoder().encode(batch["text"][rows])
                 ids, doc_ids = np.insert(ids, bounds[1:], end_id), batch["doc_id"][rows].to_numpy()
                 place = {"part": TaskContext.get().partitionId(), "offset": offset, "n_tokens": len(ids)}
@@ -123,13 +128,13 @@ class Encoder:
             sizes = {token_id: len(letters) for letters, token_id in self._tokenizer.get_vocab().items()}
             sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
             self._bytes_of_id = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-            self._memory = pieces.PieceMemory(self._encode_pieces)
+            self._memory = pieces.PieceMemory(pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._memory is None:
             return self._encode(texts.to_pylist())
-        encoded, offsets = self._memory.apply(texts)
+        encoded, offsets = self._memory.apply(self._encode_pieces, texts)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets].astype(np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -106,10 +106,9 @@ def test_odd_rows_come_back_from_the_files_in_order_of_id(spark, encode, folder)
     assert [row.start for row in found] == [0, *accumulate(len(ids) for _, ids in expected[:-1])]
 
 
-def test_documents_and_stretches_are_read_at_random_across_shards(spark, encode, folder, monkeypatch, uncoalesced):
-    monkeypatch.setattr(pieces, "CHUNK_BYTES", 4_000)
+def test_documents_and_stretches_are_read_at_random_across_shards(spark, encode, folder, uncoalesced):
     texts = [" ".join(prose(seed % 7, 150)) for seed in range(80)]
-    token_files.write(documents(spark, texts), folder, end_id=2)
+    token_files.write(documents(spark, texts), folder, end_id=2, shard_bytes=4_000)
     shards = spark.read.parquet(f"{folder}/shards")
     assert shards.count() > shards.select("part").distinct().count() > 1
 
