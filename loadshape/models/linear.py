@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.columns import FEATURES, LABEL, SERIES
+from loadshape.functions.numbers import snap_to_zero
 from loadshape.models.base import ArrayModel, FoldEstimator
 from loadshape.models.moments import NOISE, Moments, moment_rows, moments_by, moments_of, pooled
-from loadshape.runtime import small_frame
+from loadshape.operators.joins import skew_join
+from loadshape.runtime import checkpoint, small_frame
 
 
 def linear_prediction(coefficients: Sequence[float] | Column, features: Sequence[str] = FEATURES) -> Column:
@@ -62,24 +64,28 @@ class LeastSquares(FoldEstimator):
 def fit_each(rows: DataFrame, shared: LinearModel, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series: its own least-squares ``coefs`` and ``mse``, and the ``shared`` model's error on the same rows.
 
-    A series is reduced to its moments before the shuffle, so a long one costs its task no more than a short one.
+    A series is reduced to its moments before the shuffle, so a long one costs its task no more than a short one. The
+    errors take a second pass over the rows, because moments lose digits where a few days leave features nearly
+    dependent.
     """
-    shared_coefficients, keys = shared.coefficients, list(keys)
+    keys = list(keys)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             arrays = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("means", "covariances"))
-            moments = Moments.unpack(batch["n_rows"].to_numpy(), *arrays)
-            coefficients = moments.least_squares()
-            own, common = moments.mse(coefficients), moments.mse(shared_coefficients)
-            errors = np.stack([own, np.where(np.isclose(own, common, rtol=NOISE, atol=NOISE), own, common)])
-            errors[errors < NOISE] = 0
-            fitted = [*batch.select([*keys, "n_rows"]).columns, pa.array(list(coefficients)), *errors]
-            yield pa.record_batch(fitted, [*keys, "n_rows", "coefs", "mse", "shared_mse"])
+            coefficients = Moments.unpack(batch["n_rows"].to_numpy(), *arrays).least_squares()
+            yield batch.select(keys).append_column("coefs", pa.array(list(coefficients)))
 
+    def mse(prediction: Column) -> Column:
+        return snap_to_zero(F.avg((F.col(LABEL) - prediction) ** 2), NOISE)
+
+    rows = rows.select(*keys, *shared.features, LABEL).dropna()
     per_series = moment_rows(rows, [*shared.features, LABEL], keys, narrow_groups=True)
-    schema = per_series.select(*keys, "n_rows").schema.toDDL() + ", coefs array<double>, mse double, shared_mse double"
-    return per_series.mapInArrow(solve, schema)
+    fits = checkpoint(per_series.mapInArrow(solve, per_series.select(keys).schema.toDDL() + ", coefs array<double>"))
+    own, common = mse(linear_prediction(F.col("coefs"), shared.features)), mse(shared.prediction())
+    errors = [own.alias("mse"), F.when(F.abs(common - own) <= NOISE, own).otherwise(common).alias("shared_mse")]
+    scored = skew_join(rows, fits, keys).groupBy(*keys, "coefs").agg(F.count("*").alias("n_rows"), *errors)
+    return scored.select(*keys, "n_rows", "coefs", "mse", "shared_mse")
 
 
 def fit_before(rows: DataFrame, dates: Sequence[dt.date], min_days: int) -> dict[dt.date, list[float]]:
