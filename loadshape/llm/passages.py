@@ -62,11 +62,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     anchors = dealt_by("doc_id", docs).groupBy("shard").applyInArrow(
         lambda texts: _Shard(texts, window).anchors(), "anchor long, shard long, in_several boolean"
     )
-    recurring = frames.with_group_values(anchors, ["anchor"], n_shards=F.count("*")).where("in_several OR n_shards > 1")
+    spread = {"recurs": F.bool_or("in_several") | (F.count("*") > 1), "is_hot": F.count("*") > HOT_SHARDS}
     windows = with_shards(
-        recurring.select("shard", "anchor", (F.col("n_shards") > HOT_SHARDS).alias("is_hot")),
+        frames.with_group_values(anchors, ["anchor"], **spread).where("recurs").select("anchor", "shard", "is_hot"),
         _Shard.candidate_windows,
-        "fingerprint long, doc_id long, start long, slot_shift long, in_several boolean, is_hot boolean",
+        "fingerprint long, start long, slot_shift long, doc_id long, in_several boolean, is_hot boolean",
     )
     repeated = _with_source(windows).where("in_several OR doc_id > source.doc_id")
     wanted = (
@@ -152,9 +152,9 @@ class _Shard:
         return pa.table(
             {
                 "fingerprint": fingerprint[first],
-                "doc_id": self.ids[doc[first]],
                 "start": start,
                 "slot_shift": np.cumsum(1 + apart) - start,
+                "doc_id": self.ids[doc[first]],
                 "in_several": in_several,
                 "is_hot": recurring["is_hot"].take(row.drop_null().take(first)),
             }
