@@ -23,18 +23,20 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
 
 def tagged_csv(lines: DataFrame, schema: StructType, tags: Sequence[str]) -> DataFrame:
     """Lines that begin with their ``tags``. Fields may be quoted and use ``ESCAPES``. Missing ones are null."""
-    text = F.col("text")
+    text = written = F.col("text")
     for character, escape in reversed(ESCAPES.items()):
         text = F.replace(text, F.lit(escape), F.lit(character))
-    closed, has_quote = F.concat(text, F.lit(",")), F.col("text").contains('"')
+    closed, has_quote = F.concat(text, F.lit(",")), written.contains('"')
     well_quoted = has_quote & closed.rlike(rf"\A(?:{_FIELD})++\z")
     fields = F.when(well_quoted, F.regexp_extract_all(closed, F.lit(_FIELD))).otherwise(F.split(text, ","))
-    return _typed(lines, F.transform(fields, _unquoted), has_quote & ~well_quoted, schema.names, schema, tags)
+    # Nearly every line has neither a quote nor an escape, and needs only to be split.
+    texts = F.when(has_quote | written.contains("%"), F.transform(fields, _unquoted)).otherwise(F.split(written, ","))
+    return _typed(lines, texts, has_quote & ~well_quoted, schema.names, schema, tags)
 
 
 def untagged_csv(lines: DataFrame, schema: StructType, tags: Sequence[str]) -> DataFrame:
     """Lines as the sender writes them, never quoted. The ``tags`` come from folders named like ``series_id=7``."""
-    texts = F.concat(F.array(*map(_folder_tag, tags)), F.transform(F.split("text", ","), _unquoted))
+    texts = F.concat(F.array(*map(_folder_tag, tags)), F.split("text", ","))
     order = [*tags, *(name for name in schema.names if name not in tags)]
     return _typed(lines, texts, F.col("text").contains('"'), order, schema, tags)
 
@@ -66,19 +68,23 @@ def _typed(
     schema: StructType,
     tags: Sequence[str],
 ) -> DataFrame:
-    """Turn an array of ``texts``, in the ``order`` of those column names, into the columns of ``schema``."""
-
-    def record(found: Column) -> Column:
-        values = {name: F.get(found, place).try_cast(schema[name].dataType) for place, name in enumerate(order)}
-        fault = F.when(stray_quote, "stray quote").when(F.size(found) > len(order), "too many fields")
-        for name in tags:
-            if schema[name].dataType != StringType():
-                fault = fault.when(values[name].isNull(), f"unreadable {name}")
-        return F.struct(*(value.alias(name) for name, value in values.items()), fault.alias("fault"))
-
+    """Turn an array of ``texts``, in the ``order`` of those column names, into the columns of ``schema``.
+
+    An empty text is null, unless it was quoted.
+    """
+    split = lines.withColumns({"texts": texts, "has_quote": F.col("text").contains('"')})
+    values = {}
+    for place, name in enumerate(order):
+        text, kind = F.get("texts", place), schema[name].dataType
+        values[name] = F.when(F.col("has_quote") | (text != ""), text) if kind == StringType() else text.try_cast(kind)
+    fault = F.when(stray_quote, "stray quote").when(F.size("texts") > len(order), "too many fields")
+    for name in tags:
+        if schema[name].dataType != StringType():
+            fault = fault.when(values[name].isNull(), f"unreadable {name}")
+    typed = split.withColumns({**values, "fault": fault})
     # A generator of one row keeps Spark from copying all this into every later filter, where it would swell the
     # generated code beyond what the JVM compiles.
-    return _with_line(lines.select("*", F.inline(F.transform(F.array(texts), record))), schema, tags)
+    return _with_line(typed.select("file", "text", F.inline(F.array(F.struct(*order, "fault")))), schema, tags)
 
 
 def _with_line(rows: DataFrame, schema: StructType, tags: Sequence[str] = ()) -> DataFrame:
