@@ -10,6 +10,10 @@ from loadshape.llm import arrays
 from loadshape.operators.joins import MAX_BROADCAST_ROWS, skew_join
 from loadshape.runtime import new_folder
 
+# A sieve is a bitmap of hashed keys, of at most 32 MB. While it has all its bits per key, it lets 3% of others through.
+MAX_SIEVE_BITS = 1 << 28
+_SIEVE_BITS_PER_KEY = 32
+
 
 def text_of(column: str = "text") -> Column:
     """A text column as valid UTF-8, with null read as empty."""
@@ -44,10 +48,31 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def counted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join a narrow, stored ``table``: by broadcast if a count finds it small, and else by a shuffle."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    """Join a narrow, stored ``table`` to wide ``rows`` with keys of the same types, moving as few of them as can be.
+
+    A table that a count finds small is broadcast. Of a larger one only a sieve is, and the rows that it turns away are
+    not shuffled. Where the keys would fill the sieve, all rows are.
+    """
+    n_keys = table.count()
+    if n_keys <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    return rows.join(table, list(on), how)
+    if 2 * n_keys > MAX_SIEVE_BITS:
+        return skew_join(rows, table, on, how)
+    sieved = _sieved(rows, table, on, min(_SIEVE_BITS_PER_KEY * n_keys, MAX_SIEVE_BITS))
+    joined = skew_join(sieved.where("may_match").select("row.*"), table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieved.where("NOT may_match").select("row.*"), allowMissingColumns=True)
+
+
+def _sieved(rows: DataFrame, table: DataFrame, on: Sequence[str], n_bits: int) -> DataFrame:
+    """Each ``row``, and whether it ``may_match``. That holds for every key in ``table``, and for few others."""
+    slot = F.pmod(F.xxhash64(*on), F.lit(n_bits)) + 1
+    place = [F.bitmap_bucket_number(slot).alias("page"), F.bitmap_bit_position(slot).alias("bit")]
+    pages = table.select(place).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    byte = F.conv(F.hex(F.substr("bitmap", F.shiftright("bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    paged = rows.select(F.struct("*").alias("row"), *place).join(F.broadcast(pages), "page", "left")
+    return paged.select("row", F.getbit(byte, F.col("bit") % 8).eqNullSafe(1).alias("may_match"))
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
