@@ -27,8 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that overlap no benchmark item, as null and empty texts never do, whatever their ids."""
-    overlaps = decontamination.find_overlaps(docs, table(spark, sf_dir, "benchmark"))
-    return decontamination.remove_contaminated(docs, overlaps)
+    return decontamination.keep_clean(docs, table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

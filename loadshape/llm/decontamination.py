@@ -11,12 +11,13 @@ blocks of a bounded size. Each block takes one scan.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +67,27 @@ def find_overlaps(
     without regard to case. ``row_key`` tells apart the texts of a null or repeated ``doc_id``. A null text overlaps
     nothing. Nor does an empty table. Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), frames.text_of().alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text") + 8)).head()[0] or 1
-    n_blocks = math.ceil(total_bytes / block_bytes)
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     rows = frames.id_and_text(docs).withColumn("row_key", _identity()["row_key"])
-    found = [_scan(rows, items.where(block_of_item == block).toArrow(), overlap) for block in range(n_blocks)]
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, [_scan(rows, block, overlap) for block in _blocks(benchmark, block_bytes)])
+
+
+def keep_clean(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows in which :func:`find_overlaps` finds nothing, with exactly the columns that they came with.
+
+    Each row is judged where it is read, so no text is shuffled however many are contaminated, and ids play no part.
+    What one block of the benchmark leaves is stored for the next, so that a task holds one block at a time.
+    """
+
+    def are_clean(block: Broadcast, texts: pa.Array) -> pa.Array:
+        overlapping, _, _ = _index_of(block, overlap).overlaps(texts)
+        return pa.array(np.bincount(overlapping, minlength=len(texts)) == 0)
+
+    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+        left = frames.stored(docs, "partly-clean") if number else docs
+        docs = left.where(frames.map_texts(partial(are_clean, block), "boolean"))
+    return docs
 
 
 def flag(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -90,27 +105,33 @@ def flag(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     )
 
 
-def remove_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without an overlap, with exactly the columns that they came with."""
-    contaminated = frames.stored(overlaps.select(F.struct("doc_id", "row_key").alias("identity")).distinct(), "flagged")
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("identity"))
-    return frames.counted_join(rows, contaminated, ["identity"], "left_anti").select("row.*")
-
-
 def _identity() -> Column:
     """A join key under which null ids match too."""
     doc_id = F.col("doc_id").cast("long")
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(doc_id, frames.text_of()).alias("row_key"))
 
 
-def _scan(rows: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast({"items": items})
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The distinct items, dealt by hash into blocks of about ``block_bytes`` that are broadcast one after the other."""
+    items = benchmark.select(F.col("item_id").cast("long"), frames.text_of().alias("text")).distinct()
+    total_bytes = items.agg(F.sum(F.octet_length("text") + 8)).head()[0] or 1
+    n_blocks = math.ceil(total_bytes / block_bytes)
+    for block in range(n_blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
+        yield benchmark.sparkSession.sparkContext.broadcast({"items": own.toArrow()})
+
+
+def _index_of(block: Broadcast, overlap: Overlap) -> "SeedIndex":
+    """A worker builds the index of a block once, and keeps it as long as the block."""
+    state = block.value
+    if "index" not in state:
+        state["index"] = SeedIndex(state["items"]["text"].combine_chunks(), overlap)
+    return state["index"]
+
 
+def _scan(rows: DataFrame, block: Broadcast, overlap: Overlap) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = shared.value
-        if "index" not in state:
-            state["index"] = SeedIndex(state["items"]["text"].combine_chunks(), overlap)
-        index, item_ids = state["index"], state["items"]["item_id"].combine_chunks()
+        index, item_ids = _index_of(block, overlap), block.value["items"]["item_id"].combine_chunks()
         for batch in batches:
             for part in arrays.text_slices(batch["text"]):
                 row, item, n_shared = index.overlaps(batch["text"][part])
@@ -121,7 +142,7 @@ def _scan(rows: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
     try:
         return frames.stored(rows.mapInArrow(search, _OVERLAPS), "overlaps")
     finally:
-        shared.unpersist()
+        block.unpersist()
 
 
 def _is_separator(data: np.ndarray) -> np.ndarray:
