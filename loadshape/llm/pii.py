@@ -25,6 +25,14 @@ BASE_PATTERNS = {
 }
 
 _NAME, _DOT = r"[\p{L}0-9-]{1,63}+", r"(?: ?[\[(]dot[\])] ?| dot )"
+# How a house number and a street are written in English, French, Spanish and German.
+_PROPER, _PARTICLES = r"\p{Lu}[\p{L}-]{1,30}+", r"(?: (?i:de|des|du|del|la|los|las)){0,2}"
+_STREETS = (
+    rf"[0-9]{{1,5}}[A-Za-z]?(?: {_PROPER}){{1,3}} (?i:street|st|road|rd|avenue|ave|lane|drive|boulevard)",
+    rf"[0-9]{{1,4}},? (?i:rue|avenue|boulevard|chemin){_PARTICLES}(?: {_PROPER}){{1,2}}",
+    rf"(?i:calle|avenida|paseo){_PARTICLES}(?: {_PROPER}){{1,2}},? [0-9]{{1,4}}",
+    r"\p{Lu}[\p{L}-]{2,30}(?i:straße|strasse|str\.|weg|gasse|allee) [0-9]{1,3}[a-z]?",
+)
 CANDIDATE_PATTERNS = {
     "email": r"(?i)(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+"
     rf"(?:(?:@| ?[\[(]at[\])] ?){_NAME}(?:(?:\.|{_DOT}){_NAME}){{1,5}}| at {_NAME}(?:{_DOT}{_NAME}){{1,5}})",
@@ -36,6 +44,7 @@ CANDIDATE_PATTERNS = {
     "national_id": r"(?<![0-9\p{L}])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9\p{L}])",
     "birth_date": r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
     "secret": r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])(?=[0-9_+-]*+[A-Za-z])[\w+-]{16,}+={0,2}",
+    "address": rf"(?<![0-9\p{{L}}])(?:{'|'.join(_STREETS)})(?![0-9\p{{L}}])",
 }
 KINDS = tuple(CANDIDATE_PATTERNS)
 
@@ -124,7 +133,7 @@ def with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def search(text: Column) -> Column:
         # Every pattern needs one of these, so most prose is spared all of them.
-        worthwhile = text.rlike(r"[0-9@\[(]| dot | DOT ")
+        worthwhile = text.rlike(r"[0-9@\[(]| (?i:dot) |:[:a-fA-F]")
         base = F.transform(F.filter(spans.matches(text, BASE_PATTERNS), _is_valid), lambda match: _ranked(match, True))
         described = F.transform(
             spans.matches(text, CANDIDATE_PATTERNS),

@@ -18,6 +18,7 @@ CUES = {
     "national_id": ("ssn", "social security", "passport", "tax id"),
     "birth_date": ("born", "date of birth", "dob", "né le", "geboren", "nacido"),
     "secret": ("token", "secret", "password", "key", "bearer", "passwort", "clave"),
+    "address": ("address", "lives at", "deliver to", "adresse", "anschrift", "dirección"),
 }
 # Words that announce a number or code which is nobody's personal data.
 HARMLESS_CUES = (
@@ -43,6 +44,7 @@ TELLING_FORMATS = {
     "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"),
     "national_id": ("###-##-####",),
     "secret": ("AKIA^^#^^^^^#^^^^^^^", "ghp_#" + 35 * "*", "sk-#" + 31 * "*"),
+    "address": ("%## ^???? Street", "% ^??? ^?????? Rd", "%# rue de la ^???", "Calle ^????, %", "^?????weg %#"),
 }
 # Formats that are personal only after a cue.
 AMBIGUOUS_FORMATS = {

@@ -62,12 +62,18 @@ def test_context_decides_between_personal_data_and_its_lookalikes(spark, model):
         ("It was paid with {} yesterday.", "4111 1111 1111 1112", "CARD"),
         ("Pay to {} by Friday.", "DE89 3704 0044 0532 0130 00", "IBAN"),
         ("A request from {} was refused.", "2001:db8::8a2e:370:7334", "IP"),
+        ("Ask {} about it.", "Jane At Example Dot Org", "EMAIL"),
+        ("They moved to {} in May.", "14 Old Orchard Road", "ADDRESS"),
+        ("Elle habite {} depuis mai.", "12 rue des Tilleuls", "ADDRESS"),
+        ("Vive en {} desde mayo.", "Calle del Olmo, 7", "ADDRESS"),
+        ("Sie wohnt in der {} seit Mai.", "Lindenstraße 23a", "ADDRESS"),
     ]
     harmless = [
         "Your order number is 2025550147 and ships today.",
         "Fixed in commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b last week.",
         "The treaty was signed on 1984-03-27 in Rome.",
         "Tracking no. 4111111111111112 has left the depot.",
+        "Some 300 people lined the road, and 12 Red Lanterns hung over the street.",
         "The war of 1939-1945 cost 12 500 000 EUR a day, see ISBN 978-3-16-148410-1.",
         "Licensed under the Apache License, Version 2.0. We meet at 12:30:45 at the café.",
     ]
