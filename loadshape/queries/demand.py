@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadshape.columns import ZONE_HALF_HOUR
 from loadshape.functions.periods import clock_text
-from loadshape.operators import audits, shape
+from loadshape.operators import audits, metering, shape
 from loadshape.queries.inputs import HISTORY_START, RUN_DATE, FeedTables
+from loadshape.runtime import checkpoint
 from loadshape.sources import feeds
 
 
@@ -51,3 +52,18 @@ def period_completeness(spark: SparkSession, tables: str) -> DataFrame:
 def clock_change_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The extra autumn periods that training loses, and whether they set their day's peak."""
     return audits.extra_periods(shape.with_load_shape(FeedTables(spark, tables).demand()))
+
+
+def demand_gap_fill(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Every half-hour of each closed day, with lost figures estimated from their neighbours or the week before."""
+    return metering.fill_gaps(FeedTables(spark, tables).current_demand(), run_date)
+
+
+def demand_spikes(spark: SparkSession, tables: str) -> DataFrame:
+    """The lone outliers among the current figures, and by how much they inflate their day's peak."""
+    return metering.spikes(FeedTables(spark, tables).current_demand())
+
+
+def coincident_peaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each series' demand in the half-hour of its zone's monthly peak, and its share of that peak."""
+    return metering.coincident_peaks(checkpoint(FeedTables(spark, tables).current_demand()))
