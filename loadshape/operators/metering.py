@@ -46,7 +46,7 @@ def fill_gaps(current: DataFrame, run_date: dt.date, longest_line: int = 4, keys
     return slots.select(*day, period, F.coalesce(*options.values()).alias("dmd"), origin.alias("origin"))
 
 
-def spikes(current: DataFrame, factor: float = 4.0, min_figures: int = 12, keys: Sequence[str] = SERIES) -> DataFrame:
+def spikes(current: DataFrame, factor: float = 2.0, min_figures: int = 12, keys: Sequence[str] = SERIES) -> DataFrame:
     """The figures that exceed ``factor`` times their ``usual_dmd``, and their day's peak with and without them.
 
     One spike flattens the shape of its whole day. ``usual_dmd`` is the greatest in size of the figure before, the

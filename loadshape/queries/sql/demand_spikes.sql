@@ -2,7 +2,7 @@
 WITH judged AS (
     SELECT *, greatest(abs(lag(dmd) OVER in_turn), abs(lead(dmd) OVER in_turn),
                        quantile_cont(abs(dmd), 0.75) OVER one_day) AS usual_dmd,
-           count(*) OVER one_day >= 12 AND usual_dmd > 0 AND dmd > 4 * usual_dmd AS is_spike
+           count(*) OVER one_day >= 12 AND usual_dmd > 0 AND dmd > 2 * usual_dmd AS is_spike
     FROM demand_upsert
     WHERE dmd IS NOT NULL
     WINDOW one_day AS (PARTITION BY series_id, sett_date),
