@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape import runtime
+from loadshape.columns import FEATURES, LABEL
 from loadshape.models import comparison
 from loadshape.operators import cleaning, forecast, revisions, scoring, shape, splits, training, weather
 from loadshape.queries import accuracy, demand, exploration, forecasting
@@ -15,7 +16,7 @@ from loadshape.queries import training as training_queries
 from loadshape.queries import weather as weather_queries
 from loadshape.queries.inputs import FeedTables
 from loadshape.sources import feeds
-from tests.support import day, settings
+from tests.support import day, settings, values
 
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -118,6 +119,20 @@ def test_learners_tasks_grow_in_proportion_to_the_rows(spark):
     assert [rows.rdd.getNumPartitions() for rows in sets] == [3, 30]
 
 
+def made_up_training(spark, n: int) -> DataFrame:
+    numbers = [F.pmod(F.hash("id", F.lit(name)), F.lit(50)).alias(name) for name in (*FEATURES, LABEL)]
+    date = F.date_from_unix_date((F.col("id") % 20).cast("int"))
+    return spark.range(n).select("id", date.alias("sett_date"), *numbers)
+
+
+@pytest.mark.parametrize(("n", "tasks"), [(30, 3), (600, 6), (6000, 42)])
+def test_a_large_table_is_learnt_in_few_bounded_tasks_and_split_alike(spark, n, tasks):
+    rows, split = made_up_training(spark, n), splits.SplitSettings(rows_per_task=10)
+    sets, columns = comparison.learning_sets(rows, split), ("id", "shuffle_rank", "split", "fold")
+    assert sets.rdd.getNumPartitions() == tasks
+    assert values(sets, *columns) == values(splits.split(rows, split), *columns)
+
+
 def test_predicting_a_fold_reads_only_that_fold_and_the_columns_needed(spark, capsys):
     by_fold = comparison.stored_by_fold(spark.range(30).selectExpr("id", "-id AS unused", "int(id % 3) AS fold"))
     plan = plan_of(by_fold.where("fold = 1").select("id"), capsys)
