@@ -196,6 +196,16 @@ def test_extra_trees_split_within_each_node_and_predict_its_mean(spark, monkeypa
         check(Splits(feature, threshold), leaf_values, 0, np.arange(len(y)))
 
 
+def test_extra_trees_are_the_same_from_sorted_blocks_that_reach_few_leaves(spark, monkeypatch):
+    x, y = planted(300)
+    # Whole labels add up exactly in any order. The left-out fold fills whole blocks.
+    rows = table(spark, x, np.rint(1000 * y), fold=(x[:, 0] > 40).astype(int))
+    [whole] = ExtraTrees(trees=2, depth=4).fit_without(rows, [1])
+    monkeypatch.setattr("loadshape.models.passes.BLOCK_ROWS", 4)
+    [in_blocks] = ExtraTrees(trees=2, depth=4).fit_without(rows.orderBy(*FEATURES), [1])
+    np.testing.assert_equal(in_blocks.arrays, whole.arrays)
+
+
 @pytest.mark.parametrize("build", [LeastSquares, lambda: AdaBoost(trees=2), lambda: ExtraTrees(trees=2, depth=3)])
 def test_a_fold_never_sees_its_own_labels(spark, build):
     x, y = planted(300)
