@@ -139,6 +139,11 @@ def test_predicting_a_fold_reads_only_that_fold_and_the_columns_needed(spark, ca
     assert re.search(r"PartitionFilters: \[.*fold#\d+ = 1", plan) and "unused" not in plan
 
 
+def test_a_split_keeps_its_distinct_rows_by_column(spark, capsys):
+    plan = plan_of(splits.split(made_up_training(spark, 50)), capsys)
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.new_folder(spark, "anything")
 
