@@ -148,6 +148,13 @@ def test_scratch_space_is_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.new_folder(spark, "anything")
 
 
+def test_holdout_predictions_are_kept_by_column(spark, capsys):
+    sets = comparison.learning_sets(made_up_training(spark, 50))
+    scores = comparison.holdout_scores(sets, comparison.fit_models(sets, {"LR": LeastSquares()}))
+    assert re.search(r"FileScan parquet.*pred_coeff", plan_of(scores, capsys))
+    assert values(scores, "split", "n_rows") == [("test", 10), ("train", 30), ("val", 10)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
