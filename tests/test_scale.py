@@ -114,6 +114,12 @@ def test_the_peaks_of_a_hot_zone_are_expanded_by_all_tasks(spark):
     assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
 
 
+def test_large_sets_of_whole_days_keep_similar_rows_together(spark):
+    sets = comparison.learning_sets_by_date(made_up_training(spark, 600), splits.SplitSettings(rows_per_task=10))
+    tasks = sets.select(*FEATURES).rdd.glom().collect()
+    assert len(tasks) == 6 and sum(map(len, tasks)) == 600 and all(rows == sorted(rows) for rows in tasks)
+
+
 def test_learners_tasks_grow_in_proportion_to_the_rows(spark):
     sets = [splits.split(spark.range(n), splits.SplitSettings(rows_per_task=100)) for n in (300, 3000)]
     assert [rows.rdd.getNumPartitions() for rows in sets] == [3, 30]
