@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadshape import runtime
 from loadshape.columns import FEATURES, LABEL
 from loadshape.models import comparison
+from loadshape.models.linear import LeastSquares
 from loadshape.operators import cleaning, forecast, revisions, scoring, shape, splits, training, weather
 from loadshape.queries import accuracy, demand, exploration, forecasting
 from loadshape.queries import training as training_queries
@@ -165,3 +166,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_fits_share_one_columnar_copy_in_the_same_layout_and_release_it(spark, capsys):
+    rows, seen = runtime.checkpoint(made_up_training(spark, 50).repartition(3)), []
+
+    def fit(copy: DataFrame) -> None:
+        seen.append((plan_of(copy, capsys), copy.rdd.glom().collect()))
+
+    comparison.fit_all(rows, {"spy": SimpleNamespace(fit=fit)})
+    [(plan, layout)] = seen
+    assert "InMemoryTableScan" in plan and layout == rows.rdd.glom().collect()
+    assert "InMemoryTableScan" not in plan_of(rows.select("*"), capsys)
