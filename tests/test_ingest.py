@@ -149,6 +149,21 @@ def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
         assert rows.rdd.getNumPartitions() > 2 and rows.count() == len(JANUARY) * 500
 
 
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    most = 8 * context.defaultParallelism
+    for series in range(2 * most):
+        write_lines(tmp_path / f"series_id={series}" / "file_id=1" / "sent.csv", ["INDO,20180101,1,N,,1"])
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        context.setLocalProperty("spark.jobGroup.id", "listing")
+        raw = feeds.DEMAND.read(spark, str(tmp_path), tagged=False)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert raw.rdd.getNumPartitions() == most
+    [listing] = tracker.getJobIdsForGroup("listing")
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(listing).stageIds] == [most]
+    assert values(raw, "series_id") == list(zip(range(2 * most)))
+
+
 def test_files_as_sent_take_their_tags_from_their_folders(spark, tmp_path, folder):
     lines = ["*Day-ahead", "X,2019-01-02,1,30", 'X,2019-01-02,2,"40"', "<EOF>"]
     for tags in ("series_id=7/zone_code=a b+c%2Fd", "series_id=8", "series_id=nine"):
