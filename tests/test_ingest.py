@@ -192,6 +192,16 @@ def test_a_refetched_file_replaces_all_its_rows_and_no_other_file_is_opened(spar
     assert versions[:2] == [("a.csv", day("2018-02-02"), 2), ("b.csv", day("2018-02-01"), 1)]
 
 
+def test_all_loads_of_a_delivery_share_one_listing(spark, tmp_path, folder, monkeypatch):
+    read, listings = feeds.Feed.read, []
+    monkeypatch.setattr(history, "FILES_PER_LOAD", 1)
+    monkeypatch.setattr(feeds.Feed, "read", lambda *args: listings.append(args) or read(*args))
+    for series, name in enumerate(["plain.csv", "it's odd.csv"]):
+        write_lines(tmp_path / "in" / name, [f"1,{series},INDO,20180101,1,N,,1"])
+    assert values(ingest.ingest_demand(spark, str(tmp_path / "in"), folder), "series_id") == [(0,), (1,)]
+    assert len(listings) == 1
+
+
 def test_a_station_listed_later_has_its_history_and_a_start_date_prunes_months(spark, tmp_path, folder):
     write_lines(tmp_path / "in" / "a.csv", ["A,2018-01-01 00:20,0,0,1", "B,2018-02-02 00:20,0,0,2"])
     for names in ("A", "AB"):
