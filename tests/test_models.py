@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.columns import FEATURES, LABEL, PREDICTION
-from loadshape.models import extra_trees, mllib
+from loadshape.models import extra_trees, kernels, mllib
 from loadshape.models.ada_boost import AdaBoost
 from loadshape.models.base import load_model, save_model
 from loadshape.models.extra_trees import ExtraTrees
@@ -138,6 +138,14 @@ def test_kernel_ridge_is_exact_when_every_row_is_a_landmark(spark):
     np.testing.assert_allclose(predictions(KernelRidge().fit(rows), rows), kernel @ solution[:-1] + solution[-1], 1e-6)
 
 
+def test_gaussian_terms_by_matrix_product_equal_those_by_distance():
+    x, _ = planted(300)
+    centre, scale = x.mean(axis=0), 1 / np.maximum(x.std(axis=0), 1e-9)
+    z = (x - centre) * scale
+    bumps = np.exp(-np.sum((z[:20, None] - z) ** 2, axis=-1) / 7)
+    np.testing.assert_allclose(kernels._gaussian_terms(x.T, centre, scale, z[:20]), [np.ones(300), *bumps], 1e-12)
+
+
 def exact_tree(x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
     """A weighted regression tree's predictions of its own rows, trying every threshold."""
     predicted = np.full(len(y), np.average(y, weights=weights))
