@@ -106,6 +106,13 @@ def test_only_faulty_lines_are_shuffled_to_find_the_rejected_ones(spark, tables,
     assert re.search(r"Filter .*unreadable.*\n.*FileScan.*weather_history", plan)
 
 
+def test_a_backtest_drops_unmetered_days_before_it_expands_them(spark, tables, capsys):
+    with settings(spark, LARGE_TABLES):
+        plan = plan_of(accuracy.forecast_backtest(spark, tables), capsys)
+    assert plan.index("Generate explode(sequence") < plan.index("LeftSemi")
+    assert re.search(r"Join \[series_id.*sett_date.*LeftSemi", plan)
+
+
 def test_the_peaks_of_a_hot_zone_are_expanded_by_all_tasks(spark):
     days = skewed(spark).where("pmod(hash(dmd), 20) = 0").withColumn("fetched_on", F.col("sett_date"))
     expected = days.groupBy("zone_code", "fetched_on", "sett_date").agg(F.avg("dmd").alias("tmpc"))
