@@ -6,8 +6,9 @@ windows over it are safe however the raw feed is skewed.
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshape.columns import HALF_HOUR, SERIES, ZONE_HALF_HOUR
@@ -34,14 +35,21 @@ def fill_gaps(current: DataFrame, run_date: dt.date, longest_line: int = 4, keys
     is_ordinary = length == periods.PERIODS_PER_DAY
     week_before = days.where(is_ordinary).select(*keys, F.date_add("sett_date", 7), "figures").toDF(*day, "earlier")
     slots = days.join(week_before, day, "left").withColumn("sett_period", F.explode(F.sequence(F.lit(1), length)))
-    own, earlier = F.try_element_at("figures", period), F.when(is_ordinary, F.try_element_at("earlier", period))
-    slots = slots.select(*day, period, own.alias("dmd"), earlier.alias("earlier"))
-
-    before = F.max(figure).over(Window.partitionBy(day).orderBy(period))
-    after = F.min(figure).over(Window.partitionBy(day).orderBy(period.desc()))
-    steps = after["sett_period"] - before["sett_period"]
-    line = before["dmd"] + (after["dmd"] - before["dmd"]) * F.try_divide(period - before["sett_period"], steps)
-    options = {METERED: F.col("dmd"), INTERPOLATED: F.when(steps - 1 <= longest_line, line), WEEK_BEFORE: slots.earlier}
+    figure_at = partial(F.try_element_at, "figures")
+
+    def nearest(direction: int) -> Column:
+        """The next period with a figure on one side of a gap, found in the day's map without any sorting."""
+        near = [period + direction * step for step in range(1, min(max(longest_line, 1), periods.MAX_PERIOD) + 1)]
+        return F.when(F.col("dmd").isNull(), F.coalesce(*(F.when(figure_at(at).isNotNull(), at) for at in near)))
+
+    slots = slots.withColumn("dmd", figure_at(period)).withColumns({"before": nearest(-1), "after": nearest(1)})
+    before, after = F.col("before"), F.col("after")
+    line = figure_at(before) + (figure_at(after) - figure_at(before)) * F.try_divide(period - before, after - before)
+    options = {
+        METERED: F.col("dmd"),
+        INTERPOLATED: F.when(after - before - 1 <= longest_line, line),
+        WEEK_BEFORE: F.when(is_ordinary, F.try_element_at("earlier", period)),
+    }
     origin = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in options.items()), F.lit(UNKNOWN))
     return slots.select(*day, period, F.coalesce(*options.values()).alias("dmd"), origin.alias("origin"))
 

@@ -98,6 +98,12 @@ def test_scans_read_only_what_is_needed_and_parse_it_once(spark, tables, capsys)
     assert scans and all("EqualTo(fetched_on,2018-12-20)" in scan for scan in scans)
 
 
+def test_gaps_are_filled_without_sorting_the_half_hours(spark, tables, capsys):
+    with settings(spark, LARGE_TABLES):
+        after_expansion, _ = plan_of(demand.demand_gap_fill(spark, tables), capsys).split("Generate")
+    assert not re.search("Sort|Window|Exchange", after_expansion)
+
+
 def test_only_faulty_lines_are_shuffled_to_find_the_rejected_ones(spark, tables, capsys):
     data = FeedTables(spark, tables)
     with settings(spark, LARGE_TABLES):
