@@ -97,6 +97,10 @@ def without_weather(demand: DataFrame, temperatures: DataFrame, stations: DataFr
         .otherwise("no_reading")
     )
     closed = demand.where(F.col("sett_date") != run_date)
-    unmatched = skew_join(closed, temperatures.select(*ZONE_HALF_HOUR), ZONE_HALF_HOUR, "left_anti")
+    # With its periods as bits, a zone's day is one small row. Those are hashed, and the demand streams past unsorted.
+    zone_day, period = ["zone_code", "sett_date"], periods.bit(F.col("sett_period"))
+    covered = temperatures.groupBy(zone_day).agg(F.bit_or(period).alias("covered"))
+    beside = skew_join(closed, covered.hint("shuffle_hash"), zone_day, "left")
+    unmatched = beside.where(F.coalesce(F.col("covered").bitwiseAND(period), F.lit(0)) == 0)
     explained = skew_join(unmatched, served, ["zone_code"], "left")
     return explained.select("series_id", *ZONE_HALF_HOUR, "dmd", reason.alias("reason"))

@@ -90,6 +90,12 @@ def test_relational_plans_have_no_cross_join_no_python_and_no_global_window(spar
     assert plan.count("BroadcastExchange") == plan.count("Range (0, 10001")
 
 
+def test_missing_weather_is_found_without_sorting_all_demand(spark, tables, capsys):
+    with settings(spark, LARGE_TABLES):
+        plan = plan_of(weather_queries.missing_weather(spark, tables), capsys)
+    assert re.search(r"ShuffledHashJoin.*sett_date", plan) and not re.search(r"Sort \[.*sett_date", plan)
+
+
 def test_scans_read_only_what_is_needed_and_parse_it_once(spark, tables, capsys):
     completeness = plan_of(demand.period_completeness(spark, tables), capsys)
     assert "date_publ" not in completeness and "zone_code" not in completeness
