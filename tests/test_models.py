@@ -140,10 +140,21 @@ def test_kernel_ridge_is_exact_when_every_row_is_a_landmark(spark):
 
 def test_gaussian_terms_by_matrix_product_equal_those_by_distance():
     x, _ = planted(300)
+    x = x[np.argsort(x[:, 0])]
     centre, scale = x.mean(axis=0), 1 / np.maximum(x.std(axis=0), 1e-9)
     z = (x - centre) * scale
-    bumps = np.exp(-np.sum((z[:20, None] - z) ** 2, axis=-1) / 7)
-    np.testing.assert_allclose(kernels._gaussian_terms(x.T, centre, scale, z[:20]), [np.ones(300), *bumps], 1e-12)
+    norms = np.sum(z**2, axis=1)
+    bumps = np.exp(-(norms[:20, None] + norms - 2 * z[:20] @ z.T) / 7)
+    np.testing.assert_allclose(kernels._terms(x.T, centre, scale, landmarks=z[:20]), [np.ones(300), *bumps], 1e-12)
+
+
+def test_sorted_points_share_the_distances_of_their_steady_features_exactly():
+    z = np.random.default_rng(0).normal(size=(7, 60))
+    z[:5] = z[:5, :3].repeat([10, 20, 30], axis=1)
+    steady, sizes = kernels._steady_runs(z)
+    assert steady.shape == (5, 3) and list(sizes) == [10, 20, 30]
+    expected = [np.exp(np.square(z - landmark[:, None]).sum(axis=0) / -7) for landmark in z.T]
+    np.testing.assert_array_equal(list(kernels._bumps(z.T, z)), expected)
 
 
 def exact_tree(x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
