@@ -197,3 +197,14 @@ def test_fits_share_one_columnar_copy_in_the_same_layout_and_release_it(spark, c
     [(plan, layout)] = seen
     assert "InMemoryTableScan" in plan and layout == rows.rdd.glom().collect()
     assert "InMemoryTableScan" not in plan_of(rows.select("*"), capsys)
+
+
+def test_the_fits_of_all_folds_share_one_columnar_copy(spark, capsys):
+    class Watched(LeastSquares):
+        def fit_without(self, train, folds):
+            assert "InMemoryTableScan" in plan_of(train, capsys)
+            return super().fit_without(train, folds)
+
+    sets = comparison.learning_sets(made_up_training(spark, 100), splits.SplitSettings(folds=2))
+    scores = comparison.cross_validate(sets, {"LR": Watched()}, {"R2": comparison.CV_METRICS["R2"]})
+    assert values(scores, "fold", "n_rows") == [(0, 30), (1, 30)]
