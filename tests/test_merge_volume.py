@@ -27,3 +27,17 @@ def test_publishing_shuffles_only_to_avoid_small_files(spark, folder, capsys, mo
     assert sorted(pq.read_table(f"{folder}/table")["id"].to_pylist()) == list(range(n_rows))
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in Path(folder).rglob("*.parquet")}
     assert codecs == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("limit", "by_day"), [(3, True), (2, False)])
+def test_a_merge_keeps_days_together_unless_one_is_hot(spark, folder, capsys, monkeypatch, limit, by_day):
+    plans, replace = [], Change.replace
+    monkeypatch.setattr(Change, "replace", lambda *args: plans.append(plan_of(args[2], capsys)) or replace(*args))
+    monkeypatch.setattr(merging, "MAX_ROWS_PER_DAY", limit)
+    figures = [("20180101", 1, "20180102", "5"), ("20180101", 1, "20180101", "9"), ("20180101", 2, "20180101", "3")]
+    table = tables.current_demand(spark, folder)
+    table.apply(0, {"demand": demand(spark, *figures)})
+    [shuffle] = [line for line in plans[0].splitlines() if "Exchange" in line]
+    assert ("sett_period" not in shuffle) == by_day
+    assert ("partial_max" in plans[0].split("Exchange")[1]) != by_day
+    assert values(table.read(), "sett_period", "dmd") == [(1, 5.0), (2, 3.0)]
