@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadshape.operators.training import temperature_changes
 from loadshape.plans import tables
 from loadshape.plans.merging import Layout
-from loadshape.runtime import checkpoint
+from loadshape.runtime import stored
 from loadshape.sources import store
 
 
@@ -28,11 +28,11 @@ def refresh_training_table(
     receive several. Repeating an earlier run changes nothing.
     """
     table = tables.training_rows(spark, folder, stations, run_date, layout)
-    stored = table.stored_settings()
-    if not stored or stored["open_day"] <= run_date.isoformat():
+    settings = table.stored_settings()
+    if not settings or settings["open_day"] <= run_date.isoformat():
         table.apply(load_id, landed)
     elif not table.has_applied(load_id, landed):
-        raise ValueError(f"the table is already as of {stored['open_day']} and cannot go back to {run_date}")
+        raise ValueError(f"the table is already as of {settings['open_day']} and cannot go back to {run_date}")
     return table.read()
 
 
@@ -43,5 +43,5 @@ def change_stations(
     table = tables.training_rows(spark, folder, stations, run_date, layout)
     if not table.stored_settings():
         raise ValueError(f"there is no training table in {folder}")
-    before = checkpoint(table.read())
+    before = stored(table.read(), "before-change")
     return temperature_changes(before, refresh_training_table(spark, folder, stations, run_date, {}, layout=layout))

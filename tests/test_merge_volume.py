@@ -41,3 +41,15 @@ def test_a_merge_keeps_days_together_unless_one_is_hot(spark, folder, capsys, mo
     assert ("sett_period" not in shuffle) == by_day
     assert ("partial_max" in plans[0].split("Exchange")[1]) != by_day
     assert values(table.read(), "sett_period", "dmd") == [(1, 5.0), (2, 3.0)]
+
+
+def test_the_table_before_a_change_of_stations_is_kept_by_column(spark, folder, capsys):
+    first, second = (small_frame(spark, [(name, "Z")], "station string, zone_code string") for name in "AB")
+    landed = {
+        "demand": demand(spark, ("20180101", 1, "20180101", "4")),
+        "weather": readings(spark, ("2018-01-01 00:00", "1")),
+    }
+    refresh_training_table(spark, folder, first, day("2018-02-01"), landed)
+    changes = change_stations(spark, folder, second, day("2018-02-01"))
+    assert "ExistingRDD" not in plan_of(changes, capsys)
+    assert values(changes, "tmpc_before", "change") == [(1.0, "removed")]
