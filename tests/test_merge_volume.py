@@ -53,3 +53,10 @@ def test_the_table_before_a_change_of_stations_is_kept_by_column(spark, folder,
     changes = change_stations(spark, folder, second, day("2018-02-01"))
     assert "ExistingRDD" not in plan_of(changes, capsys)
     assert values(changes, "tmpc_before", "change") == [(1.0, "removed")]
+
+
+def test_a_replayed_stream_lands_compressed_files_with_the_same_rows(spark, folder):
+    archived = demand(spark, *(("20180101", period, "20180101", "1") for period in range(1, 49)))
+    replay.as_stream(archived, feeds.DEMAND, folder)
+    assert {file.suffix for file in Path(folder).rglob("part-*")} == {".gz"}
+    assert values(feeds.DEMAND.read(spark, folder), *archived.columns) == values(archived)
