@@ -60,3 +60,12 @@ def test_a_replayed_stream_lands_compressed_files_with_the_same_rows(spark, fold
     replay.as_stream(archived, feeds.DEMAND, folder)
     assert {file.suffix for file in Path(folder).rglob("part-*")} == {".gz"}
     assert values(feeds.DEMAND.read(spark, folder), *archived.columns) == values(archived)
+
+
+def test_both_means_of_a_zone_share_one_shuffle(spark, folder, capsys):
+    stations = small_frame(spark, [("A", "Z"), ("B", "Z")], "station string, zone_code string")
+    landed = readings(spark, ("2018-01-01 00:20", "5"), ("2018-01-01 00:35", "9"))
+    sums = tables.WEATHER.prepare(landed.union(readings(spark, ("2018-01-01 00:20", "7"), station="B")))
+    means = tables.half_hour_temperatures(spark, folder, stations).derive(weather=sums)
+    assert plan_of(means, capsys).count("Exchange hashpartitioning(zone_code") == 1
+    assert values(means, "n_times", "n_readings", "tmpc") == [(2, 3, 7.5)]
