@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from loadshape import runtime
 from loadshape.columns import FEATURES, LABEL
-from loadshape.models import comparison
+from loadshape.models import comparison, neighbours
 from loadshape.models.linear import LeastSquares
 from loadshape.operators import cleaning, forecast, revisions, scoring, shape, splits, training, weather
+from loadshape.plans import archive
 from loadshape.queries import accuracy, demand, exploration, forecasting
 from loadshape.queries import training as training_queries
 from loadshape.queries import weather as weather_queries
 from loadshape.queries.inputs import FeedTables
-from loadshape.sources import feeds
+from loadshape.sources import feeds, store
 from tests.support import day, settings, values
 
 LARGE_TABLES = {
@@ -208,3 +209,10 @@ def test_the_fits_of_all_folds_share_one_columnar_copy(spark, capsys):
     sets = comparison.learning_sets(made_up_training(spark, 100), splits.SplitSettings(folds=2))
     scores = comparison.cross_validate(sets, {"LR": Watched()}, {"R2": comparison.CV_METRICS["R2"]})
     assert values(scores, "fold", "n_rows") == [(0, 30), (1, 30)]
+
+
+def test_neighbours_are_ranked_by_a_first_key_that_tells_points_apart(spark, capsys):
+    rows = made_up_training(spark, 50)
+    ranked = neighbours._first_k(rows.union(rows).union(rows), 2, FEATURES, LABEL)
+    assert not re.search(rf"Sort \[{FEATURES[0]}", plan_of(ranked, capsys))
+    assert values(ranked) == values(rows.union(rows))
