@@ -216,3 +216,11 @@ def test_neighbours_are_ranked_by_a_first_key_that_tells_points_apart(spark, cap
     ranked = neighbours._first_k(rows.union(rows).union(rows), 2, FEATURES, LABEL)
     assert not re.search(rf"Sort \[{FEATURES[0]}", plan_of(ranked, capsys))
     assert values(ranked) == values(rows.union(rows))
+
+
+def test_neighbours_find_their_queries_without_sorting_by_an_array(spark, capsys):
+    rows = made_up_training(spark, 50).withColumn("tmpc", F.lit(0.0))
+    with settings(spark, LARGE_TABLES):
+        found = neighbours.NearestNeighbours(k=1).predict(rows, rows.withColumn("tmpc", F.lit(-0.0)))
+        assert not re.search(r"Sort \[[^,]*point", plan_of(found, capsys))
+    assert values(found, "id", "pred_coeff") == values(rows, "id", LABEL)
