@@ -224,3 +224,14 @@ def test_neighbours_find_their_queries_without_sorting_by_an_array(spark, capsys
         found = neighbours.NearestNeighbours(k=1).predict(rows, rows.withColumn("tmpc", F.lit(-0.0)))
         assert not re.search(r"Sort \[[^,]*point", plan_of(found, capsys))
     assert values(found, "id", "pred_coeff") == values(rows, "id", LABEL)
+
+
+def test_a_backfill_predicts_after_its_rows_are_arranged(spark, folder, capsys, monkeypatch):
+    plans, replace = [], store.replace_cells
+    monkeypatch.setattr(store, "replace_cells", lambda *args: plans.append(plan_of(args[0], capsys)) or replace(*args))
+    history = made_up_training(spark, 50).withColumn("sett_date", F.date_from_unix_date(F.col("id").cast("int")))
+    history = history.withColumns({"dmd_pk": F.col("dmd_pk") + 1.0, LABEL: F.col("tmpc") / 2})
+    features = history.withColumns({"series_id": F.col("id"), "type_fct": F.lit(""), "fetched_on": F.col("sett_date")})
+    stored = archive.backfill(features, history, archive.fetch_dates(features)[40:], folder).orderBy("series_id")
+    assert plans[0].index("AS pred_coeff") < plans[0].index("REBALANCE")
+    assert [row["pred_coeff"] for row in stored.collect()] == pytest.approx([row[LABEL] for row in history.tail(10)])
