@@ -235,3 +235,8 @@ def test_a_backfill_predicts_after_its_rows_are_arranged(spark, folder, capsys,
     stored = archive.backfill(features, history, archive.fetch_dates(features)[40:], folder).orderBy("series_id")
     assert plans[0].index("AS pred_coeff") < plans[0].index("REBALANCE")
     assert [row["pred_coeff"] for row in stored.collect()] == pytest.approx([row[LABEL] for row in history.tail(10)])
+
+
+def test_a_split_does_not_shuffle_its_hashes(spark, capsys):
+    after_shuffle, _ = plan_of(splits.split(made_up_training(spark, 50)), capsys).split("Exchange", 1)
+    assert "AS hash#" in after_shuffle
