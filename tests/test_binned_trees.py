@@ -6,7 +6,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from loadshape.columns import FEATURES, LABEL
-from loadshape.models import binned_forest, comparison, histograms, mllib
+from loadshape.models import binned_boosting, binned_forest, comparison, histograms, mllib
 from loadshape.models.extra_trees import AveragedTrees
 from loadshape.runtime import checkpoint
 from tests.support import r2, settings
@@ -54,3 +54,25 @@ def test_binned_rows_must_be_complete(spark):
     rows = table(spark, *planted(20)).withColumn(LABEL, F.when(F.col("id") > 0, F.col(LABEL)))
     with settings(spark, LARGE), pytest.raises(PythonException, match="cannot learn from null"):
         mllib.bagging().fit(rows)
+
+
+def test_boosting_on_pooled_rows_equals_mllib(spark, monkeypatch):
+    monkeypatch.setattr(binned_boosting, "TREES_PER_REWRITE", 2)
+    x, y = planted(600)
+    x[300:] = x[:300]
+    rows, boosting = table(spark, x, y), mllib.gradient_boosting(trees=5)
+    with settings(spark, LARGE):
+        model = boosting.fit(rows)
+    assert isinstance(model, binned_boosting.SummedTrees)
+    np.testing.assert_allclose(predictions(model, rows), predictions(boosting.fit(rows), rows), rtol=1e-9)
+
+
+@pytest.mark.parametrize("build", [mllib.RandomForest, mllib.gradient_boosting])
+def test_folds_that_grow_together_never_see_their_own_labels(spark, build):
+    x, y = planted(300)
+    fold, learner = np.arange(300) % 3, build(trees=2, depth=2).binned
+    rows = checkpoint(table(spark, x, y, fold=fold))
+    honest = learner.fit_without(rows, [0, 1])
+    spoiled = learner.fit_without(rows.withColumn(LABEL, F.expr(f"if(fold = 0, 50, {LABEL})")), [0, 1])
+    np.testing.assert_allclose(predictions(spoiled[0], rows), predictions(honest[0], rows))
+    assert predictions(spoiled[1], rows).mean() > 10
