@@ -76,3 +76,14 @@ def test_folds_that_grow_together_never_see_their_own_labels(spark, build):
     spoiled = learner.fit_without(rows.withColumn(LABEL, F.expr(f"if(fold = 0, 50, {LABEL})")), [0, 1])
     np.testing.assert_allclose(predictions(spoiled[0], rows), predictions(honest[0], rows))
     assert predictions(spoiled[1], rows).mean() > 10
+
+
+def test_the_folds_of_a_large_table_share_their_passes(spark, monkeypatch):
+    grown, grow = [], histograms.BinnedRows.grow
+    monkeypatch.setattr(histograms.BinnedRows, "grow", lambda *args: grown.append(args[1]) or grow(*args))
+    sets = table(spark, *planted(300), fold=np.arange(300) % 3).withColumn("split", F.lit("train"))
+    models = {"forest": mllib.RandomForest(trees=2, depth=2), "boosting": mllib.gradient_boosting(trees=2, depth=2)}
+    with settings(spark, LARGE):
+        scores = comparison.cross_validate(sets, models, {"R2": comparison.CV_METRICS["R2"]}).collect()
+    assert sorted(grown) == [3, 3, 6]
+    assert len(scores) == 6 and all(row["n_rows"] == 100 and row["value"] > 0.3 for row in scores)
