@@ -19,6 +19,7 @@ from loadshape.models.extra_trees import ExtraTrees
 from loadshape.models.kernels import KernelRidge, SupportVectorRegression
 from loadshape.models.linear import LeastSquares, fit_each
 from loadshape.models.neighbours import NearestNeighbours
+from loadshape.models.passes import RowBlocks
 from loadshape.models.penalised import BayesianRidge, CrossValidatedLasso, ElasticNet
 from loadshape.models.ransac import Ransac
 from loadshape.models.trees import Splits
@@ -318,3 +319,14 @@ def test_neighbours_against_a_brute_force_search(spark, n_history, slack):
         np.testing.assert_allclose(found[["distance", PREDICTION]].T, [distance, mean_label], atol=1e-12)
     else:
         assert found["distance"].between(distance - 1e-9, slack * distance + 1e-9).sum() == 299
+
+
+@pytest.mark.parametrize(("thresholds", "width"), [(127, 3), (366, 4)])
+def test_ada_boost_bins_its_features_once_and_passes_over_narrow_blocks(spark, monkeypatch, thresholds, width):
+    widths, aggregate = set(), RowBlocks.aggregate
+    monkeypatch.setattr(RowBlocks, "aggregate", lambda *args: widths.add(args[0]._width) or aggregate(*args))
+    x, y = planted(120)
+    rows = table(spark, x, y)
+    model = AdaBoost(trees=1, depth=2, thresholds=thresholds).fit(rows)
+    assert widths == {width}
+    np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, np.ones(120), 2))
