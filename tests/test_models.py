@@ -1,6 +1,7 @@
 """Each learner on small made-up rows, against a direct solution or the conditions that define its optimum."""
 
 import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -330,3 +331,18 @@ def test_ada_boost_bins_its_features_once_and_passes_over_narrow_blocks(spark, m
     model = AdaBoost(trees=1, depth=2, thresholds=thresholds).fit(rows)
     assert widths == {width}
     np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, np.ones(120), 2))
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_polynomial_terms_are_made_in_place():
+    x = np.random.default_rng(0).normal(size=(7, 2000))
+    terms, peak = with_peak_bytes(lambda: kernels._terms(x, np.zeros(7), np.ones(7), degree=3))
+    assert len(np.unique(terms, axis=0)) == 120 and peak < 1.2 * terms.nbytes
+    np.testing.assert_array_equal(terms[[0, 1, 9, 119]], [np.ones(2000), x[0], x[0] * x[1], x[6] * x[6] * x[6]])
