@@ -346,3 +346,12 @@ def test_polynomial_terms_are_made_in_place():
     terms, peak = with_peak_bytes(lambda: kernels._terms(x, np.zeros(7), np.ones(7), degree=3))
     assert len(np.unique(terms, axis=0)) == 120 and peak < 1.2 * terms.nbytes
     np.testing.assert_array_equal(terms[[0, 1, 9, 119]], [np.ones(2000), x[0], x[0] * x[1], x[6] * x[6] * x[6]])
+
+
+def test_gaussian_predictions_never_hold_all_their_terms():
+    x, weights = np.random.default_rng(0).normal(size=(7, 2000)), np.linspace(-1, 1, 201)
+    expansion = {"centre": np.full(7, 0.1), "scale": np.full(7, 0.9), "landmarks": x.T[:200]}
+    found, peak = with_peak_bytes(lambda: kernels._weighted_terms(x, weights, **expansion))
+    terms = kernels._terms(x, **expansion)
+    assert peak < terms.nbytes / 4
+    np.testing.assert_array_equal(found, sum(weight * term for weight, term in zip(weights, terms)))
