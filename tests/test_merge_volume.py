@@ -69,3 +69,12 @@ def test_both_means_of_a_zone_share_one_shuffle(spark, folder, capsys):
     means = tables.half_hour_temperatures(spark, folder, stations).derive(weather=sums)
     assert plan_of(means, capsys).count("Exchange hashpartitioning(zone_code") == 1
     assert values(means, "n_times", "n_readings", "tmpc") == [(2, 3, 7.5)]
+
+
+def test_stored_winners_are_not_chosen_again_to_be_settled(spark, folder, capsys, monkeypatch):
+    plans, replace = [], Change.replace
+    monkeypatch.setattr(Change, "replace", lambda *args: plans.append(plan_of(args[2], capsys)) or replace(*args))
+    table = tables.settled_demand(spark, folder)
+    table.apply(0, {"initial": demand(spark, ("20180101", 1, "20180102", "5"), ("20180101", 1, "20180101", "9"))})
+    assert [plan.count("Exchange") for plan in plans] == [1, 0]
+    assert values(table.read(), "dmd", "origin", "initial_dmd") == [(5.0, "initial", 5.0)]
