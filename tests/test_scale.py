@@ -126,6 +126,13 @@ def test_a_backtest_drops_unmetered_days_before_it_expands_them(spark, tables, c
     assert re.search(r"Join \[series_id.*sett_date.*LeftSemi", plan)
 
 
+def test_a_backtest_by_model_drops_unmetered_days_too(spark, tables, capsys, monkeypatch):
+    monkeypatch.setattr(accuracy.backtest, "compare_models", lambda features, *others: features)
+    with settings(spark, LARGE_TABLES):
+        plan = plan_of(accuracy.forecast_backtest_by_model(spark, tables), capsys)
+    assert re.search(r"Generate explode\(sequence(?s:.*)Join \[series_id.*sett_date.*LeftSemi", plan)
+
+
 def test_the_peaks_of_a_hot_zone_are_expanded_by_all_tasks(spark):
     days = skewed(spark).where("pmod(hash(dmd), 20) = 0").withColumn("fetched_on", F.col("sett_date"))
     expected = days.groupBy("zone_code", "fetched_on", "sett_date").agg(F.avg("dmd").alias("tmpc"))
