@@ -247,3 +247,10 @@ def test_a_backfill_predicts_after_its_rows_are_arranged(spark, folder, capsys,
 def test_a_split_does_not_shuffle_its_hashes(spark, capsys):
     after_shuffle, _ = plan_of(splits.split(made_up_training(spark, 50)), capsys).split("Exchange", 1)
     assert "AS hash#" in after_shuffle
+
+
+def test_a_training_table_shuffles_nothing_that_follows_from_other_columns(spark, capsys):
+    with settings(spark, LARGE_TABLES):
+        means, rows = (plan_of(HOT_JOINS[join](skewed(spark)), capsys) for join in ("station", "temperature"))
+    assert re.search("Exchange .*zone_code.*valid_at", means) and not re.search("Exchange .*sett_", means)
+    assert f"AS {LABEL}#" in rows.split("Exchange")[0]
