@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadshape.plans import merging, tables
@@ -78,3 +79,24 @@ def test_stored_winners_are_not_chosen_again_to_be_settled(spark, folder, capsys
     table.apply(0, {"initial": demand(spark, ("20180101", 1, "20180102", "5"), ("20180101", 1, "20180101", "9"))})
     assert [plan.count("Exchange") for plan in plans] == [1, 0]
     assert values(table.read(), "dmd", "origin", "initial_dmd") == [(5.0, "initial", 5.0)]
+
+
+@pytest.mark.parametrize(("max_days", "n_combined"), [(2, 4), (1, 5)])
+def test_a_small_load_combines_only_the_days_that_it_has_rows_for(spark, folder, monkeypatch, max_days, n_combined):
+    sizes, combine = [], tables.DEMAND.combine
+    counting = tables.DEMAND._replace(combine=lambda rows: sizes.append(rows.count()) or combine(rows))
+    table = merging.MergedTable(spark, folder, {"demand": counting}, layout=merging.Layout("month", 1))
+    monkeypatch.setattr(merging, "MAX_BROADCAST_ROWS", max_days)
+    first = [("20180101", 1, "20180102", "5"), ("20180101", 2, "20180102", "6"), ("20180102", 1, "20180103", "7")]
+    table.apply(0, {"demand": demand(spark, *first)})
+    table.apply(1, {"demand": demand(spark, ("20180101", 1, "20180109", "1"), ("20180103", 1, "20180109", "8"))})
+    assert sizes[-1] == n_combined
+    assert [dmd for *_, dmd in values(table.read(), "sett_date", "sett_period", "dmd")] == [1.0, 6.0, 7.0, 8.0]
+
+
+def test_deliveries_land_without_the_sort_of_a_partitioned_write(spark, folder, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    archived = demand(spark, *(("20180101", period, "20180101", "1") for period in range(1, 49)))
+    parts = [feeds.DEMAND.read(spark, str(p)) for p in Path(replay.land(archived, feeds.DEMAND, folder, 3)).iterdir()]
+    rows = [values(part, *archived.columns) for part in parts]
+    assert len(rows) == 3 and all(rows) and sorted(row for own in rows for row in own) == values(archived)
